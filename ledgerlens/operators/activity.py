@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import blank_to_null, month_start, normalized_type, strict_sum
-from ledgerlens.operators.ledger import EXCLUDED_TYPES
+from ledgerlens.operators.ledger import CLEAN_LEDGER_SQL, EXCLUDED_TYPES
 
 SUM_MONEY = DecimalType(28, 2)
 SUM_SHARES = DecimalType(28, 6)
@@ -163,3 +163,95 @@ def audit_sample(txn: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataF
     files gives the same sample.
     """
     return txn.select(*AUDIT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# DuckDB statements over the export table stating the same reports.
+INCOME_BY_YEAR_SQL = """
+SELECT trim(account_number) AS account_number, CAST(year(trade_date) AS INTEGER) AS year,
+       lower(trim(transaction_type)) AS kind,
+       CAST(sum(net_amount) AS DECIMAL(28,2)) AS amount, count(*) AS rows
+FROM txn_export
+WHERE trade_date IS NOT NULL
+  AND lower(trim(transaction_type)) IN ('dividend', 'capital gain (lt)', 'capital gain (st)', 'interest')
+GROUP BY ALL
+"""
+
+FEE_SUMMARY_SQL = """
+SELECT *, CAST(commissions + service_fees AS DECIMAL(28,2)) AS total FROM (
+  SELECT trim(account_number) AS account_number, CAST(year(trade_date) AS INTEGER) AS year,
+         CAST(coalesce(sum(commissions_fees), 0) AS DECIMAL(28,2)) AS commissions,
+         CAST(coalesce(-sum(CASE WHEN lower(trim(transaction_type)) = 'fee' THEN net_amount END), 0)
+              AS DECIMAL(28,2)) AS service_fees
+  FROM txn_export WHERE trade_date IS NOT NULL GROUP BY ALL)
+WHERE commissions <> 0 OR service_fees <> 0
+"""
+
+EXTERNAL_CASH_FLOWS_SQL = """
+SELECT *, CAST(inflow - outflow AS DECIMAL(28,2)) AS net FROM (
+  SELECT trim(account_number) AS account_number,
+         CAST(date_trunc('month', trade_date) AS DATE) AS month,
+         CAST(coalesce(sum(CASE WHEN k IN ('funds received', 'contribution') THEN net_amount END), 0)
+              AS DECIMAL(28,2)) AS inflow,
+         CAST(coalesce(-sum(CASE WHEN k = 'withdrawal' THEN net_amount END), 0) AS DECIMAL(28,2)) AS outflow
+  FROM (SELECT *, lower(trim(transaction_type)) AS k FROM txn_export) t
+  WHERE trade_date IS NOT NULL AND k IN ('funds received', 'contribution', 'withdrawal')
+  GROUP BY ALL)
+"""
+
+_SYMBOL_MONTHLY_TURNOVER_TEMPLATE = """
+WITH ledger AS ({ledger})
+SELECT symbol, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+       CAST(coalesce(sum(CASE WHEN shares > 0 THEN shares END), 0) AS DECIMAL(28,6)) AS shares_in,
+       CAST(coalesce(sum(CASE WHEN shares < 0 THEN -shares END), 0) AS DECIMAL(28,6)) AS shares_out,
+       CAST(coalesce(sum(CASE WHEN net_amount > 0 THEN net_amount END), 0) AS DECIMAL(28,2)) AS bought,
+       CAST(coalesce(sum(CASE WHEN net_amount < 0 THEN -net_amount END), 0) AS DECIMAL(28,2)) AS sold,
+       count(*) AS trades, count(DISTINCT account) AS accounts
+FROM ledger WHERE trade_date IS NOT NULL GROUP BY ALL
+"""
+
+EXCLUDED_TRANSACTION_SUMMARY_SQL = """
+SELECT CASE WHEN nullif(trim(symbol), '') IS NULL THEN 'no_symbol' ELSE 'excluded_type' END AS reason,
+       transaction_type, count(*) AS rows, CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_amount,
+       count(DISTINCT trim(account_number)) AS accounts
+FROM txn_export
+WHERE nullif(trim(symbol), '') IS NULL
+   OR coalesce(transaction_type IN ('Sweep in', 'Sweep out', 'Funds Received', 'Dividend',
+      'Contribution', 'Capital gain (LT)', 'Capital gain (ST)'), false)
+GROUP BY ALL
+"""
+
+TRANSACTION_TYPE_VARIANTS_SQL = """
+WITH s AS (SELECT lower(trim(transaction_type)) AS normalized, transaction_type, count(*) AS n
+           FROM txn_export WHERE transaction_type IS NOT NULL GROUP BY ALL)
+SELECT normalized, list_sort(list(transaction_type)) AS spellings, sum(n) AS rows,
+       sum(n) - max(n) AS minority_rows
+FROM s GROUP BY normalized HAVING count(*) >= 2
+"""
+
+ACCOUNT_ACTIVITY_MONTHLY_SQL = """
+SELECT trim(account_number) AS account_number, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+       coalesce(nullif(lower(trim(transaction_type)), ''), 'unknown') AS kind, count(*) AS rows
+FROM txn_export WHERE trade_date IS NOT NULL GROUP BY ALL
+"""
+
+CASH_BALANCE_HISTORY_SQL = """
+WITH d AS (
+  SELECT trim(account_number) AS account_number, CAST(trade_date AS DATE) AS trade_date,
+         CAST(CASE WHEN count(net_amount) = count(*) THEN sum(net_amount) END AS DECIMAL(28,2)) AS day_net
+  FROM txn_export WHERE trade_date IS NOT NULL GROUP BY ALL)
+SELECT account_number, trade_date, day_net,
+       CAST(CASE WHEN count(day_net) OVER w = count(*) OVER w THEN sum(day_net) OVER w END
+            AS DECIMAL(28,2)) AS balance
+FROM d
+WINDOW w AS (PARTITION BY account_number ORDER BY trade_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SETTLEMENT_LAG_PROFILE_SQL = """
+SELECT coalesce(lower(trim(transaction_type)), 'unknown') AS type,
+       CAST(CAST(settlement_date AS DATE) - CAST(trade_date AS DATE) AS INTEGER) AS lag_days,
+       count(*) AS rows
+FROM txn_export WHERE trade_date IS NOT NULL AND settlement_date IS NOT NULL GROUP BY ALL
+"""
+
+SYMBOL_MONTHLY_TURNOVER_SQL = _SYMBOL_MONTHLY_TURNOVER_TEMPLATE.format(ledger=CLEAN_LEDGER_SQL)

@@ -142,3 +142,13 @@ WINDOW w AS (PARTITION BY account, symbol ORDER BY date
 
 # DuckDB statement of the daily holdings over the export table, built on a full grid.
 DAILY_HOLDINGS_SQL = _DAILY_HOLDINGS_TEMPLATE.format(ledger=CLEAN_LEDGER_SQL)
+
+# DuckDB statement of the positions as of the default day.
+HOLDINGS_AS_OF_SQL = f"""
+WITH ledger AS ({CLEAN_LEDGER_SQL})
+SELECT account, symbol,
+       CAST(CASE WHEN count(shares) = count(*) THEN sum(shares) END AS DECIMAL(18,6)) AS shares,
+       CAST(CASE WHEN count(net_amount) = count(*) THEN sum(net_amount) END AS DECIMAL(18,2)) AS cost_basis,
+       max(trade_date) AS last_trade_date
+FROM ledger WHERE trade_date <= DATE '2024-06-28' GROUP BY ALL
+"""

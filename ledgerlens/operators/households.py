@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.valuation import TOTAL
+from ledgerlens.operators.ledger import ACCOUNT_LABELS_SQL
+from ledgerlens.operators.returns import dietz_sql
+from ledgerlens.operators.valuation import PORTFOLIO_HISTORY_WIDE_SQL, TOTAL
 
 
 def _master_by_label(labels: DataFrame, accounts: DataFrame, columns: list[str]) -> DataFrame:
@@ -38,3 +40,41 @@ def value_by_account_type(wide: DataFrame, labels: DataFrame, accounts: DataFram
         F.sum("daily_cost_basis").cast(TOTAL).alias("cost_basis"),
         F.count(F.lit(1)).alias("accounts"),
     )
+
+
+_HOUSEHOLD_DAILY_VALUE_TEMPLATE = """
+WITH wide AS ({wide}), labels AS ({labels})
+SELECT a.household_id, w.date,
+       CAST(sum(w.daily_market_value) AS DECIMAL(38,10)) AS market_value,
+       CAST(sum(w.daily_cost_basis) AS DECIMAL(38,10)) AS cost_basis,
+       CAST(sum(w.profit) AS DECIMAL(38,10)) AS profit, count(*) AS account_count
+FROM wide w JOIN labels l ON l.account = w.account
+JOIN accounts a ON trim(a.account_number) = l.account_number
+WHERE a.household_id IS NOT NULL
+GROUP BY ALL
+"""
+
+_VALUE_BY_ACCOUNT_TYPE_TEMPLATE = """
+WITH wide AS ({wide}), labels AS ({labels})
+SELECT coalesce(a.account_type, 'Unknown') AS account_type, w.date,
+       CAST(sum(w.daily_market_value) AS DECIMAL(38,10)) AS market_value,
+       CAST(sum(w.daily_cost_basis) AS DECIMAL(38,10)) AS cost_basis, count(*) AS accounts
+FROM wide w JOIN labels l ON l.account = w.account
+LEFT JOIN accounts a ON trim(a.account_number) = l.account_number
+GROUP BY ALL
+"""
+
+# DuckDB statements over the input tables for the same household and type totals.
+HOUSEHOLD_DAILY_VALUE_SQL = _HOUSEHOLD_DAILY_VALUE_TEMPLATE.format(
+    wide=PORTFOLIO_HISTORY_WIDE_SQL, labels=ACCOUNT_LABELS_SQL
+)
+VALUE_BY_ACCOUNT_TYPE_SQL = _VALUE_BY_ACCOUNT_TYPE_TEMPLATE.format(
+    wide=PORTFOLIO_HISTORY_WIDE_SQL, labels=ACCOUNT_LABELS_SQL
+)
+HOUSEHOLD_YEARLY_RETURNS_SQL = f"""
+SELECT household_id, year, start_value, end_value, flow_total, dietz_return FROM ({dietz_sql(
+    "SELECT household_id, CAST(year(date) AS INTEGER) AS year, date, market_value AS v, cost_basis AS b "
+    f"FROM ({HOUSEHOLD_DAILY_VALUE_SQL})",
+    "household_id, year",
+)})
+"""

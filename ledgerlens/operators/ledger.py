@@ -222,3 +222,21 @@ WINDOW w AS (PARTITION BY l.account, k.symbol
              ORDER BY k.trade_date ASC NULLS LAST, k.source_file, k.row_seq
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def salted_account_labels_sql(salt: str) -> str:
+    """DuckDB statement of the salted labels for ``salt``."""
+    quoted = salt.replace("'", "''")
+    return f"""
+WITH nums AS (
+  SELECT DISTINCT trim(account_number) AS account_number FROM txn_export WHERE account_number IS NOT NULL
+), ranked AS (
+  SELECT account_number,
+         row_number() OVER (ORDER BY sha256('{quoted}' || account_number), account_number) AS pos,
+         count(*) OVER () AS n
+  FROM nums
+)
+SELECT account_number,
+       'account' || lpad(CAST(pos AS VARCHAR), CAST(length(CAST(n AS VARCHAR)) AS INTEGER), '0') AS account
+FROM ranked
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.valuation import STORED_PRICES_SQL
+
 
 def security_price_returns(prices: DataFrame) -> DataFrame:
     """Close-to-close return of each stock between consecutive stored days."""
@@ -71,3 +73,39 @@ def fund_return_correlation(
     )
     valid = (F.col("days") >= min_overlap) & (F.col("_va") > 0) & (F.col("_vb") > 0)
     return out.select("symbol_a", "symbol_b", "days", F.when(valid, F.col("_corr")).alias("correlation"))
+
+
+_SECURITY_PRICE_RETURNS_TEMPLATE = """
+SELECT * FROM (
+  SELECT stock, date, lag(date) OVER o AS prev_date,
+         CASE WHEN lag(price_close) OVER o <> 0
+              THEN CAST(price_close AS DOUBLE) / CAST(lag(price_close) OVER o AS DOUBLE) - 1 END AS price_return
+  FROM ({prices}) WINDOW o AS (PARTITION BY stock ORDER BY date))
+WHERE prev_date IS NOT NULL
+"""
+
+_QUOTE_OUTLIERS_TEMPLATE = """
+WITH r AS (
+  SELECT stock, date, price_return, ln(1 + price_return) AS lr,
+         count(ln(1 + price_return)) OVER w AS n, stddev_pop(ln(1 + price_return)) OVER w AS sigma
+  FROM ({returns})
+  WINDOW w AS (PARTITION BY stock ORDER BY date ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
+SELECT stock, date, price_return, CASE WHEN sigma <> 0 THEN lr / sigma END AS z
+FROM r WHERE n >= 20 AND ((sigma <> 0 AND abs(lr / sigma) > 6) OR (sigma = 0 AND lr <> 0))
+"""
+
+_FUND_RETURN_CORRELATION_TEMPLATE = """
+WITH r AS (SELECT * FROM ({returns}) WHERE price_return IS NOT NULL
+           AND stock IN (SELECT symbol FROM securities WHERE security_type IN ('Mutual fund', 'ETF'))),
+f AS (SELECT * FROM r WHERE stock IN (SELECT stock FROM r GROUP BY stock HAVING count(*) >= 250)),
+p AS (SELECT a.stock AS symbol_a, b.stock AS symbol_b, a.price_return AS ra, b.price_return AS rb
+      FROM f a JOIN f b ON a.date = b.date AND a.stock <> b.stock)
+SELECT symbol_a, symbol_b, count(*) AS days,
+       CASE WHEN count(*) >= 30 AND var_pop(ra) > 0 AND var_pop(rb) > 0 THEN corr(ra, rb) END AS correlation
+FROM p GROUP BY ALL
+"""
+
+# DuckDB statements over the quote and security tables for the same reports.
+SECURITY_PRICE_RETURNS_SQL = _SECURITY_PRICE_RETURNS_TEMPLATE.format(prices=STORED_PRICES_SQL)
+QUOTE_OUTLIERS_SQL = _QUOTE_OUTLIERS_TEMPLATE.format(returns=SECURITY_PRICE_RETURNS_SQL)
+FUND_RETURN_CORRELATION_SQL = _FUND_RETURN_CORRELATION_TEMPLATE.format(returns=SECURITY_PRICE_RETURNS_SQL)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.valuation import VALUE
+from ledgerlens.operators.ledger import CLEAN_LEDGER_SQL
+from ledgerlens.operators.valuation import PORTFOLIO_HISTORY_WIDE_SQL, VALUE, VALUED_HOLDINGS_SQL
 
 MARKER_DAY = "2022-01-01"
 
@@ -65,3 +66,36 @@ def most_traded_symbols(ledger: DataFrame, n: int = 20) -> DataFrame:
     )
     ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("trades"))).cast("int"))
     return ranked.where(F.col("rank") <= n).select("symbol", "rank", "trades", "accounts")
+
+
+_TOP_HOLDINGS_TEMPLATE = """
+WITH valued AS ({valued}),
+h AS (SELECT account, stock, CAST(arg_max(market_value, date) AS DECIMAL(31,10)) AS final_value,
+             count(*) AS n FROM valued GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY account ORDER BY final_value * n DESC) AS rk FROM h)
+SELECT v.account, v.stock, v.date, v.count, v.cost_basis, v.price_close, v.market_value, r.final_value,
+       v.date >= DATE '2022-01-01' AS after_marker,
+       CASE WHEN v.market_value > 0 THEN log10(CAST(v.market_value AS DOUBLE)) END AS log_value,
+       strftime(v.date, '%b %y') AS month_label
+FROM valued v JOIN r USING (account, stock)
+WHERE r.rk <= 10 AND v.cost_basis > 0
+"""
+
+_ACCOUNT_PROFIT_LEADERS_TEMPLATE = """
+WITH wide AS ({wide}),
+l AS (SELECT * FROM wide WHERE date = (SELECT max(date) FROM wide)),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY profit DESC) AS INTEGER) AS rank FROM l)
+SELECT account, rank, profit, daily_market_value, daily_cost_basis FROM r WHERE rank <= 100
+"""
+
+_MOST_TRADED_SYMBOLS_TEMPLATE = """
+WITH ledger AS ({ledger}),
+c AS (SELECT symbol, count(*) AS trades, count(DISTINCT account) AS accounts FROM ledger GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY trades DESC) AS INTEGER) AS rank FROM c)
+SELECT symbol, rank, trades, accounts FROM r WHERE rank <= 20
+"""
+
+# DuckDB statements over the export and quote tables for the same rankings.
+TOP_HOLDINGS_SQL = _TOP_HOLDINGS_TEMPLATE.format(valued=VALUED_HOLDINGS_SQL)
+ACCOUNT_PROFIT_LEADERS_SQL = _ACCOUNT_PROFIT_LEADERS_TEMPLATE.format(wide=PORTFOLIO_HISTORY_WIDE_SQL)
+MOST_TRADED_SYMBOLS_SQL = _MOST_TRADED_SYMBOLS_TEMPLATE.format(ledger=CLEAN_LEDGER_SQL)

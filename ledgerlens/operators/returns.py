@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerlens.operators.valuation import TOTAL
+from ledgerlens.operators.ledger import ACCOUNT_LABELS_SQL
+from ledgerlens.operators.valuation import (
+    PORTFOLIO_HISTORY_SQL,
+    PORTFOLIO_HISTORY_WIDE_SQL,
+    STORED_PRICES_SQL,
+    TOTAL,
+)
 
 
 def requests_for_accounts(requests: DataFrame, labels: DataFrame) -> DataFrame:
@@ -337,3 +343,149 @@ def inferred_cash_flows(wide: DataFrame) -> DataFrame:
         prev.isNull().alias("is_opening"),
     )
     return rows.where(F.col("flow") != 0)
+
+
+def dietz_sql(series: str, keys: str, arrays: bool = False) -> str:
+    """DuckDB statement of the Modified Dietz aggregate over a ``series`` CTE (keys, date, v, b)."""
+    is_flow = "ch <> 0 AND nz > 1"
+    lists = (
+        f""", list(v ORDER BY date) AS portfolio_value,
+        coalesce(list(ch ORDER BY date) FILTER (WHERE {is_flow}), []) AS contribution_amounts,
+        coalesce(list(d ORDER BY date) FILTER (WHERE {is_flow}), []) AS contribution_day"""
+        if arrays
+        else ""
+    )
+    return f"""
+WITH series AS ({series}),
+s AS (SELECT *, CAST(date - min(date) OVER p AS INTEGER) AS d,
+             CAST(max(date) OVER p - min(date) OVER p + 1 AS INTEGER) AS span,
+             CAST(b - coalesce(lag(b) OVER o, 0) AS DECIMAL(38,10)) AS ch
+      FROM series WINDOW p AS (PARTITION BY {keys}), o AS (PARTITION BY {keys} ORDER BY date)),
+f AS (SELECT *, sum(CASE WHEN ch <> 0 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY {keys} ORDER BY date ROWS UNBOUNDED PRECEDING) AS nz FROM s),
+g AS (SELECT {keys}, CAST(arg_min(v, date) AS DECIMAL(38,10)) AS start_value,
+             CAST(arg_max(v, date) AS DECIMAL(38,10)) AS end_value,
+             CAST(coalesce(sum(ch) FILTER (WHERE {is_flow}), 0) AS DECIMAL(38,10)) AS flow_total,
+             coalesce(sum(ch * (span - d)) FILTER (WHERE {is_flow}), 0) AS weighted,
+             max(span) AS days {lists}
+      FROM f GROUP BY {keys})
+SELECT *, CASE WHEN CAST(start_value AS DOUBLE) + CAST(weighted AS DOUBLE) / days <> 0
+               THEN CAST(end_value - start_value - flow_total AS DOUBLE)
+                    / (CAST(start_value AS DOUBLE) + CAST(weighted AS DOUBLE) / days) END AS dietz_return
+FROM g
+"""
+
+
+def _requests_sql(labels: str) -> str:
+    return f"""
+SELECT r.request_id, l.account, r.start_date, r.end_date
+FROM period_requests r JOIN ({labels}) l ON l.account_number = trim(r.account_number)
+WHERE r.end_date IS NOT NULL
+"""
+
+
+def _period_rows_sql(wide: str, labels: str) -> str:
+    return f"""
+SELECT q.request_id, q.account, w.date, w.daily_market_value AS v, w.daily_cost_basis AS b
+FROM ({_requests_sql(labels)}) q JOIN ({wide}) w ON w.account = q.account
+ AND w.date BETWEEN q.start_date AND q.end_date
+"""
+
+
+_DIETZ_RETURNS = dietz_sql(_period_rows_sql(PORTFOLIO_HISTORY_WIDE_SQL, ACCOUNT_LABELS_SQL), "request_id, account", True)
+
+# DuckDB statements over the input tables for the same returns.
+MODIFIED_DIETZ_RETURNS_SQL = f"""
+SELECT request_id, account, portfolio_value, contribution_amounts, contribution_day,
+       start_value AS portfolio_start_value, end_value AS portfolio_last_value,
+       days AS portfolio_age, dietz_return
+FROM ({_DIETZ_RETURNS})
+"""
+
+MODIFIED_DIETZ_DETAIL_SQL = f"""
+WITH h AS ({PORTFOLIO_HISTORY_SQL}), q AS ({_requests_sql(ACCOUNT_LABELS_SQL)})
+SELECT q.request_id, q.account, h.date, h.metric, h.amount,
+       CAST(h.date - min(h.date) OVER (PARTITION BY q.request_id) AS INTEGER) AS days_since_start
+FROM q JOIN h ON h.account = q.account AND h.date BETWEEN q.start_date AND q.end_date
+"""
+
+MONTHLY_ACCOUNT_RETURNS_SQL = f"""
+SELECT account, month, start_value, end_value, flow_total, days, dietz_return FROM ({dietz_sql(
+    f"SELECT account, CAST(date_trunc('month', date) AS DATE) AS month, date, daily_market_value AS v, "
+    f"daily_cost_basis AS b FROM ({PORTFOLIO_HISTORY_WIDE_SQL})",
+    "account, month",
+)})
+"""
+
+YEARLY_ACCOUNT_RETURNS_SQL = f"""
+SELECT account, year, start_value, end_value, flow_total, days, dietz_return FROM ({dietz_sql(
+    f"SELECT account, CAST(year(date) AS INTEGER) AS year, date, daily_market_value AS v, "
+    f"daily_cost_basis AS b FROM ({PORTFOLIO_HISTORY_WIDE_SQL})",
+    "account, year",
+)})
+"""
+
+ACCOUNT_DAILY_RETURNS_SQL = f"""
+SELECT account, date,
+       CASE WHEN lag(daily_market_value) OVER o <> 0 THEN
+         CAST(daily_market_value - lag(daily_market_value) OVER o
+              - (daily_cost_basis - lag(daily_cost_basis) OVER o) AS DOUBLE)
+         / CAST(lag(daily_market_value) OVER o AS DOUBLE) END AS daily_return
+FROM ({PORTFOLIO_HISTORY_WIDE_SQL}) WINDOW o AS (PARTITION BY account ORDER BY date)
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT account, date, CAST(count(daily_return) OVER w AS INTEGER) AS n,
+       CASE WHEN count(daily_return) OVER w >= 2 THEN stddev_samp(daily_return) OVER w END AS vol_21
+FROM ({ACCOUNT_DAILY_RETURNS_SQL})
+WINDOW w AS (PARTITION BY account ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)
+"""
+
+TIME_WEIGHTED_RETURNS_SQL = f"""
+WITH r AS (
+  SELECT request_id, account, date, row_number() OVER o = 1 AS first_day,
+         CASE WHEN lag(v) OVER o <> 0 THEN
+           CAST(v - lag(v) OVER o - (b - lag(b) OVER o) AS DOUBLE) / CAST(lag(v) OVER o AS DOUBLE) END AS r
+  FROM ({_period_rows_sql(PORTFOLIO_HISTORY_WIDE_SQL, ACCOUNT_LABELS_SQL)})
+  WINDOW o AS (PARTITION BY request_id ORDER BY date))
+SELECT request_id, account, CAST(count(*) AS INTEGER) AS days_used,
+       CASE WHEN count(*) FILTER (WHERE NOT first_day AND r IS NULL) = 0
+            THEN coalesce(product(1 + r) FILTER (WHERE NOT first_day), 1.0) - 1 END AS twr
+FROM r GROUP BY request_id, account
+"""
+
+ACCOUNT_DRAWDOWN_SQL = f"""
+WITH wide AS ({PORTFOLIO_HISTORY_WIDE_SQL}),
+p AS (SELECT account, date, daily_market_value AS v,
+             max(daily_market_value) OVER (PARTITION BY account ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
+      FROM wide),
+d AS (SELECT *, CAST(peak - v AS DOUBLE) / CAST(peak AS DOUBLE) AS dd FROM p WHERE peak > 0),
+t AS (SELECT account, max(dd) AS max_drawdown, arg_min(date, (-dd, date)) AS trough_date,
+             arg_min(peak, (-dd, date)) AS pk FROM d GROUP BY account)
+SELECT t.account, t.max_drawdown,
+       (SELECT min(w.date) FROM wide w WHERE w.account = t.account AND w.date <= t.trough_date
+          AND w.daily_market_value = t.pk) AS peak_date,
+       t.trough_date
+FROM t
+"""
+
+BENCHMARK_RELATIVE_RETURNS_SQL = f"""
+WITH m AS ({MODIFIED_DIETZ_RETURNS_SQL}), det AS ({MODIFIED_DIETZ_DETAIL_SQL}),
+e AS (SELECT request_id, min(date) AS d0, max(date) AS d1 FROM det GROUP BY 1),
+p AS (SELECT * FROM ({STORED_PRICES_SQL}) WHERE stock = 'ZTMKX'),
+x AS (SELECT m.request_id, m.dietz_return,
+             CASE WHEN p0.price_close <> 0
+                  THEN CAST(p1.price_close AS DOUBLE) / CAST(p0.price_close AS DOUBLE) - 1 END AS benchmark_return
+      FROM m LEFT JOIN e USING (request_id)
+      LEFT JOIN p p0 ON p0.date = e.d0 LEFT JOIN p p1 ON p1.date = e.d1)
+SELECT request_id, dietz_return, benchmark_return, dietz_return - benchmark_return AS excess_return FROM x
+"""
+
+INFERRED_CASH_FLOWS_SQL = f"""
+SELECT * FROM (
+  SELECT account, date,
+         CAST(daily_cost_basis - coalesce(lag(daily_cost_basis) OVER o, 0) AS DECIMAL(38,10)) AS flow,
+         lag(daily_cost_basis) OVER o IS NULL AS is_opening
+  FROM ({PORTFOLIO_HISTORY_WIDE_SQL}) WINDOW o AS (PARTITION BY account ORDER BY date))
+WHERE flow <> 0
+"""

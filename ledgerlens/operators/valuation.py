@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions import strict_sum
 from ledgerlens.operators.holdings import DAILY_HOLDINGS_SQL, calendar_bounds, holding_intervals
-from ledgerlens.operators.ledger import PRICE
+from ledgerlens.operators.ledger import CLEAN_LEDGER_SQL, PRICE
 
 VALUE = DecimalType(31, 10)
 TOTAL = DecimalType(38, 10)
@@ -160,3 +160,10 @@ SELECT account, date, metric, CAST(amount AS DECIMAL(38,10)) AS amount FROM (
 VALUED_HOLDINGS_SQL = _VALUED_HOLDINGS_TEMPLATE.format(holdings=DAILY_HOLDINGS_SQL)
 PORTFOLIO_HISTORY_WIDE_SQL = _PORTFOLIO_HISTORY_WIDE_TEMPLATE.format(valued=VALUED_HOLDINGS_SQL)
 PORTFOLIO_HISTORY_SQL = _PORTFOLIO_HISTORY_TEMPLATE.format(wide=PORTFOLIO_HISTORY_WIDE_SQL)
+
+PRICES_FOR_LEDGER_SQL = f"""
+WITH ledger AS ({CLEAN_LEDGER_SQL}), prices AS ({STORED_PRICES_SQL})
+SELECT stock, date, price_close FROM prices
+WHERE stock IN (SELECT symbol FROM ledger)
+  AND date BETWEEN (SELECT min(trade_date) FROM ledger) AND (SELECT max(trade_date) FROM ledger)
+"""

@@ -403,3 +403,7 @@ def ledger_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     if years:
         store.merge(lines.where(year == years[0]))
     return store.read().select(*LEDGER_MERGE_COLUMNS)
+
+
+# DuckDB statement of the salted labels the job above returns.
+SALTED_ACCOUNT_LABELS_SQL = ledger_ops.salted_account_labels_sql(SALT)

@@ -139,3 +139,11 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if latest is None:
         raise ValueError(f"no published version of table {name!r} under {root}")
     return spark.read.parquet(latest[0])
+
+
+# DuckDB statement of the merged ledger table: one row per (source_file, row_seq).
+LEDGER_MERGE_SQL = """
+SELECT DISTINCT ON (source_file, row_seq) source_file, row_seq, exported_at, account_number, trade_date,
+       settlement_date, transaction_type, symbol, shares, share_price, net_amount
+FROM txn_export
+"""

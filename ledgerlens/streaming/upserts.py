@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions import blank_to_null, normalized_type
-from ledgerlens.operators.ledger import EXCLUDED_TYPES, MONEY, SHARES, account_labels
+from ledgerlens.operators.ledger import ACCOUNT_LABELS_SQL, EXCLUDED_TYPES, MONEY, SHARES, account_labels
 from ledgerlens.session import work_folder
 from ledgerlens.sources import tables
 from ledgerlens.sources.csv_exports import parse_export_files
@@ -223,3 +223,37 @@ __all__ = [
     "stream_ledger_positions",
     "stream_quote_upsert",
 ]
+
+
+# DuckDB statements of the final tables the streaming jobs reach.
+STREAM_LEDGER_POSITIONS_SQL = f"""
+WITH labels AS ({ACCOUNT_LABELS_SQL}),
+kept AS (
+  SELECT trim(account_number) AS account_number, nullif(trim(symbol), '') AS symbol,
+         CAST(trade_date AS DATE) AS trade_date, shares, -net_amount AS amount
+  FROM txn_export
+  WHERE nullif(trim(symbol), '') IS NOT NULL
+    AND NOT coalesce(transaction_type IN ('Sweep in', 'Sweep out', 'Funds Received', 'Dividend',
+        'Contribution', 'Capital gain (LT)', 'Capital gain (ST)'), false))
+SELECT l.account, k.symbol,
+       CAST(CASE WHEN count(k.shares) = count(*) THEN sum(k.shares) END AS DECIMAL(18,6)) AS shares_held,
+       CAST(CASE WHEN count(k.amount) = count(*) THEN sum(k.amount) END AS DECIMAL(18,2)) AS cost_basis,
+       max(k.trade_date) AS last_trade_date, count(*) AS trade_count
+FROM kept k JOIN labels l USING (account_number)
+GROUP BY l.account, k.symbol
+"""
+
+STREAM_QUOTE_UPSERT_SQL = """
+SELECT symbol, quote_date, q.open, q.high, q.low, q.close, q.volume, q.fetched_at FROM (
+  SELECT symbol, quote_date,
+         max({'fetched_at': fetched_at, 'close': close, 'volume': volume,
+              'open': open, 'high': high, 'low': low}) AS q
+  FROM daily_quotes WHERE close IS NOT NULL GROUP BY ALL)
+"""
+
+STREAM_DAILY_ACCOUNT_FLOWS_SQL = """
+SELECT trim(account_number) AS account_number, CAST(trade_date AS DATE) AS trade_day,
+       coalesce(lower(trim(transaction_type)), 'unknown') AS kind, count(*) AS rows,
+       CAST(CASE WHEN count(net_amount) = count(*) THEN sum(net_amount) END AS DECIMAL(18,2)) AS net_amount
+FROM txn_export WHERE trade_date IS NOT NULL GROUP BY ALL
+"""
