@@ -21,12 +21,14 @@ HOLDING_COLUMNS = ("account", "stock", "date", "count", "cost_basis")
 
 
 def calendar_bounds(ledger: DataFrame):
-    """Scalar subqueries for the first and last trade day of the whole ledger."""
-    dated = ledger.where(F.col("trade_date").isNotNull()).select("trade_date")
-    return (
-        dated.agg(F.min("trade_date")).scalar(),
-        dated.agg(F.max("trade_date")).scalar(),
-    )
+    """First and last trade day of the whole ledger, from one scalar subquery.
+
+    Both bounds are fields of the same subquery, which Spark runs once and reuses;
+    it is a global aggregate, so only one partial (min, max) per task is combined.
+    """
+    dated = ledger.where(F.col("trade_date").isNotNull())
+    bounds = dated.agg(F.struct(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def holding_intervals(ledger: DataFrame) -> DataFrame:

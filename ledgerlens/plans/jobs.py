@@ -34,7 +34,7 @@ from ledgerlens.operators.valuation import (
 )
 from ledgerlens.operators.valuation import stored_prices, valued_holdings as valued_holdings_op
 from ledgerlens.plans import portfolio
-from ledgerlens.session import work_folder
+from ledgerlens.session import checkpoint_root, work_folder
 from ledgerlens.sources import tables
 from ledgerlens.sources.csv_exports import parse_export_files, write_parsed_exports
 from ledgerlens.sources.stores import LedgerStore, PriceStore
@@ -59,12 +59,19 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.clean_ledger(txn, ledger_ops.account_labels(txn))
 
 
+def _stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ledger written once to the checkpoint folder, for jobs that read it
+    several times (holdings, calendar bounds, symbol list), so it is not recomputed."""
+    checkpoint_root(spark)
+    return _ledger(spark, folder).checkpoint(eager=True)
+
+
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
     return stored_prices(tables.quotes(spark, folder))
 
 
 def _valued(spark: SparkSession, folder: str) -> DataFrame:
-    return valued_holdings_op(_ledger(spark, folder), _prices(spark, folder))
+    return valued_holdings_op(_stored_ledger(spark, folder), _prices(spark, folder))
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +101,7 @@ def salted_account_labels(spark: SparkSession, folder: str, salt: str = SALT) ->
 
 
 def daily_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_holdings_op(_ledger(spark, folder))
+    return daily_holdings_op(_stored_ledger(spark, folder))
 
 
 def valued_holdings(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +117,7 @@ def portfolio_history_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prices_for_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return prices_for_ledger_op(_ledger(spark, folder), _prices(spark, folder))
+    return prices_for_ledger_op(_stored_ledger(spark, folder), _prices(spark, folder))
 
 
 def build_portfolio_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +327,7 @@ def quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpriced_holding_days(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unpriced_holding_days(daily_holdings_op(_ledger(spark, folder)), _prices(spark, folder))
+    return quality.unpriced_holding_days(daily_holdings_op(_stored_ledger(spark, folder)), _prices(spark, folder))
 
 
 def trades_outside_listing(spark: SparkSession, folder: str) -> DataFrame:

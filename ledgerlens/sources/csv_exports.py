@@ -72,8 +72,12 @@ def _header_name(cell: Column) -> Column:
     return F.regexp_replace(F.lower(cell), r"[^a-z0-9]+", "_")
 
 
-def _is_transaction_header(cells: Column) -> Column:
-    return (F.get(cells, 0) == F.lit("Account Number")) & (F.get(cells, 1) == F.lit("Trade Date"))
+# A record whose first two cells, unquoted and trimmed, are the transaction header's.
+HEADER_PATTERN = r'^\s*("?)\s*Account Number\s*\1\s*,\s*("?)\s*Trade Date\s*\2\s*(,|$)'
+
+
+def _is_transaction_header(record: Column) -> Column:
+    return record.rlike(HEADER_PATTERN)
 
 
 def _typed(value: Column, dtype) -> Column:
@@ -86,19 +90,24 @@ def _typed(value: Column, dtype) -> Column:
 
 
 def parse_export_files(files: DataFrame) -> ParsedExports:
-    """Parse ``files`` (file_name, body) into typed rows keyed by (source_file, row_seq)."""
+    """Parse ``files`` (file_name, body) into typed rows keyed by (source_file, row_seq).
+
+    Every array is built once per file and handed whole to a higher-order function or
+    to the generator, so no step re-splits a body per record.
+    """
     staged = files.select(
         F.col("file_name").alias("source_file"),
         F.regexp_extract_all(
             F.regexp_replace("body", "^\ufeff", ""), F.lit(RECORD_PATTERN), 1
         ).alias("_records"),
     )
-    staged = staged.withColumn(
-        "_headers",
+    staged = staged.select(
+        "source_file",
+        "_records",
         F.filter(
-            F.sequence(F.lit(1), F.greatest(F.size("_records"), F.lit(1))),
-            lambda i: _is_transaction_header(_cells(F.get(F.col("_records"), i - 1))),
-        ),
+            F.transform("_records", lambda record, i: F.when(_is_transaction_header(record), i + 1)),
+            lambda at: at.isNotNull(),
+        ).alias("_headers"),
     )
     bad_files = staged.where(F.size("_headers") != 1).select(
         "source_file",
@@ -112,22 +121,30 @@ def parse_export_files(files: DataFrame) -> ParsedExports:
         "_records",
         F.get(F.col("_headers"), 0).alias("_header_at"),
     )
-    good = good.withColumn(
-        "_names", F.transform(_cells(F.get(F.col("_records"), F.col("_header_at") - 1)), _header_name)
+    good = good.select(
+        "source_file",
+        "_header_at",
+        F.transform(_cells(F.get(F.col("_records"), F.col("_header_at") - 1)), _header_name).alias("_names"),
+        F.slice("_records", F.col("_header_at") + 1, F.size("_records")).alias("_body"),
     )
     records = good.select(
         "source_file",
         "_header_at",
         "_names",
-        F.posexplode("_records").alias("_pos", "_record"),
+        F.posexplode(
+            F.transform(
+                "_body",
+                lambda record: F.struct(
+                    (F.trim(record) == F.lit("")).alias("blank"), _cells(record).alias("cells")
+                ),
+            )
+        ).alias("_pos", "_record"),
     )
-    records = records.where(
-        (F.col("_pos") + 1 > F.col("_header_at")) & (F.trim(F.col("_record")) != "")
-    ).select(
+    records = records.where(~F.col("_record.blank")).select(
         "source_file",
-        (F.col("_pos") + 1).cast("long").alias("row_seq"),
+        (F.col("_header_at") + F.col("_pos") + 1).cast("long").alias("row_seq"),
         "_names",
-        _cells(F.col("_record")).alias("_cells"),
+        F.col("_record.cells").alias("_cells"),
     )
     fits = F.size("_cells") == F.size("_names")
     bad_records = records.where(~fits).select(
