@@ -19,6 +19,7 @@ from ledgerlens.operators import (
     positions,
     quality,
     ranking,
+    reconciliation,
     returns,
 )
 from ledgerlens.operators.holdings import daily_holdings as daily_holdings_op
@@ -36,7 +37,7 @@ from ledgerlens.operators.valuation import stored_prices, valued_holdings as val
 from ledgerlens.plans import portfolio
 from ledgerlens.session import checkpoint_root, work_folder
 from ledgerlens.sources import tables
-from ledgerlens.sources.csv_exports import parse_export_files, write_parsed_exports
+from ledgerlens.sources.csv_exports import parse_export_files, parse_holdings_sections, write_parsed_exports
 from ledgerlens.sources.stores import LedgerStore, PriceStore
 
 AUDIT_SEED = 20240101
@@ -414,3 +415,9 @@ def ledger_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 # DuckDB statement of the salted labels the job above returns.
 SALTED_ACCOUNT_LABELS_SQL = ledger_ops.salted_account_labels_sql(SALT)
+
+
+def export_holdings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings listed in each raw export against ledger positions on the file's receipt day."""
+    holdings = parse_holdings_sections(tables.export_files(spark, folder))
+    return reconciliation.export_holdings_reconciliation(holdings, _ledger(spark, folder))

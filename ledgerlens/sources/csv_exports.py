@@ -173,3 +173,71 @@ def write_parsed_exports(parsed: ParsedExports, folder: str) -> None:
     parsed.rows.write.mode("errorifexists").parquet(f"{folder}/transactions")
     parsed.bad_files.write.mode("errorifexists").parquet(f"{folder}/quarantined_files")
     parsed.bad_records.write.mode("errorifexists").parquet(f"{folder}/quarantined_records")
+
+
+# The holdings table's header: first two cells, unquoted and trimmed.
+HOLDINGS_HEADER_PATTERN = r'^\s*("?)\s*Account Number\s*\1\s*,\s*("?)\s*Investment Name\s*\2\s*(,|$)'
+
+HOLDING_COLUMNS = (
+    ("account_number", "string"),
+    ("investment_name", "string"),
+    ("symbol", "string"),
+    ("shares", DecimalType(18, 6)),
+    ("share_price", DecimalType(12, 4)),
+    ("total_value", DecimalType(18, 2)),
+)
+
+
+def parse_holdings_sections(files: DataFrame) -> DataFrame:
+    """Rows of the holdings table at the top of each export, one per position.
+
+    The table runs from its ``Account Number,Investment Name`` header to the first
+    blank record or transaction header. Records with the wrong cell count are skipped.
+    Output: source_file, received_on, row_seq and the typed holding columns.
+    """
+    staged = files.select(
+        F.col("file_name").alias("source_file"),
+        F.to_date("received_at").alias("received_on"),
+        F.regexp_extract_all(F.regexp_replace("body", "^\ufeff", ""), F.lit(RECORD_PATTERN), 1).alias("_records"),
+    )
+    staged = staged.select(
+        "source_file",
+        "received_on",
+        "_records",
+        F.array_min(
+            F.filter(
+                F.transform("_records", lambda r, i: F.when(r.rlike(HOLDINGS_HEADER_PATTERN), i + 1)),
+                lambda at: at.isNotNull(),
+            )
+        ).alias("_start"),
+    ).where(F.col("_start").isNotNull())
+    staged = staged.select(
+        "source_file",
+        "received_on",
+        "_start",
+        F.transform(_cells(F.get(F.col("_records"), F.col("_start") - 1)), _header_name).alias("_names"),
+        F.slice("_records", F.col("_start") + 1, F.size("_records")).alias("_after"),
+    )
+    stops = F.transform("_after", lambda r: (F.trim(r) == F.lit("")) | _is_transaction_header(r))
+    first_stop = F.array_position(stops, True)
+    staged = staged.select(
+        "source_file",
+        "received_on",
+        "_start",
+        "_names",
+        F.when(first_stop > 0, F.slice("_after", 1, first_stop - 1)).otherwise(F.col("_after")).alias("_section"),
+    )
+    rows = staged.select(
+        "source_file",
+        "received_on",
+        "_start",
+        "_names",
+        F.posexplode(F.transform("_section", lambda r: F.struct(_cells(r).alias("cells")))).alias("_pos", "_record"),
+    ).where(F.size("_record.cells") == F.size("_names"))
+    by_name = F.map_from_arrays("_names", "_record.cells")
+    return rows.select(
+        "source_file",
+        "received_on",
+        (F.col("_start") + F.col("_pos") + 1).cast("long").alias("row_seq"),
+        *[_typed(F.try_element_at(by_name, F.lit(name)), dtype).alias(name) for name, dtype in HOLDING_COLUMNS],
+    )

@@ -128,3 +128,28 @@ def test_published_table_is_replaced_whole(spark):
     publish_table(spark.range(3), root, "t")
     publish_table(spark.range(5), root, "t")
     assert read_published(spark, root, "t").count() == 5
+
+
+def test_holdings_section_is_read_up_to_the_blank_line(spark):
+    from ledgerlens.sources.csv_exports import parse_holdings_sections
+
+    rows = parse_holdings_sections(_files(spark, [("inbox/a.csv", MADE_UP_EXPORT)])).collect()
+    assert [(r.row_seq, r.account_number, r.symbol, float(r.shares)) for r in rows] == [(2, "10000001", "AAA", 1.0)]
+
+
+def test_reconciliation_statuses(spark):
+    from ledgerlens.operators.ledger import clean_ledger
+    from ledgerlens.operators.reconciliation import export_holdings_reconciliation
+
+    # Made-up holdings lists: AAA matches the ledger on 2024-01-10, BBB does not, CCC is unknown.
+    holdings = spark.createDataFrame(
+        [
+            ("f1", dt.date(2024, 1, 10), 1, "111", "Fund AAA", "AAA", decimal.Decimal("13.5"), None, None),
+            ("f1", dt.date(2024, 1, 10), 2, "111", "Fund BBB", "BBB", decimal.Decimal("5"), None, None),
+            ("f1", dt.date(2024, 1, 10), 3, "111", "Fund CCC", "CCC", decimal.Decimal("1"), None, None),
+        ],
+        "source_file string, received_on date, row_seq long, account_number string, investment_name string, "
+        "symbol string, shares decimal(18,6), share_price decimal(12,4), total_value decimal(18,2)",
+    )
+    out = {r.symbol: r.status for r in export_holdings_reconciliation(holdings, clean_ledger(export_frame(spark))).collect()}
+    assert out == {"AAA": "match", "BBB": "mismatch", "CCC": "not_in_ledger"}
