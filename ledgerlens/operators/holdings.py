@@ -31,7 +31,7 @@ def calendar_bounds(ledger: DataFrame):
     return bounds.getField("lo"), bounds.getField("hi")
 
 
-def holding_intervals(ledger: DataFrame) -> DataFrame:
+def holding_intervals(ledger: DataFrame, bounds=None) -> DataFrame:
     """Each holding's positions as intervals: (account, stock, valid_from, valid_to, count, cost_basis).
 
     A state starts on a trade day and lasts until the day before the pair's next
@@ -39,9 +39,10 @@ def holding_intervals(ledger: DataFrame) -> DataFrame:
     an opening interval of zeros from the first trade day of the ledger up to the day
     before its own first trade. count and cost_basis are the last non-null end-of-day
     running totals on or before the day, else 0; each is carried on its own. Rows
-    without a trade day are not placed.
+    without a trade day are not placed. ``bounds`` (first day, last day) defaults to
+    the ledger's own; pass the whole ledger's bounds when ``ledger`` is a subset.
     """
-    first_day, last_day = calendar_bounds(ledger)
+    first_day, last_day = bounds if bounds is not None else calendar_bounds(ledger)
     eod = day_end_totals(
         ledger.select(
             "account",
