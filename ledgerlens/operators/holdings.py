@@ -155,3 +155,25 @@ SELECT account, symbol,
        max(trade_date) AS last_trade_date
 FROM ledger WHERE trade_date <= DATE '2024-06-28' GROUP BY ALL
 """
+
+
+def day_end_positions(ledger: DataFrame) -> DataFrame:
+    """Each holding's running shares and basis at the end of every day it traded.
+
+    One row per (account, stock, trade day): the totals after the day's last row in
+    ledger order, null from the first null term on. Undated rows are left out.
+    """
+    eod = day_end_totals(
+        ledger.select("account", F.col("symbol").alias("stock"), "trade_date", "shares", "net_amount"),
+        keys=["account", "stock"],
+        day="trade_date",
+        measures={"shares": ("count", SHARES), "net_amount": ("cost_basis", MONEY)},
+    )
+    return eod.select("account", "stock", F.col("trade_date").alias("date"), "count", "cost_basis")
+
+
+def ledger_calendar(ledger: DataFrame) -> DataFrame:
+    """One row: the first and last trade day of the ledger and the number of calendar days."""
+    dated = ledger.where(F.col("trade_date").isNotNull())
+    out = dated.agg(F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"))
+    return out.withColumn("calendar_days", (F.datediff("last_day", "first_day") + 1).cast("int"))

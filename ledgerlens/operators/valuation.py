@@ -167,3 +167,16 @@ SELECT stock, date, price_close FROM prices
 WHERE stock IN (SELECT symbol FROM ledger)
   AND date BETWEEN (SELECT min(trade_date) FROM ledger) AND (SELECT max(trade_date) FROM ledger)
 """
+
+
+def account_daily_totals(valued: DataFrame) -> DataFrame:
+    """Market value and cost basis summed per account and priced day, before any filter.
+
+    Days whose total basis is zero or negative are included here; the portfolio
+    history keeps only days with a positive basis.
+    """
+    return valued.groupBy("account", "date").agg(
+        strict_sum("market_value").cast(TOTAL).alias("daily_market_value"),
+        strict_sum("cost_basis").cast(TOTAL).alias("daily_cost_basis"),
+        F.count(F.lit(1)).alias("holdings"),
+    )

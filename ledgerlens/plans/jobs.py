@@ -22,6 +22,7 @@ from ledgerlens.operators import (
     reconciliation,
     returns,
 )
+from ledgerlens.operators import holdings as holdings_ops
 from ledgerlens.operators.holdings import daily_holdings as daily_holdings_op
 from ledgerlens.operators.holdings import holdings_as_of as holdings_as_of_op
 from ledgerlens.operators.valuation import (
@@ -33,6 +34,7 @@ from ledgerlens.operators.valuation import (
 from ledgerlens.operators.valuation import (
     prices_for_ledger as prices_for_ledger_op,
 )
+from ledgerlens.operators.valuation import account_daily_totals as account_daily_totals_op
 from ledgerlens.operators.valuation import stored_prices, valued_holdings as valued_holdings_op
 from ledgerlens.plans import portfolio
 from ledgerlens.session import checkpoint_root, work_folder
@@ -421,3 +423,26 @@ def export_holdings_reconciliation(spark: SparkSession, folder: str) -> DataFram
     """Holdings listed in each raw export against ledger positions on the file's receipt day."""
     holdings = parse_holdings_sections(tables.export_files(spark, folder))
     return reconciliation.export_holdings_reconciliation(holdings, _ledger(spark, folder))
+
+
+# -- intermediate tables of the portfolio chain -------------------------------------------
+
+
+def ledger_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last trade day of the cleaned ledger: the span every holding covers."""
+    return holdings_ops.ledger_calendar(_ledger(spark, folder))
+
+
+def holding_day_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holding's running shares and basis at the end of every day it traded."""
+    return holdings_ops.day_end_positions(_ledger(spark, folder))
+
+
+def holding_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holding's positions as intervals of days over which they do not change."""
+    return holdings_ops.holding_intervals(_stored_ledger(spark, folder))
+
+
+def account_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and priced day: summed value and basis, including days without positive basis."""
+    return account_daily_totals_op(_valued(spark, folder))

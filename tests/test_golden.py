@@ -117,3 +117,19 @@ def test_top_holdings_single_stock(g1):
     assert len(rows) == 5
     assert all(r.month_label == "Jan 24" for r in rows)
     assert all(r.after_marker for r in rows)
+
+
+def test_intermediate_tables(g1):
+    from ledgerlens.operators.holdings import day_end_positions, expand_intervals, holding_intervals, ledger_calendar
+    from ledgerlens.operators.valuation import account_daily_totals
+
+    cal = ledger_calendar(g1["ledger"]).collect()[0]
+    assert (str(cal.first_day), str(cal.last_day), cal.calendar_days) == ("2024-01-04", "2024-01-10", 7)
+    ends = {(r.account, r.stock, str(r.date)): r["count"] for r in day_end_positions(g1["ledger"]).collect()}
+    assert ends[("account1", "AAA", "2024-01-08")] == Decimal("13")
+    assert len(ends) == 6
+    intervals = holding_intervals(g1["ledger"])
+    assert expand_intervals(intervals).count() == 21
+    totals = {(r.account, str(r.date)): r.daily_cost_basis for r in account_daily_totals(g1["valued"]).collect()}
+    assert totals[("account2", "2024-01-10")] == Decimal("-50")
+    assert totals[("account2", "2024-01-04")] == Decimal("0")
