@@ -180,3 +180,15 @@ def account_daily_totals(valued: DataFrame) -> DataFrame:
         strict_sum("cost_basis").cast(TOTAL).alias("daily_cost_basis"),
         F.count(F.lit(1)).alias("holdings"),
     )
+
+
+def history_from_intervals(intervals: DataFrame, prices: DataFrame) -> DataFrame:
+    """The portfolio history (wide) straight from holding intervals.
+
+    Intervals of zero shares and zero basis, mostly the stretch before a holding's
+    first trade, add nothing to any account-day sum, and a day made of them alone has
+    no positive basis and is dropped anyway. They are left out before the join, which
+    removes their share of the (holdings x days) rows without changing the result.
+    """
+    live = intervals.where((F.col("count") != 0) | (F.col("cost_basis") != 0))
+    return portfolio_history_wide(value_intervals(live, prices))

@@ -28,13 +28,11 @@ from ledgerlens.operators.holdings import holdings_as_of as holdings_as_of_op
 from ledgerlens.operators.valuation import (
     portfolio_history as portfolio_history_op,
 )
-from ledgerlens.operators.valuation import (
-    portfolio_history_wide as portfolio_history_wide_op,
-)
 from ledgerlens.operators.valuation import (
     prices_for_ledger as prices_for_ledger_op,
 )
 from ledgerlens.operators.valuation import account_daily_totals as account_daily_totals_op
+from ledgerlens.operators.valuation import history_from_intervals
 from ledgerlens.operators.valuation import stored_prices, valued_holdings as valued_holdings_op
 from ledgerlens.plans import portfolio
 from ledgerlens.session import checkpoint_root, work_folder
@@ -57,16 +55,16 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.account_labels(_txn(spark, folder))
 
 
-def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+def _ledger(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
     txn = _txn(spark, folder)
-    return ledger_ops.clean_ledger(txn, ledger_ops.account_labels(txn))
+    return ledger_ops.clean_ledger(txn, labels if labels is not None else ledger_ops.account_labels(txn))
 
 
-def _stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_ledger(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
     """The cleaned ledger written once to the checkpoint folder, for jobs that read it
     several times (holdings, calendar bounds, symbol list), so it is not recomputed."""
     checkpoint_root(spark)
-    return _ledger(spark, folder).checkpoint(eager=True)
+    return _ledger(spark, folder, labels).checkpoint(eager=True)
 
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,15 +75,13 @@ def _valued(spark: SparkSession, folder: str) -> DataFrame:
     return valued_holdings_op(_stored_ledger(spark, folder), _prices(spark, folder))
 
 
-def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio_history_wide_op(_valued(spark, folder))
+def _wide(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
+    intervals = holdings_ops.holding_intervals(_stored_ledger(spark, folder, labels))
+    return history_from_intervals(intervals, _prices(spark, folder))
 
 
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    txn = _txn(spark, folder)
-    return returns.requests_for_accounts(
-        tables.period_requests(spark, folder), ledger_ops.account_labels(txn)
-    )
+def _requests(spark: SparkSession, folder: str, labels: DataFrame) -> DataFrame:
+    return returns.requests_for_accounts(tables.period_requests(spark, folder), labels)
 
 
 # -- the ledger and the portfolio tables -------------------------------------------------
@@ -140,12 +136,14 @@ def holdings_as_of(spark: SparkSession, folder: str, as_of: str = "2024-06-28")
 
 
 def modified_dietz_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return returns.modified_dietz_returns(_wide(spark, folder), _requests(spark, folder))
+    labels = _labels(spark, folder)
+    return returns.modified_dietz_returns(_wide(spark, folder, labels), _requests(spark, folder, labels))
 
 
 def modified_dietz_detail(spark: SparkSession, folder: str) -> DataFrame:
-    history = portfolio_history_op(_wide(spark, folder))
-    return returns.modified_dietz_detail(history, _requests(spark, folder))
+    labels = _labels(spark, folder)
+    history = portfolio_history_op(_wide(spark, folder, labels))
+    return returns.modified_dietz_detail(history, _requests(spark, folder, labels))
 
 
 def monthly_account_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,11 +163,13 @@ def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_weighted_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return returns.time_weighted_returns(_wide(spark, folder), _requests(spark, folder))
+    labels = _labels(spark, folder)
+    return returns.time_weighted_returns(_wide(spark, folder, labels), _requests(spark, folder, labels))
 
 
 def money_weighted_returns(spark: SparkSession, folder: str) -> DataFrame:
-    dietz = returns.modified_dietz_returns(_wide(spark, folder), _requests(spark, folder))
+    labels = _labels(spark, folder)
+    dietz = returns.modified_dietz_returns(_wide(spark, folder, labels), _requests(spark, folder, labels))
     return returns.money_weighted_returns(dietz)
 
 
@@ -178,8 +178,9 @@ def account_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_relative_returns(spark: SparkSession, folder: str) -> DataFrame:
-    wide = _wide(spark, folder)
-    reqs = _requests(spark, folder)
+    labels = _labels(spark, folder)
+    wide = _wide(spark, folder, labels)
+    reqs = _requests(spark, folder, labels)
     dietz = returns.modified_dietz_returns(wide, reqs)
     detail = returns.modified_dietz_detail(portfolio_history_op(wide), reqs)
     return returns.benchmark_relative_returns(dietz, detail, _prices(spark, folder))
@@ -190,9 +191,8 @@ def inferred_cash_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def household_daily_value(spark: SparkSession, folder: str) -> DataFrame:
-    return households.household_daily_value(
-        _wide(spark, folder), _labels(spark, folder), tables.accounts(spark, folder)
-    )
+    labels = _labels(spark, folder)
+    return households.household_daily_value(_wide(spark, folder, labels), labels, tables.accounts(spark, folder))
 
 
 def household_yearly_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,9 +200,8 @@ def household_yearly_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
-    return households.value_by_account_type(
-        _wide(spark, folder), _labels(spark, folder), tables.accounts(spark, folder)
-    )
+    labels = _labels(spark, folder)
+    return households.value_by_account_type(_wide(spark, folder, labels), labels, tables.accounts(spark, folder))
 
 
 def account_profit_leaders(spark: SparkSession, folder: str) -> DataFrame:
