@@ -52,6 +52,9 @@ LEDGER_COLUMNS = (
     "share_cumulative_cost_basis",
 )
 
+# The ledger's columns without the two running totals.
+ROW_COLUMNS = LEDGER_COLUMNS[:-2]
+
 
 def distinct_account_numbers(txn: DataFrame) -> DataFrame:
     """Distinct account numbers after trimming, over every export row."""
@@ -148,6 +151,22 @@ def security_rows(txn: DataFrame, excluded: Sequence[str] = EXCLUDED_TYPES) -> D
     ).where(F.col("symbol").isNotNull() & kept_type)
 
 
+def ledger_rows(
+    txn: DataFrame,
+    labels: DataFrame | None = None,
+    excluded: Sequence[str] = EXCLUDED_TYPES,
+) -> DataFrame:
+    """The kept export rows with their account labels, before running positions.
+
+    Reports that only count, sum or filter ledger rows, and the holdings chain, which
+    builds its own end-of-day totals, start here: the running totals cost a shuffle
+    and a join of the whole ledger, and dropping unused columns cannot remove that join.
+    """
+    if labels is None:
+        labels = account_labels(txn)
+    return security_rows(txn, excluded).join(labels, "account_number").select(*ROW_COLUMNS)
+
+
 def clean_ledger(
     txn: DataFrame,
     labels: DataFrame | None = None,
@@ -159,11 +178,8 @@ def clean_ledger(
     the negated net amount per (account, symbol), ordered by trade day (undated rows
     last), source file and line number; each is null from its first null term on.
     """
-    if labels is None:
-        labels = account_labels(txn)
-    rows = security_rows(txn, excluded).join(labels, "account_number")
     ledger = running_totals(
-        rows,
+        ledger_rows(txn, labels, excluded),
         keys=["account", "symbol"],
         day="trade_date",
         ties=["source_file", "row_seq"],

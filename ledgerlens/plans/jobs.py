@@ -60,11 +60,18 @@ def _ledger(spark: SparkSession, folder: str, labels: DataFrame | None = None) -
     return ledger_ops.clean_ledger(txn, labels if labels is not None else ledger_ops.account_labels(txn))
 
 
+def _rows(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
+    """The labelled ledger rows without running totals, for jobs that do not read them."""
+    txn = _txn(spark, folder)
+    return ledger_ops.ledger_rows(txn, labels if labels is not None else ledger_ops.account_labels(txn))
+
+
 def _stored_ledger(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
-    """The cleaned ledger written once to the checkpoint folder, for jobs that read it
-    several times (holdings, calendar bounds, symbol list), so it is not recomputed."""
+    """The labelled ledger rows written once to the checkpoint folder, for jobs that read
+    them several times (holdings, calendar bounds, symbol list), so they are not
+    recomputed. Holdings build their own end-of-day totals, so no running totals."""
     checkpoint_root(spark)
-    return _ledger(spark, folder, labels).checkpoint(eager=True)
+    return _rows(spark, folder, labels).checkpoint(eager=True)
 
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +136,7 @@ def top_holdings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdings_as_of(spark: SparkSession, folder: str, as_of: str = "2024-06-28") -> DataFrame:
-    return holdings_as_of_op(_ledger(spark, folder), as_of)
+    return holdings_as_of_op(_rows(spark, folder), as_of)
 
 
 # -- returns ------------------------------------------------------------------------------
@@ -216,7 +223,7 @@ def negative_position_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return positions.closed_positions(_ledger(spark, folder))
+    return positions.closed_positions(_rows(spark, folder))
 
 
 def portfolio_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,11 +262,11 @@ def external_cash_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_monthly_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.symbol_monthly_turnover(_ledger(spark, folder))
+    return activity.symbol_monthly_turnover(_rows(spark, folder))
 
 
 def most_traded_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.most_traded_symbols(_ledger(spark, folder))
+    return ranking.most_traded_symbols(_rows(spark, folder))
 
 
 def excluded_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +297,7 @@ def ledger_audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01
 
 
 def approx_daily_distinct_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_daily_distinct_symbols(_ledger(spark, folder))
+    return approx.approx_daily_distinct_symbols(_rows(spark, folder))
 
 
 def approx_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,11 +305,11 @@ def approx_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_heavy_symbols(_ledger(spark, folder))
+    return approx.approx_heavy_symbols(_rows(spark, folder))
 
 
 def approx_holders_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_holders_per_symbol(_ledger(spark, folder))
+    return approx.approx_holders_per_symbol(_rows(spark, folder))
 
 
 # -- data quality -------------------------------------------------------------------------
@@ -333,11 +340,11 @@ def unpriced_holding_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trades_outside_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.trades_outside_listing(_ledger(spark, folder), tables.securities(spark, folder))
+    return quality.trades_outside_listing(_rows(spark, folder), tables.securities(spark, folder))
 
 
 def off_day_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.off_day_trades(_ledger(spark, folder), _prices(spark, folder))
+    return quality.off_day_trades(_rows(spark, folder), _prices(spark, folder))
 
 
 def late_export_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,7 +428,7 @@ SALTED_ACCOUNT_LABELS_SQL = ledger_ops.salted_account_labels_sql(SALT)
 def export_holdings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings listed in each raw export against ledger positions on the file's receipt day."""
     holdings = parse_holdings_sections(tables.export_files(spark, folder))
-    return reconciliation.export_holdings_reconciliation(holdings, _ledger(spark, folder))
+    return reconciliation.export_holdings_reconciliation(holdings, _rows(spark, folder))
 
 
 # -- intermediate tables of the portfolio chain -------------------------------------------
@@ -429,12 +436,12 @@ def export_holdings_reconciliation(spark: SparkSession, folder: str) -> DataFram
 
 def ledger_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """First and last trade day of the cleaned ledger: the span every holding covers."""
-    return holdings_ops.ledger_calendar(_ledger(spark, folder))
+    return holdings_ops.ledger_calendar(_rows(spark, folder))
 
 
 def holding_day_ends(spark: SparkSession, folder: str) -> DataFrame:
     """Each holding's running shares and basis at the end of every day it traded."""
-    return holdings_ops.day_end_positions(_ledger(spark, folder))
+    return holdings_ops.day_end_positions(_rows(spark, folder))
 
 
 def holding_intervals(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.holdings import calendar_bounds, holding_intervals
-from ledgerlens.operators.ledger import account_labels, clean_ledger, distinct_account_numbers
+from ledgerlens.operators.ledger import account_labels, distinct_account_numbers, ledger_rows
 from ledgerlens.operators.valuation import portfolio_history_wide, value_intervals
 from ledgerlens.session import work_folder
 from ledgerlens.sources.stores import PriceStore
@@ -67,7 +67,7 @@ class StreamingHistory:
             return
         numbers = distinct_account_numbers(lines)
         identity = numbers.withColumn("account", F.col("account_number"))
-        ledger = clean_ledger(lines, identity)
+        ledger = ledger_rows(lines, identity)
         bounds = calendar_bounds(ledger)
         accounts = numbers if touched is None else touched
         subset = ledger.join(accounts.select(F.col("account_number").alias("account")), "account", "left_semi")
