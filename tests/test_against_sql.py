@@ -92,3 +92,24 @@ def test_matches_duckdb(spark, small_folder, name):
     expected, columns = duckdb_rows(sql, small_folder)
     assert df.columns == columns
     assert as_multiset(df.collect()) == as_multiset(expected)
+
+
+def test_published_tables_match_duckdb(spark, small_folder):
+    """The four tables the portfolio build writes equal the statements of the same queries."""
+    from ledgerlens.plans.portfolio import build_portfolio_tables
+    from ledgerlens.session import work_folder
+    from ledgerlens.sources.stores import read_published
+
+    root = work_folder(spark, "published-check")
+    build_portfolio_tables(spark, jobs._txn(spark, small_folder), jobs._prices(spark, small_folder), root)
+    statements = {
+        "cleaned_ledger": ledger.CLEAN_LEDGER_SQL,
+        "daily_holdings": holdings.DAILY_HOLDINGS_SQL,
+        "valued_holdings": valuation.VALUED_HOLDINGS_SQL,
+        "portfolio_history": valuation.PORTFOLIO_HISTORY_SQL,
+    }
+    for name, sql in statements.items():
+        table = read_published(spark, root, name)
+        expected, columns = duckdb_rows(sql, small_folder)
+        assert table.columns == columns, name
+        assert as_multiset(table.collect()) == as_multiset(expected), name
