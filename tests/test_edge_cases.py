@@ -109,3 +109,13 @@ def test_opening_balance_is_not_a_flow(spark):
     row = dietz_periods(series, ["account"], "v", "b", with_arrays=True).collect()[0]
     assert [float(x) for x in row.contribution_amounts] == [50.0]
     assert row.contribution_day == [2]
+
+
+def test_ledger_rows_are_the_ledger_without_running_totals(spark, data_root):
+    from ledgerlens.operators.ledger import ROW_COLUMNS, ledger_rows
+    from ledgerlens.sources import tables
+
+    txn = tables.transactions(spark, f"{data_root.rstrip('/')}/odd")
+    rows = ledger_rows(txn)
+    assert tuple(rows.columns) == ROW_COLUMNS
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, clean_ledger(txn).select(*ROW_COLUMNS).collect()))
