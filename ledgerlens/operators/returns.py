@@ -12,10 +12,12 @@ computed in a single job. A period holds at most one row per calendar day.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -28,6 +30,10 @@ from ledgerlens.operators.valuation import (
     TOTAL,
 )
 
+# The rate solver runs in Python workers. Shipping the module by value lets executors
+# run it without this package installed where they start.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def requests_for_accounts(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Requests that can produce a return: a known account and an end date.

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from ledgerlens.sources.csv_exports import (
     _header_name,
 )
 
+# These functions run in Python workers. Shipping the module by value lets executors
+# run them without this package installed where they start.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHEET_SCHEMA = "source_file string, records array<array<string>>, error string"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
