@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[8]", app: str = "ledgerlens", **conf: str) -> SparkSession:
-    """Create a session with adaptive execution and UTC time; extra settings win."""
+    """Create a session with adaptive execution and UTC time; extra settings win.
+
+    Checkpoint files are removed by Spark once their DataFrame is no longer referenced,
+    so the intermediate tables each job checkpoints do not pile up in the shared folder.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -17,6 +21,7 @@ def build_session(master: str = "local[8]", app: str = "ledgerlens", **conf: str
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
