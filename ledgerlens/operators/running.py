@@ -1,15 +1,17 @@
-"""Running totals per group in a fixed row order, split by day so hot groups spread.
+"""Running totals per group in a fixed row order, spread evenly however hot a group is.
 
 A plain ``sum().over(partitionBy(group).orderBy(...))`` puts every row of a group in
-one task. One account-symbol pair can hold a large share of a ledger, so the running
-totals here are computed in two levels instead:
-
-1. Rows are shuffled once on (group, day). Within a day the rows are summed in
-   order, which gives the part of the running total contributed by that day so far.
-2. The same partitions are reduced to one row per (group, day) without a further
-   shuffle. The totals of all earlier days are found with a window over that day
-   table, which has at most one row per calendar day and pair, however hot the pair.
-3. The day table is joined back on (group, day), and the two parts are added.
+one task, and so does any window keyed by group and day: one account-symbol pair,
+even one pair on one day, can hold a large share of a ledger. The running totals
+here are a distributed prefix sum instead:
+
+1. Rows are range-partitioned on the full order (group, day, ties). Each partition
+   holds about the same number of rows, and a hot group spans several partitions.
+   The ranged rows are checkpointed so partition numbers stay fixed on recompute.
+2. Within each (partition, group) the rows are summed in order.
+3. Each (partition, group) total is one small row. The totals of the group's earlier
+   partitions are found with a window over that table, at most one row per partition.
+4. That offset is joined back on (partition, group) and added.
 
 A total is null from its first null term onwards, as in a sum that does not skip
 missing values. Rows with a null order date come after all dated rows.
@@ -21,8 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from ledgerlens.session import checkpoint_root
+
 _NULL_DAY = "_rt_undated"
 _DAY = "_rt_day"
+_PART = "_rt_part"
 
 
 def running_totals(
@@ -31,50 +36,54 @@ def running_totals(
     day: str,
     ties: list[str],
     measures: dict[str, tuple[str, DataType]],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add running totals of ``measures`` per ``keys`` ordered by ``day`` then ``ties``.
 
     ``measures`` maps an input column to (output column, output type). The output
-    keeps every input row and column and adds one column per measure.
+    keeps every input row and column and adds one column per measure. Rows equal in
+    the whole order are copies and may take their totals in either order.
     """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = rows.withColumn(_NULL_DAY, F.col(day).isNull()).withColumn(
         _DAY, F.coalesce(F.col(day), F.lit("1970-01-01").cast("date"))
     )
-    bucket = [*keys, _NULL_DAY, _DAY]
+    within_group = [_NULL_DAY, _DAY, *ties]
+    ranged = (
+        staged.repartitionByRange(n, *keys, *within_group)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
-    within = Window.partitionBy(*bucket).orderBy(*ties).rowsBetween(
+    upto = Window.partitionBy(_PART, *keys).orderBy(*within_group).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    in_day = []
+    in_part = []
     for value in measures:
-        in_day.append(F.sum(value).over(within).alias(f"_rt_in_sum_{value}"))
-        in_day.append(F.count_if(F.col(value).isNull()).over(within).alias(f"_rt_in_nul_{value}"))
-    staged = staged.select("*", *in_day)
+        in_part.append(F.sum(value).over(upto).alias(f"_rt_in_sum_{value}"))
+        in_part.append(F.count_if(F.col(value).isNull()).over(upto).alias(f"_rt_in_nul_{value}"))
+    local = ranged.select("*", *in_part)
 
-    day_aggs = []
+    part_aggs = []
     for value in measures:
-        day_aggs.append(F.sum(value).alias(f"_rt_day_sum_{value}"))
-        day_aggs.append(F.count_if(F.col(value).isNull()).alias(f"_rt_day_nul_{value}"))
-    days = staged.groupBy(*bucket).agg(*day_aggs)
+        part_aggs.append(F.sum(value).alias(f"_rt_part_sum_{value}"))
+        part_aggs.append(F.count_if(F.col(value).isNull()).alias(f"_rt_part_nul_{value}"))
+    parts = ranged.groupBy(_PART, *keys).agg(*part_aggs)
 
-    earlier = Window.partitionBy(*keys).orderBy(_NULL_DAY, _DAY).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     before: list[Column] = []
     for value in measures:
         before.append(
-            F.coalesce(F.sum(f"_rt_day_sum_{value}").over(earlier), F.lit(0)).alias(
-                f"_rt_pre_sum_{value}"
-            )
+            F.coalesce(F.sum(f"_rt_part_sum_{value}").over(earlier), F.lit(0)).alias(f"_rt_pre_sum_{value}")
         )
         before.append(
-            F.coalesce(F.sum(f"_rt_day_nul_{value}").over(earlier), F.lit(0)).alias(
-                f"_rt_pre_nul_{value}"
-            )
+            F.coalesce(F.sum(f"_rt_part_nul_{value}").over(earlier), F.lit(0)).alias(f"_rt_pre_nul_{value}")
         )
-    days = days.select(*bucket, *before)
+    offsets = parts.select(_PART, *keys, *before)
 
-    joined = staged.join(days, on=bucket, how="inner")
+    joined = local.join(offsets, on=[_PART, *keys], how="inner")
     outputs = []
     for value, (name, dtype) in measures.items():
         nulls = F.col(f"_rt_pre_nul_{value}") + F.col(f"_rt_in_nul_{value}")

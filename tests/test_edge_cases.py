@@ -119,3 +119,43 @@ def test_ledger_rows_are_the_ledger_without_running_totals(spark, data_root):
     rows = ledger_rows(txn)
     assert tuple(rows.columns) == ROW_COLUMNS
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, clean_ledger(txn).select(*ROW_COLUMNS).collect()))
+
+
+def test_running_totals_of_a_hot_holding_span_partitions(spark):
+    """One pair with most of the rows, a hot day, copies and nulls, against a plain loop."""
+    from ledgerlens.operators.running import running_totals
+    from pyspark.sql.types import DecimalType
+
+    rows = []
+    for i in range(1200):
+        day = dt.date(2024, 1, 1 + (i % 3)) if i % 50 else None
+        shares = None if i == 700 else Decimal(i % 7 - 3)
+        rows.append(("hot", "AAA", day, f"f{i % 4}", i // 4, shares))
+    rows += [("hot", "AAA", dt.date(2024, 1, 2), "f0", 5, Decimal(1))]
+    rows += [("cold", "BBB", dt.date(2024, 1, d), "f0", d, Decimal(d)) for d in range(1, 6)]
+    df = spark.createDataFrame(
+        rows, "account string, symbol string, trade_date date, source_file string, row_seq int, shares decimal(18,6)"
+    )
+    out = running_totals(
+        df, ["account", "symbol"], "trade_date", ["source_file", "row_seq"],
+        {"shares": ("share_sum", DecimalType(18, 6))}, partitions=8,
+    )
+    hot = df.where(F.col("account") == "hot").repartitionByRange(
+        8, "account", "symbol", F.col("trade_date").isNull(), "trade_date", "source_file", "row_seq"
+    )
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
+
+    def order(r):
+        return (r[0], r[1], r[2] is None, r[2] or dt.date.min, r[3], r[4])
+
+    expected, totals, poisoned = [], {}, set()
+    for r in sorted(rows, key=order):
+        key = (r[0], r[1])
+        if r[5] is None:
+            poisoned.add(key)
+        totals[key] = totals.get(key, Decimal(0)) + (r[5] or 0)
+        expected.append((*r, None if key in poisoned else totals[key]))
+    got = [tuple(r) for r in out.select(*df.columns, "share_sum").collect()]
+    assert sorted(got, key=lambda t: (order(t), t[6] is None, t[6] or 0)) == sorted(
+        expected, key=lambda t: (order(t), t[6] is None, t[6] or 0)
+    )
