@@ -40,24 +40,15 @@ def longest_repeats(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
     keys = T.mixed(values + doc.astype(np.uint64) * T.U64(T.MULTIPLIER))
     order = np.argsort(keys, kind="stable")
     ranks = np.empty(m, np.int64)
-    ranks[order] = _first_of_run(keys[order])
+    ranks[order] = T.first_of_run(keys[order])
     levels, span = [ranks], 1
-    tied = _tied(order, ranks)
+    tied = T.tied(order, ranks)
     while len(tied):
-        after = tied + span
-        inside = after < m
-        second = np.zeros(len(tied), np.int64)
-        ahead = after[inside]
-        second[inside] = np.where(doc[ahead] == doc[tied[inside]], ranks[ahead] + 1, 0)
-        key = (ranks[tied] << 32) | second
-        order = np.argsort(key, kind="stable")
-        key, moved = key[order], tied[order]
-        place = np.arange(len(key))
-        ranks = ranks.copy()
-        ranks[moved] += _first_of_run(key) - place[_first_of_run(key >> 32)]
+        after = np.minimum(tied + span, m - 1)
+        inside = (tied + span < m) & (doc[after] == doc[tied])
+        tied, ranks = T.split_ties(tied, ranks, np.where(inside, ranks[after] + 1, 0))
         levels.append(ranks)
         span *= 2
-        tied = _tied(moved, ranks)
     suffixes = np.empty(m, np.int64)
     suffixes[ranks] = np.arange(m)
     a, b = suffixes[:-1], suffixes[1:]
@@ -74,20 +65,6 @@ def longest_repeats(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
     return best
 
 
-def _first_of_run(ordered: np.ndarray) -> np.ndarray:
-    """For each element, the place where its run of equal elements begins."""
-    first = np.zeros(len(ordered), np.int64)
-    new = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
-    first[new] = new
-    return np.maximum.accumulate(first)
-
-
-def _tied(order: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    r = ranks[order]
-    same = r[1:] == r[:-1]
-    return order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-
-
 def profile(texts: pa.Array) -> list:
     """Counts of words, characters, symbols, equal lines and repeated passages."""
     data, offsets = T.flat(texts)

@@ -131,6 +131,34 @@ def lowest(grams: np.ndarray, width: int) -> np.ndarray:
     return (sliding_min(keyed, width) & place).astype(np.int64)
 
 
+def first_of_run(ordered: np.ndarray) -> np.ndarray:
+    """For each element, the place where its run of equal elements begins."""
+    first = np.zeros(len(ordered), np.int64)
+    new = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+    first[new] = new
+    return np.maximum.accumulate(first)
+
+
+def tied(order: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The positions that share their rank, given all or some in order."""
+    r = ranks[order]
+    same = r[1:] == r[:-1]
+    return order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(r) else order
+
+
+def split_ties(at: np.ndarray, ranks: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order tied positions by a second key; returns those still tied, and all new ranks.
+
+    A rank is the number of smaller elements, so splitting a tie leaves all others alone.
+    """
+    key = (ranks[at] << 32) | second
+    order = np.argsort(key, kind="stable")
+    key, at = key[order], at[order]
+    ranks = ranks.copy()
+    ranks[at] += first_of_run(key) - first_of_run(key >> 32)
+    return tied(at, ranks), ranks
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Slices of whole texts of about `limit` bytes; a longer text is a slice of its own."""
     size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -151,33 +179,39 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def annotate(
-    df: DataFrame, text: str, into: str, fields: str, look: Callable[[pa.Array], list], limit: int = CHUNK_BYTES
+    df: DataFrame,
+    text: str,
+    into: str,
+    fields: str,
+    look: Callable[..., list],
+    limit: int = CHUNK_BYTES,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """df with one more struct column, computed from the text column slice by slice.
 
-    look gets a string array and returns one array per field. Rows stay where they are:
+    look gets a string array, and those of the columns in `also`, and returns one array
+    per field. Rows stay where they are:
     nothing is shuffled, and memory is bounded by a slice and an Arrow batch.
     """
     kind = StructType.fromDDL(fields)
     names = kind.names
     schema = StructType([*df.schema.fields, StructField(into, kind)])
-    place = df.columns.index(text)
+    places = [df.columns.index(c) for c in (text, *also)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
         arrow = to_arrow_type(kind)
         for batch in batches:
-            parts = [
-                pa.StructArray.from_arrays(
-                    [
-                        x.cast(f.type) if isinstance(x, pa.Array) else pa.array(x, f.type)
-                        for x, f in zip(look(piece), arrow, strict=True)
-                    ],
-                    names,
-                ).cast(arrow)
-                for piece in chunks(batch.column(place), limit)
-            ]
+            parts, at = [], 0
+            for piece in chunks(batch.column(places[0]), limit):
+                found = look(piece, *(batch.column(p).slice(at, len(piece)) for p in places[1:]))
+                at += len(piece)
+                arrays = [
+                    x.cast(f.type) if isinstance(x, pa.Array) else pa.array(x, f.type)
+                    for x, f in zip(found, arrow, strict=True)
+                ]
+                parts.append(pa.StructArray.from_arrays(arrays, names).cast(arrow))
             if parts:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(parts)], [*batch.schema.names, into])
 
