@@ -170,6 +170,27 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         at = end
 
 
+def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each key in turn, where rows are sorted by their first `keys` columns."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)]
+        new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], 0)) + 1
+        if held and any(held[-1].column(i)[-1] != batch.column(i)[0] for i in range(keys)):
+            yield pa.Table.from_batches(held)
+            held = []
+        edges = [0, *new.tolist(), len(batch)]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            if start:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """The name, lengthened until no column of df has it in any case."""
     taken = {c.lower() for c in df.columns}
