@@ -235,8 +235,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Words are lower-cased in A to Z. A text of fewer than five words is one shingle; one
     without words has none and stays alone. Rows without a key are linked with nothing and
-    have a null component. Rows that share a key are told apart by their texts only where
-    these differ by shingles; a shared key is one document.
+    have a null component. Rows that share a key are one document: each of their texts
+    links it, and all of them get the smallest component.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "near-duplicates")
@@ -267,6 +267,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of docs for each group of near duplicates: that with the smallest key.
+
+    Of rows that share a key one stays. Rows without a key can't be grouped and all stay.
+    """
+    groups = near_duplicate_groups(docs, key, text)
+    stays = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return docs.join(stays, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document, and whether it stands for the group."""
     return near_duplicate_groups(read_table(spark, folder, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
