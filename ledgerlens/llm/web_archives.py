@@ -28,7 +28,7 @@ from ledgerlens.sources.tables import read_table
 SHARED_BYTES = 1000
 #: One read goes on over gaps of up to GAP bytes and ends after READ bytes.
 GAP, READ = 64 << 10, 8 << 20
-SPLIT = 64 << 20
+SPLIT = 4 << 20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "file string, offset bigint, length bigint, url string, digest string, page_id bigint"
@@ -128,8 +128,10 @@ def _batch(ddl: str, rows: list) -> pa.RecordBatch:
 
 def read_records(index: DataFrame) -> DataFrame:
     """The records that the index rows name, with their payloads (null for revisits)."""
-    parts = F.floor(F.col("offset") / SPLIT)
-    wanted = index.select("file", parts.alias("part"), "offset", "length").repartition("file", "part").sortWithinPartitions("file", "offset")
+    # The index is small next to what it points to, so tasks are counted by the bytes to read.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // SPLIT
+    part = F.floor(F.col("offset") / SPLIT).alias("part")
+    wanted = index.select("file", part, "offset", "length").repartition(tasks, "file", "part").sortWithinPartitions("file", "offset")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, source = None, None
