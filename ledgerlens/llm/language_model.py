@@ -5,8 +5,8 @@ A bigram with a quantised count of level q is stored as the q keys (bigram, 1) t
 missing, so the filter holds counts without holding the bigrams. Level j stands for
 2^((j - 1) / 2) times the smallest stored count.
 
-Sizes are bounded by frequency, not by the corpus: at most COMMON words, and as many
-bigrams, can each make up more than one token in COMMON. These are broadcast. The
+Sizes are bounded by frequency, not by the corpus: at most COMMON_WORDS words can each
+make up one token in COMMON_WORDS, and likewise for bigrams. These are broadcast. The
 counts of all rarer words are exact too and reach their documents through a join. A
 bigram with a rare word is itself rare, so such words need the unigram part only.
 
@@ -28,7 +28,8 @@ from ledgerlens.llm import texts as T
 from ledgerlens.session import work_folder
 from ledgerlens.sources.tables import read_table
 
-COMMON = 1_000_000
+COMMON_WORDS = 4_000_000
+COMMON_BIGRAMS = 1_000_000
 #: Share of the bigram estimate where the previous word has one.
 BIGRAM_WEIGHT = 0.5
 BITS_PER_KEY = 12
@@ -119,7 +120,8 @@ def bigram_counts(docs: DataFrame, common, slices: int, least: float, text: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value[0]
+        tokens, counts = common.value
+        known = tokens[counts >= least]
 
         def frequent(piece: pa.Array) -> np.ndarray:
             tokens, offsets = _tokens(piece)
@@ -169,8 +171,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     vocabulary = spark.read.parquet(f"{folder}/tokens")
     n, v = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = vocabulary.where(F.col("token") == int(END)).first()
-    least = max(1.0, n / COMMON)
-    rows = vocabulary.where(F.col("count") >= least).toPandas()
+    least = max(1.0, n / COMMON_BIGRAMS)
+    rows = vocabulary.where(F.col("count") >= n / COMMON_WORDS).toPandas()
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     common = spark.sparkContext.broadcast((tokens[order], rows["count"].to_numpy(np.int64)[order]))
@@ -217,26 +219,21 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     fields = "n_tokens bigint, n_common bigint, base double, score double, rare array<bigint>"
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     own = [c for c in docs.columns if c != text and c.lower() not in names]
-    into, row, token = (T.free_name(docs, x) for x in ("scored", "row", "token"))
+    into, row, rest, known = (T.free_name(docs, x) for x in ("scored", "row", "rest", "known"))
     scored = T.annotate(docs.select(*own, text), text, into, fields, look).drop(text)
-    s = F.col(into)
-    # Each document also sends a negative row number, which is no token, and so stays when it has no rare word.
-    asked = scored.withColumn(row, F.monotonically_increasing_id()).select(
-        row, *own, *[s[c].alias(f"{into}.{c}") for c in ("n_tokens", "n_common", "base", "score")],
-        F.explode(F.concat(s["rare"], F.array(-1 - F.col(row)))).alias(token),
-    )
-    counts = vocabulary.select(F.col("token").alias(token), F.col("count").alias(f"{into}.count"))
-    part = lambda c: F.first(F.col(f"`{into}.{c}`"))
-    more = F.sum(F.log10(F.coalesce(F.col(f"`{into}.count`"), F.lit(0)) + 1))
-    summed = asked.join(counts, token, "left").groupBy(row).agg(
-        *[F.first(F.col(f"`{c}`")).alias(c) for c in own],
-        part("n_tokens").alias("n_tokens"),
-        (part("n_common") + F.count(F.col(f"`{into}.count`"))).alias("n_known"),
+    scored.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
+    scored = spark.read.parquet(f"{folder}/scored")
+    seen = scored.select(row, F.explode(F.col(into)["rare"]).alias("token")).join(vocabulary, "token")
+    more = seen.groupBy(row).agg(F.sum(F.log10(F.col("count") + 1)).alias(rest), F.count("*").alias(known))
+    s, plus = F.col(into), F.coalesce(rest, F.lit(0.0))
+    return scored.join(more, row, "left").select(
+        *[F.col(f"`{c}`") for c in own],
+        s["n_tokens"].alias("n_tokens"),
+        (s["n_common"] + F.coalesce(known, F.lit(0))).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
-        (part("base") + more - part("n_tokens") * whole).alias("base_score"),
-        (part("score") + more).alias("score"),
+        (s["base"] + plus - s["n_tokens"] * whole).alias("base_score"),
+        (s["score"] + plus).alias("score"),
     )
-    return summed.drop(row)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
