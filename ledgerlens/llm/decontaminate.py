@@ -121,22 +121,31 @@ def find_benchmark_text(
     """
     spark = docs.sparkSession
     fields = "n_words bigint, spans array<bigint>, items array<string>"
-    passes = []
+    out, last = docs, None
     for rows in _blocks(items, item_key, item_text, block_bytes):
         shared = spark.sparkContext.broadcast(([r.key for r in rows], [r.text for r in rows]))
 
-        def look(texts: pa.Array, shared=shared, ready={}) -> list:
+        def look(texts: pa.Array, before: pa.Array | None = None, shared=shared, ready={}) -> list:
             if not ready:
                 ids, items = shared.value
                 ready["index"] = Index(ids, pa.array(items, pa.large_string()), window, gram)
             index = ready["index"]
             w = T.words(*T.flat(texts), T.NON_ALPHANUMERIC, lower=True)
             start, length, item = index.matches(w)
+            names = [[] for _ in range(len(texts))]
+            for d, i in {*zip(w.doc[start].tolist(), item.tolist(), strict=True)}:
+                if index.ids[i] is not None:
+                    names[d].append(index.ids[i])
+            for d, found in enumerate(() if before is None else before.to_pylist()):
+                names[d] += found["items"]
+                spans = np.array(found["spans"], np.int64).reshape(-1, 2)
+                start = np.append(start, spans[:, 0] + w.offsets[d])
+                length = np.append(length, spans[:, 1] - spans[:, 0])
             change = np.zeros(len(w.doc) + 1, np.int64)
             np.add.at(change, start, 1)
             np.add.at(change, start + length, -1)
             hit = np.cumsum(change)[:-1] > 0
-            spans, names = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+            spans = [[] for _ in range(len(texts))]
             edges = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
             for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True):
                 # A run may go on from the end of one text into the next.
@@ -145,37 +154,13 @@ def find_benchmark_text(
                     end = min(b, w.offsets[d + 1])
                     spans[d] += [int(a - w.offsets[d]), int(end - w.offsets[d])]
                     a = end
-            for d, i in {*zip(w.doc[start].tolist(), item.tolist(), strict=True)}:
-                if index.ids[i] is not None:
-                    names[d].append(index.ids[i])
             return [np.diff(w.offsets), spans, [sorted({*x}) for x in names]]
 
-        passes.append((T.free_name(docs, f"pass{len(passes)}"), look))
-    out = docs
-    for name, look in passes:
-        out = T.annotate(out, text, name, fields, look)
-    if len(passes) == 1:
-        return out.withColumnRenamed(passes[0][0], into)
-    columns = [F.col(name) for name, _ in passes]
-    merged = F.struct(
-        columns[0]["n_words"].alias("n_words"),
-        _united(F.flatten(F.array(*[c["spans"] for c in columns]))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[c["items"] for c in columns])))).alias("items"),
-    )
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns], merged.alias(into))
-
-
-def _united(spans):
-    """Flat spans of several passes as the same words in disjoint ascending spans."""
-    pairs = F.array_sort(F.transform(F.sequence(F.lit(0), F.size(spans) / 2 - 1), lambda i: F.struct(F.element_at(spans, (i * 2 + 1).cast("int")).alias("a"), F.element_at(spans, (i * 2 + 2).cast("int")).alias("b"))))
-
-    def add(done, x):
-        last = F.element_at(done, -1)
-        joins = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1)) >= x["a"])
-        grown = F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.greatest(last, x["b"])))
-        return F.when(joins, grown).otherwise(F.concat(done, F.array(x["a"], x["b"])))
-
-    return F.when(F.size(spans) == 0, spans).otherwise(F.aggregate(pairs, F.array().cast("array<bigint>"), add))
+        # Each pass adds to what the one before has found.
+        name = T.free_name(out, into)
+        out = T.annotate(out, text, name, fields, look, also=(last,) if last else ())
+        out, last = out.drop(last) if last else out, name
+    return out.withColumnRenamed(last, into)
 
 
 def hit_words(found):
