@@ -159,10 +159,12 @@ AUDIT_COLUMNS = (
 def audit_sample(txn: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Bernoulli sample of export lines: each line, repeats too, kept with probability ``fraction``.
 
-    Sampling happens inside each task with no shuffle; the same seed over the same
-    files gives the same sample.
+    A hash of the seed, the line's place and its copy number decides, so the same seed
+    gives the same sample however the table is split.
     """
-    return txn.select(*AUDIT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    copy = F.row_number().over(Window.partitionBy("source_file", "row_seq").orderBy(F.xxhash64(*AUDIT_COLUMNS)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "source_file", "row_seq", "_copy"), F.lit(1_000_000))
+    return txn.select(*AUDIT_COLUMNS).withColumn("_copy", copy).where(draw < fraction * 1_000_000).drop("_copy")
 
 
 # DuckDB statements over the export table stating the same reports.

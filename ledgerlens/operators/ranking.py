@@ -26,9 +26,10 @@ def top_holdings(valued: DataFrame, n: int = 10, marker: str = MARKER_DAY) -> Da
         F.max_by("market_value", "date").cast(VALUE).alias("final_value"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    # Narrow types keep all decimals of the product, so close weights don't tie.
+    weight = F.col("final_value").cast("decimal(29,10)") * F.col("_rows").cast("decimal(7,0)")
     ranked = per_holding.withColumn(
-        "_rank",
-        F.rank().over(Window.partitionBy("account").orderBy(F.desc(F.col("final_value") * F.col("_rows")))),
+        "_rank", F.rank().over(Window.partitionBy("account").orderBy(F.desc(weight)))
     ).where(F.col("_rank") <= n)
     rows = valued.where(F.col("cost_basis") > 0).join(
         ranked.select("account", "stock", "final_value"), ["account", "stock"]

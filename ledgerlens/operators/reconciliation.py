@@ -22,7 +22,7 @@ def export_holdings_reconciliation(holdings: DataFrame, ledger: DataFrame, toler
     """Per file, account and symbol: exported shares, ledger shares on the receipt day, and a status.
 
     status is 'match' when the two agree within ``tolerance``, 'mismatch' when both
-    exist and differ, 'not_in_ledger' when the ledger has no row for the holding by
+    list the holding otherwise, also with a blank share count, 'not_in_ledger' when the ledger has no row for the holding by
     that day, and 'not_in_export' for a ledger position with non-zero shares in an
     account the file lists but for a symbol it does not.
     """
@@ -34,7 +34,7 @@ def export_holdings_reconciliation(holdings: DataFrame, ledger: DataFrame, toler
         F.col("shares").alias("export_shares"),
     ).where(F.col("account_number").isNotNull() & F.col("symbol").isNotNull())
     exported = exported.groupBy("source_file", "received_on", "account_number", "symbol").agg(
-        F.sum("export_shares").cast(SHARES).alias("export_shares")
+        F.sum("export_shares").cast(SHARES).alias("export_shares"), F.lit(True).alias("_held")
     )
     days = day_end_totals(
         ledger.select("account_number", "symbol", "trade_date", "shares"),
@@ -53,12 +53,12 @@ def export_holdings_reconciliation(holdings: DataFrame, ledger: DataFrame, toler
     both = both.join(listed, ["source_file", "account_number"], "left")
     diff = (F.col("export_shares") - F.col("ledger_shares")).cast("double")
     status = (
-        F.when(F.col("export_shares").isNull(), F.lit("not_in_export"))
+        F.when(F.col("_held").isNull(), F.lit("not_in_export"))
         .when(F.col("_seen").isNull(), F.lit("not_in_ledger"))
         .when(F.abs(diff) <= tolerance, F.lit("match"))
         .otherwise(F.lit("mismatch"))
     )
-    keep = F.col("export_shares").isNotNull() | (
+    keep = F.col("_held").isNotNull() | (
         F.col("_listed") & F.coalesce(F.col("ledger_shares") != 0, F.lit(True))
     )
     return both.where(keep).select(

@@ -118,7 +118,10 @@ def dietz_periods(
     out = staged.groupBy(*keys).agg(*aggs)
     gain = (F.col("end_value") - F.col("start_value") - F.col("flow_total")).cast("double")
     capital = F.col("start_value").cast("double") + F.col("_weighted").cast("double") / F.col("days")
-    out = out.withColumn("dietz_return", F.when(capital != 0, gain / capital)).drop("_weighted")
+    # Exact decimals tell a zero denominator from a small one.
+    paid_in = F.col("start_value").cast("decimal(28,10)") * F.col("days").cast("decimal(6,0)")
+    is_zero = paid_in == (-F.col("_weighted")).cast("decimal(35,10)")
+    out = out.withColumn("dietz_return", F.when(~is_zero, gain / capital)).drop("_weighted")
     if with_arrays:
         out = (
             out.withColumn("portfolio_value", F.transform("_values", lambda x: x["v"]))

@@ -386,6 +386,16 @@ def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/transactions")
 
 
+def portfolio_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw export files and quotes to the four portfolio tables, with their row counts.
+
+    Bad files and records go to quarantine tables. A trade listed in two files counts
+    twice, as it does in the transaction table; export_overlap_report finds such lines.
+    """
+    rows = ingest_export_files(spark, folder)
+    return portfolio.build_portfolio_tables(spark, rows, _prices(spark, folder), work_folder(spark, "portfolio"))
+
+
 def refresh_price_store(spark: SparkSession, folder: str) -> DataFrame:
     """Load the quotes into a new store, one batch per fetch year, and return the store."""
     store = PriceStore(spark, work_folder(spark, "prices"))

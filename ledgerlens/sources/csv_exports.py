@@ -21,8 +21,8 @@ from pyspark.sql.types import DecimalType
 
 # One CSV record: quoted cells may span lines; ends at a line break or the end.
 RECORD_PATTERN = r'((?:"(?:[^"]|"")*+"|[^"\r\n]++)*+)(?:\r\n|\n|\r|$)'
-# One cell of a record: a quoted cell or a run without commas, after a comma or the start.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# One cell of a record with a comma put before it: a quoted cell or a run without commas.
+CELL_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 # The transaction table's output columns and types, by normalized header name.
 TRANSACTION_COLUMNS = (
@@ -56,7 +56,7 @@ class ParsedExports:
 
 def _cells(record: Column) -> Column:
     """Cells of a record, unquoted and trimmed; the empty cell after a final comma is dropped."""
-    raw = F.regexp_extract_all(record, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
     raw = F.when(record.endswith(","), F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
 
     def unquote(cell: Column) -> Column:
@@ -80,6 +80,11 @@ def _is_transaction_header(record: Column) -> Column:
     return record.rlike(HEADER_PATTERN)
 
 
+def cell_named(names: Column, cells: Column, name: str) -> Column:
+    """The cell under a header name, the first one if the name repeats; null if there is none."""
+    return F.get(cells, (F.array_position(names, name) - 1).cast("int"))
+
+
 def _typed(value: Column, dtype) -> Column:
     text = F.when(value != "", value)
     if dtype == "string":
@@ -154,11 +159,10 @@ def parse_export_files(files: DataFrame) -> ParsedExports:
         F.size("_cells").cast("long").alias("cells"),
         F.size("_names").cast("long").alias("expected"),
     )
-    by_name = F.map_from_arrays("_names", "_cells")
     rows = records.where(fits).select(
         "source_file",
         "row_seq",
-        *[_typed(F.try_element_at(by_name, F.lit(name)), dtype).alias(name) for name, dtype in TRANSACTION_COLUMNS],
+        *[_typed(cell_named(F.col("_names"), F.col("_cells"), name), dtype).alias(name) for name, dtype in TRANSACTION_COLUMNS],
     )
     return ParsedExports(rows=rows, bad_files=bad_files, bad_records=bad_records)
 
@@ -234,10 +238,9 @@ def parse_holdings_sections(files: DataFrame) -> DataFrame:
         "_names",
         F.posexplode(F.transform("_section", lambda r: F.struct(_cells(r).alias("cells")))).alias("_pos", "_record"),
     ).where(F.size("_record.cells") == F.size("_names"))
-    by_name = F.map_from_arrays("_names", "_record.cells")
     return rows.select(
         "source_file",
         "received_on",
         (F.col("_start") + F.col("_pos") + 1).cast("long").alias("row_seq"),
-        *[_typed(F.try_element_at(by_name, F.lit(name)), dtype).alias(name) for name, dtype in HOLDING_COLUMNS],
+        *[_typed(cell_named(F.col("_names"), F.col("_record.cells"), name), dtype).alias(name) for name, dtype in HOLDING_COLUMNS],
     )

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.csv_exports import (
+    cell_named,
     DATE_FORMATS,
     TRANSACTION_COLUMNS,
     ParsedExports,
@@ -191,11 +192,10 @@ def parse_workbook_records(sheets: DataFrame) -> ParsedExports:
         F.size("_cells").cast("long").alias("cells"),
         F.size("_names").cast("long").alias("expected"),
     )
-    by_name = F.map_from_arrays(F.slice("_names", 1, F.size("_cells")), "_cells")
     rows = records.where(fits).select(
         "source_file",
         "row_seq",
-        *[_typed_cell(F.try_element_at(by_name, F.lit(name)), dtype).alias(name) for name, dtype in TRANSACTION_COLUMNS],
+        *[_typed_cell(cell_named(F.col("_names"), F.col("_cells"), name), dtype).alias(name) for name, dtype in TRANSACTION_COLUMNS],
     )
     return ParsedExports(rows=rows, bad_files=bad_files, bad_records=bad_records)
 

@@ -3,14 +3,14 @@
 Late lines change holdings from their trade day on, and late closes add or change
 valued days, so earlier days of the history must be restated. Each micro-batch:
 
-1. appends its rows to an input table (export lines, or closes into the first-fetch
-   price store); a batch id that was already written is skipped, so a replay after a
-   stop adds nothing;
+1. appends its rows to an input table (export lines or quotes); lines of a batch id that
+   was already stored are not stored again, so a replay after a stop adds nothing, and a
+   repeated quote changes no close, as the earliest fetch counts;
 2. finds the accounts it touches: those with new lines, or holding a symbol with new
    closes; if the calendar's first or last trade day moved, every account;
 3. recomputes those accounts' daily totals from all stored lines and closes, with the
-   calendar bounds of the whole ledger, and appends them as a restatement numbered by
-   the batch id, together with the list of restated accounts.
+   calendar bounds of the whole ledger, and appends them as a restatement with a mark of
+   its own, then the list of restated accounts with the mark and a running number.
 
 A read takes, per account, the rows of its latest restatement, so an account's
 earlier rows are replaced whole, including days whose basis fell to zero or below.
@@ -19,15 +19,16 @@ Accounts are kept by trimmed number; labels are attached when the table is read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.holdings import calendar_bounds, holding_intervals
 from ledgerlens.operators.ledger import account_labels, distinct_account_numbers, ledger_rows
-from ledgerlens.operators.valuation import portfolio_history_wide, value_intervals
+from ledgerlens.operators.valuation import portfolio_history_wide, stored_prices, value_intervals
 from ledgerlens.session import work_folder
-from ledgerlens.sources.stores import PriceStore
 from ledgerlens.streaming.upserts import file_stream
 
 WIDE_COLUMNS = ("account", "date", "daily_market_value", "daily_cost_basis", "profit")
@@ -48,13 +49,14 @@ class StreamingHistory:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.lines_path = f"{root}/lines"
-        self.prices = PriceStore(spark, f"{root}/store")
+        self.quotes_path = f"{root}/quotes"
         self.history_path = f"{root}/history"
         self.restated_path = f"{root}/restated"
 
-    def _written(self, path: str, batch_id: int, kind: str) -> bool:
+    def _written(self, path: str, batch_id: int, kind: str | None = None) -> bool:
         done = _read(self.spark, path)
-        return done is not None and done.where((F.col("_batch") == batch_id) & (F.col("_kind") == kind)).limit(1).count() > 0
+        same = F.col("_batch") == batch_id
+        return done is not None and not done.where(same if kind is None else same & (F.col("_kind") == kind)).isEmpty()
 
     def _lines(self) -> DataFrame | None:
         lines = _read(self.spark, self.lines_path)
@@ -62,9 +64,12 @@ class StreamingHistory:
 
     def restate(self, touched: DataFrame | None, batch_id: int, kind: str) -> None:
         """Recompute the daily totals of the ``touched`` account numbers (all if None)."""
-        lines, prices = self._lines(), self.prices.read()
-        if lines is None or prices is None:
+        lines, quotes, done = self._lines(), _read(self.spark, self.quotes_path), _read(self.spark, self.restated_path)
+        if lines is None or quotes is None:
             return
+        prices = stored_prices(quotes)
+        turn = 0 if done is None else 1 + (done.agg(F.max("_turn")).first()[0] or 0)
+        mark = uuid.uuid4().hex
         numbers = distinct_account_numbers(lines)
         identity = numbers.withColumn("account", F.col("account_number"))
         ledger = ledger_rows(lines, identity)
@@ -72,18 +77,22 @@ class StreamingHistory:
         accounts = numbers if touched is None else touched
         subset = ledger.join(accounts.select(F.col("account_number").alias("account")), "account", "left_semi")
         wide = portfolio_history_wide(value_intervals(holding_intervals(subset, bounds), prices))
-        tag = [F.lit(batch_id).cast("long").alias("_batch"), F.lit(kind).alias("_kind")]
-        wide.select(F.col("account").alias("account_number"), *WIDE_COLUMNS[1:], *tag).write.mode("append").parquet(
+        wide.select(F.col("account").alias("account_number"), *WIDE_COLUMNS[1:], F.lit(mark).alias("_mark")).write.mode("append").parquet(
             self.history_path
         )
-        accounts.select("account_number", *tag).write.mode("append").parquet(self.restated_path)
+        tag = {"_batch": F.lit(batch_id).cast("long"), "_kind": F.lit(kind), "_turn": F.lit(turn), "_mark": F.lit(mark)}
+        accounts.select("account_number").withColumns(tag).write.mode("append").parquet(self.restated_path)
 
     def add_lines(self, batch: DataFrame, batch_id: int) -> None:
         if self._written(self.restated_path, batch_id, "lines"):
             return
         before = self._lines()
         old = None if before is None else before.agg(F.min("trade_date"), F.max("trade_date")).first()
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.lines_path)
+        if self._written(self.lines_path, batch_id):
+            # An earlier try stored the lines; the calendar may have moved with them.
+            old = None
+        else:
+            batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.lines_path)
         new = self._lines().agg(F.min("trade_date"), F.max("trade_date")).first()
         moved = old is None or tuple(old) != tuple(new)
         touched = None if moved else distinct_account_numbers(batch)
@@ -92,7 +101,7 @@ class StreamingHistory:
     def add_quotes(self, batch: DataFrame, batch_id: int) -> None:
         if self._written(self.restated_path, batch_id, "quotes"):
             return
-        self.prices.load(batch)
+        batch.select("symbol", "quote_date", "close", "fetched_at").write.mode("append").parquet(self.quotes_path)
         lines = self._lines()
         if lines is None:
             return
@@ -107,10 +116,8 @@ class StreamingHistory:
     def read(self) -> DataFrame:
         """Per account, the rows of its latest restatement, with labels attached."""
         restated = self.spark.read.parquet(self.restated_path)
-        order = F.struct(F.col("_kind") == "lines", F.col("_batch"))
-        latest = restated.groupBy("account_number").agg(F.max(F.struct(order.alias("o"), "_batch", "_kind")).alias("_l"))
-        latest = latest.select("account_number", F.col("_l._batch").alias("_batch"), F.col("_l._kind").alias("_kind"))
-        history = self.spark.read.parquet(self.history_path).join(latest, ["account_number", "_batch", "_kind"])
+        latest = restated.groupBy("account_number").agg(F.max_by("_mark", "_turn").alias("_mark"))
+        history = self.spark.read.parquet(self.history_path).join(latest, ["account_number", "_mark"])
         labels = account_labels(self._lines())
         return history.join(labels, "account_number").select(*WIDE_COLUMNS)
 
@@ -122,17 +129,19 @@ def stream_portfolio_history(
     quote_pattern: str = "daily_quotes*.parquet",
     files_per_batch: int = 64,
     quotes_folder: str | None = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Stream closes, then export lines, into a restated history; return the final table.
 
     Lines are read from ``folder`` and closes from ``quotes_folder`` (default ``folder``),
-    each as the files matching its pattern, ``files_per_batch`` files per micro-batch.
+    each as the files or table folders matching its pattern, ``files_per_batch`` files per
+    micro-batch. A call with the ``work`` folder of an earlier one goes on from there.
     """
-    root = work_folder(spark, "streamed-history")
+    root = work or work_folder(spark, "streamed-history")
     state = StreamingHistory(spark, root)
     quotes_folder = quotes_folder or folder
-    quote_schema = spark.read.option("pathGlobFilter", quote_pattern).parquet(quotes_folder).schema
-    line_schema = spark.read.option("pathGlobFilter", txn_pattern).parquet(folder).schema
+    quote_schema = spark.read.parquet(f"{quotes_folder}/{quote_pattern}").schema
+    line_schema = spark.read.parquet(f"{folder}/{txn_pattern}").schema
     quotes = file_stream(spark, quotes_folder, quote_pattern, quote_schema, files_per_batch)
     lines = file_stream(spark, folder, txn_pattern, line_schema, files_per_batch)
     for source, handler, name in ((quotes, state.add_quotes, "quotes"), (lines, state.add_lines, "lines")):

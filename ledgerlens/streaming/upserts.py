@@ -9,6 +9,9 @@ rows equal to the ones it wrote before, so nothing is lost or doubled.
 
 Sources are folders of Parquet files read as file streams. No watermark drops late
 rows: every row, however late, updates its key.
+
+``work`` names the folder of a job's state and results. A job started again with the
+same one goes on after the last finished batch; without it, each call starts afresh.
 """
 
 from __future__ import annotations
@@ -27,12 +30,11 @@ from ledgerlens.sources.csv_exports import parse_export_files
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType, max_files: int = 64) -> DataFrame:
-    """Parquet files in ``folder`` whose names match ``pattern``, read as a stream."""
+    """Parquet files, or tables stored as folders of them, that match ``pattern``, as a stream."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
@@ -101,13 +103,13 @@ def ledger_positions_stream(lines: DataFrame, excluded=EXCLUDED_TYPES) -> DataFr
     )
 
 
-def stream_ledger_positions(spark: SparkSession, folder: str, pattern: str = "txn_export*.parquet") -> DataFrame:
+def stream_ledger_positions(spark: SparkSession, folder: str, pattern: str = "txn_export*.parquet", work: str | None = None) -> DataFrame:
     """Current shares and basis per account and symbol from the streamed export lines.
 
     Positions are kept per trimmed account number; labels are attached when the table
     is read, from every account number that has arrived, so they match the batch ledger.
     """
-    root = work_folder(spark, "positions")
+    root = work or work_folder(spark, "positions")
     schema = tables.transactions(spark, folder).schema
     lines = file_stream(spark, folder, pattern, schema)
     target = KeyedTable(spark, f"{root}/positions", ["account_number", "symbol"])
@@ -115,7 +117,7 @@ def stream_ledger_positions(spark: SparkSession, folder: str, pattern: str = "tx
     state = target.read(
         ["account_number", "symbol", "_shares", "_null_shares", "_amount", "_null_amount", "last_trade_date", "trade_count"]
     )
-    labels = account_labels(spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder))
+    labels = account_labels(spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{pattern}"))
     return state.join(labels, "account_number").select(
         "account",
         "symbol",
@@ -129,9 +131,9 @@ def stream_ledger_positions(spark: SparkSession, folder: str, pattern: str = "tx
 QUOTE_COLUMNS = ("symbol", "quote_date", "open", "high", "low", "close", "volume", "fetched_at")
 
 
-def stream_quote_upsert(spark: SparkSession, folder: str, pattern: str = "daily_quotes*.parquet") -> DataFrame:
+def stream_quote_upsert(spark: SparkSession, folder: str, pattern: str = "daily_quotes*.parquet", work: str | None = None) -> DataFrame:
     """Latest quote per symbol and day; a later fetch, such as a correction, replaces earlier ones."""
-    root = work_folder(spark, "latest-quotes")
+    root = work or work_folder(spark, "latest-quotes")
     schema = tables.quotes(spark, folder).schema
     quotes = file_stream(spark, folder, pattern, schema).where(F.col("close").isNotNull())
     latest = quotes.groupBy("symbol", "quote_date").agg(
@@ -147,10 +149,10 @@ FLOW_COLUMNS = ("account_number", "trade_day", "kind", "rows", "net_amount")
 
 
 def stream_daily_account_flows(
-    spark: SparkSession, folder: str, pattern: str = "txn_export*.parquet"
+    spark: SparkSession, folder: str, pattern: str = "txn_export*.parquet", work: str | None = None
 ) -> DataFrame:
     """Rows and net cash per account, trade day and normalized type, late rows included."""
-    root = work_folder(spark, "daily-flows")
+    root = work or work_folder(spark, "daily-flows")
     schema = tables.transactions(spark, folder).schema
     lines = file_stream(spark, folder, pattern, schema).where(F.col("trade_date").isNotNull())
     flows = lines.groupBy(
@@ -178,7 +180,7 @@ INGEST_COLUMNS = ("source_file", "row_seq", "account_number", "trade_date", "tra
 
 
 def stream_export_file_ingest(
-    spark: SparkSession, folder: str, pattern: str = "export_files*.parquet"
+    spark: SparkSession, folder: str, pattern: str = "export_files*.parquet", work: str | None = None
 ) -> DataFrame:
     """Parse export files as they arrive, each file name once, with the batch quarantines.
 
@@ -187,7 +189,7 @@ def stream_export_file_ingest(
     first batch that carried it, so a file delivered again adds nothing and a batch
     replayed after a stop is not doubled.
     """
-    root = work_folder(spark, "export-ingest")
+    root = work or work_folder(spark, "export-ingest")
     schema = tables.export_files(spark, folder).schema
     files = file_stream(spark, folder, pattern, schema, max_files=1)
 
