@@ -94,11 +94,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "message"))
     paths = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", "depth", "message")
     for step in reversed(range(level)):
+        # Written, as a plan that names its predecessor twice would double with each step.
+        paths.write.parquet(f"{folder}/paths-{step}")
+        paths = spark.read.parquet(f"{folder}/paths-{step}")
         above = spark.read.parquet(f"{folder}/{step}").where("up is not null").select("tree", "message", "up")
         paths = paths.union(
             paths.join(above, ["tree", "message"]).select("tree", "branch", F.col("depth") - (1 << step), F.col("up").alias("message"))
         )
-    return paths
+    paths.write.parquet(f"{folder}/paths")
+    return spark.read.parquet(f"{folder}/paths")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
