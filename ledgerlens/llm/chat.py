@@ -84,10 +84,12 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             break
         far = near.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("plus"))
         # A parent that doesn't exist leaves its messages pointing at it for good.
-        near = near.join(far, ["tree", "up"], "left").select(
+        # Messages that know their root are done; only the others are joined again.
+        done = near.where("up is null")
+        near = near.where("up is not null").join(far, ["tree", "up"], "left").select(
             "tree", "message", F.when(F.col("more").isNull(), F.col("up")).otherwise(F.col("next")).alias("up"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total"),
-        )
+        ).unionByName(done)
         level += 1
     parents = messages.where("parent is not null").select("tree", F.col("parent").alias("message")).distinct()
     leaves = near.where("up is null").join(parents, ["tree", "message"], "left_anti")
