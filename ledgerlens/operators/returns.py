@@ -96,7 +96,8 @@ def dietz_periods(
 
     R = (V1 - V0 - sum F) / (V0 + sum F * (T - d) / T), with V0 and V1 the values on
     the first and last present day, T the days from first to last counting both, and
-    flows F on day offsets d. A zero denominator gives null.
+    flows F on day offsets d. The denominator is returned as capital; a zero one makes it
+    and the return null.
     """
     staged = series.select(*keys, "date", value, basis, *_flow_columns(keys, basis))
     is_flow = (F.col("_change") != 0) & (F.col("_nonzero_rank") > 1)
@@ -107,6 +108,8 @@ def dietz_periods(
         F.coalesce(F.sum(flow), F.lit(0)).cast(TOTAL).alias("flow_total"),
         F.coalesce(F.sum(flow * (F.col("_span") - F.col("_day"))), F.lit(0)).alias("_weighted"),
         F.max("_span").alias("days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
     ]
     if with_arrays:
         aggs += [
@@ -121,7 +124,7 @@ def dietz_periods(
     # Exact decimals tell a zero denominator from a small one.
     paid_in = F.col("start_value").cast("decimal(28,10)") * F.col("days").cast("decimal(6,0)")
     is_zero = paid_in == (-F.col("_weighted")).cast("decimal(35,10)")
-    out = out.withColumn("dietz_return", F.when(~is_zero, gain / capital)).drop("_weighted")
+    out = out.withColumn("capital", F.when(~is_zero, capital)).withColumn("dietz_return", gain / F.col("capital")).drop("_weighted")
     if with_arrays:
         out = (
             out.withColumn("portfolio_value", F.transform("_values", lambda x: x["v"]))
@@ -215,27 +218,22 @@ def account_drawdown(wide: DataFrame) -> DataFrame:
     ordered = Window.partitionBy("account").orderBy("date")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = F.col("daily_market_value")
-    staged = wide.select("account", "date", value.alias("v"), F.max(value).over(running).alias("peak"))
+    # The day number is negated so that the earliest day of equal peaks is the greatest.
+    peak = F.max(F.struct(value, (-F.unix_date("date")).alias("day"))).over(running)
+    staged = wide.where(value.isNotNull()).select("account", "date", value.alias("v"), peak.alias("_p"))
+    staged = staged.select("account", "date", "v", F.col("_p.daily_market_value").alias("peak"), F.col("_p.day").alias("peak_day"))
     staged = staged.where(F.col("peak") > 0).withColumn(
         "dd", (F.col("peak") - F.col("v")).cast("double") / F.col("peak").cast("double")
     )
     trough = staged.groupBy("account").agg(
-        F.min(F.struct((-F.col("dd")).alias("neg"), F.col("date").alias("day"), "peak")).alias("_t")
+        F.min(F.struct((-F.col("dd")).alias("neg"), F.col("date").alias("day"), "peak_day")).alias("_t")
     )
-    trough = trough.select(
+    return trough.select(
         "account",
         (-F.col("_t.neg")).alias("max_drawdown"),
+        F.date_from_unix_date(-F.col("_t.peak_day")).alias("peak_date"),
         F.col("_t.day").alias("trough_date"),
-        F.col("_t.peak").alias("_peak"),
     )
-    peaks = wide.select("account", "date", value.alias("v"))
-    peak_day = (
-        peaks.join(trough, "account")
-        .where((F.col("date") <= F.col("trough_date")) & (F.col("v") == F.col("_peak")))
-        .groupBy("account")
-        .agg(F.min("date").alias("peak_date"))
-    )
-    return trough.join(peak_day, "account").select("account", "max_drawdown", "peak_date", "trough_date")
 
 
 _IRR_SCHEMA = StructType(
@@ -243,48 +241,73 @@ _IRR_SCHEMA = StructType(
 )
 
 
+def _value(logs: np.ndarray, signs: np.ndarray, powers: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """sum(signs * exp(logs + powers * x)) for each x, scaled, and its rounding error."""
+    exponents = logs + np.multiply.outer(x, powers)
+    terms = np.exp(exponents - exponents.max(-1, keepdims=True))
+    return terms @ signs, 1e-15 * (terms * (4 + np.abs(exponents))).sum(-1)
+
+
+def _crossing(logs: np.ndarray, signs: np.ndarray, powers: np.ndarray, low: float, high: float, left: float) -> float:
+    """The one x between low and high where the sum stops having the sign ``left``."""
+    sign_at = lambda x: np.sign(_value(logs, signs, powers, np.atleast_1d(x))[0])
+    if low == -np.inf:
+        low, step = min(high, 0.0) - 1, 1.0
+        while sign_at(low)[0] != left:
+            low, step = low - step, 2 * step
+    if high == np.inf:
+        high, step = max(low, 0.0) + 1, 1.0
+        while sign_at(high)[0] == left:
+            high, step = high + step, 2 * step
+    for _ in range(12):
+        grid = np.linspace(low, high, 33)
+        past = max(1, int(np.argmax(np.append(sign_at(grid[:-1]) != left, True))))
+        low, high = grid[past - 1], grid[past]
+    return float(low + high) / 2
+
+
+def _roots(coef: np.ndarray, powers: np.ndarray) -> list[float]:
+    """Every x with sum(coef * exp(powers * x)) = 0, for ascending powers and no zero coef.
+
+    A sum whose coefficients change sign once has one root. Dividing a sum by a power
+    between two terms of different sign and taking the derivative removes one change, and
+    between two neighbouring roots of the result the sum crosses zero at most once. So the
+    roots of the simplest derivative lead back to those of the sum, none of them missed.
+    Magnitudes are kept as logarithms, since they span far more than a double can.
+    """
+    levels = [(np.log(np.abs(coef)), np.sign(coef))]
+    while True:
+        logs, signs = levels[-1]
+        changes = np.flatnonzero(signs[1:] != signs[:-1])
+        if len(changes) < 2:
+            break
+        off = powers - powers[changes[0] : changes[0] + 2].mean()
+        levels.append((logs + np.log(np.abs(off)), signs * np.sign(off)))
+    found: list[float] = []
+    for logs, signs in reversed(levels):
+        sides = [signs[0]]
+        if found:
+            value, error = _value(logs, signs, powers, np.array(found))
+            sides += list(np.where(np.abs(value) <= error, 0, np.sign(value)))
+        sides.append(signs[-1])
+        ends, roots = [-np.inf, *found, np.inf], []
+        for k in range(1, len(ends)):
+            if sides[k - 1] * sides[k] < 0:
+                roots.append(_crossing(logs, signs, powers, ends[k - 1], ends[k], sides[k - 1]))
+            elif sides[k] == 0:
+                roots.append(ends[k])
+        found = roots
+    return found
+
+
 def _solve_rate(v0: float, v1: float, span: int, flows: np.ndarray, days: np.ndarray) -> tuple:
     """Daily rate r > -1 with V0 (1+r)^T + sum F (1+r)^(T-d) = V1, if it exists and is unique."""
-    powers = np.concatenate(([span], span - days, [0])).astype(float)
-    coef = np.concatenate(([v0], flows, [-v1])).astype(float)
-
-    def sign_at(log_g: float) -> float:
-        # Scale by g^-max or use g<1 directly, so no power overflows.
-        if log_g >= 0:
-            return float(np.sign(np.sum(coef * np.exp((powers - span) * log_g))))
-        return float(np.sign(np.sum(coef * np.exp(powers * log_g))))
-
-    nz = coef[coef != 0]
-    changes = int(np.sum(np.sign(nz[1:]) != np.sign(nz[:-1]))) if nz.size > 1 else 0
-    if changes == 0:
-        return (None, None)
-    lo, hi = np.log(1e-15), np.log(1e6)
-    if changes > 1:
-        grid = np.linspace(lo, hi, 2001)
-        signs = np.array([sign_at(x) for x in grid])
-        nonzero = np.nonzero(signs)[0]
-        flips = [i for i, j in zip(nonzero[:-1], nonzero[1:]) if signs[i] != signs[j]]
-        if len(flips) != 1:
-            return (None, None)
-        i = flips[0]
-        lo, hi = grid[i], grid[i + 1]
-    s_lo = sign_at(lo)
-    if s_lo == 0:
-        hi = lo
-    elif sign_at(hi) == s_lo:
+    powers, at = np.unique(np.concatenate(([0.0], span - days, [span])), return_inverse=True)
+    coef = np.bincount(at, np.concatenate(([-v1], flows, [v0])))
+    roots = _roots(coef[coef != 0], powers[coef != 0]) if coef.any() else []
+    if len(roots) != 1:
         return (None, None)
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        s_mid = sign_at(mid)
-        if s_mid == 0:
-            lo = hi = mid
-            break
-        if s_mid == s_lo:
-            lo = mid
-        else:
-            hi = mid
-    rate = float(np.expm1(0.5 * (lo + hi)))
-    return (rate, float((1.0 + rate) ** span - 1.0))
+    return (float(np.expm1(roots[0])), float(np.expm1(span * roots[0])))
 
 
 @F.pandas_udf(_IRR_SCHEMA)
@@ -316,16 +339,17 @@ def money_weighted_returns(dietz: DataFrame) -> DataFrame:
 
 
 def benchmark_relative_returns(
-    dietz: DataFrame, detail: DataFrame, prices: DataFrame, benchmark: str = "ZTMKX"
+    wide: DataFrame, requests: DataFrame, prices: DataFrame, benchmark: str = "ZTMKX"
 ) -> DataFrame:
     """Each request's return against the benchmark fund's price return over the same days."""
-    ends = detail.groupBy("request_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    periods = dietz_periods(
+        period_rows(wide, requests), ["request_id", "account"], "daily_market_value", "daily_cost_basis"
+    )
     bench = prices.where(F.col("stock") == F.lit(benchmark)).select("date", "price_close")
     first = bench.select(F.col("date").alias("_first"), F.col("price_close").alias("_p0"))
     last = bench.select(F.col("date").alias("_last"), F.col("price_close").alias("_p1"))
     rows = (
-        dietz.select("request_id", "dietz_return")
-        .join(ends, "request_id", "left")
+        periods.select("request_id", "dietz_return", F.col("first_date").alias("_first"), F.col("last_date").alias("_last"))
         .join(first, "_first", "left")
         .join(last, "_last", "left")
     )
