@@ -28,16 +28,18 @@ def quote_outliers(returns: DataFrame, lookback: int = 60, minimum: int = 20, th
 
     sigma is the population standard deviation of log(1 + r) over the previous
     ``lookback`` rows of the stock; rows with fewer than ``minimum`` previous rows are
-    not judged.
+    not judged. A fall to zero has a log return, and a z, of minus infinity; it is left
+    out of the sigma of later rows.
     """
+    # Null for a fall to zero.
     log_r = F.log1p(F.col("price_return"))
     previous = Window.partitionBy("stock").orderBy("date").rowsBetween(-lookback, -1)
     rows = returns.select(
         "stock",
         "date",
         "price_return",
-        log_r.alias("_lr"),
-        F.count(log_r).over(previous).alias("_n"),
+        F.when(F.col("price_return") == -1, F.lit(float("-inf"))).otherwise(log_r).alias("_lr"),
+        F.count(F.lit(1)).over(previous).alias("_n"),
         F.stddev_pop(log_r).over(previous).alias("_sigma"),
     ).where(F.col("_n") >= minimum)
     z = F.when(F.col("_sigma") != 0, F.col("_lr") / F.col("_sigma"))
@@ -52,9 +54,9 @@ def fund_return_correlation(
 ) -> DataFrame:
     """Pearson correlation of daily returns between every ordered pair of funds.
 
-    Funds are mutual funds and ETFs with returns on at least ``min_days`` days. The
-    fund list is small by nature (a few dozen shared funds), and the pairs are formed
-    per date, so the work grows with days x funds^2 of that short list.
+    Funds are mutual funds and ETFs with returns on at least ``min_days`` days. Pairs
+    without a common date are listed with 0 days. Each pair is computed once, per date,
+    and listed in both directions, so the matrix is exactly symmetric.
     """
     fund_types = securities.where(F.col("security_type").isin("Mutual fund", "ETF")).select(
         F.col("symbol").alias("stock")
@@ -64,15 +66,23 @@ def fund_return_correlation(
     rows = rows.join(eligible.select("stock"), "stock", "left_semi").select("stock", "date", "price_return")
     a = rows.select(F.col("stock").alias("symbol_a"), "date", F.col("price_return").alias("ra"))
     b = rows.select(F.col("stock").alias("symbol_b"), "date", F.col("price_return").alias("rb"))
-    pairs = a.join(b, "date").where(F.col("symbol_a") != F.col("symbol_b"))
-    out = pairs.groupBy("symbol_a", "symbol_b").agg(
+    pairs = a.join(b, "date").where(F.col("symbol_a") < F.col("symbol_b"))
+    both = pairs.groupBy("symbol_a", "symbol_b").agg(
         F.count(F.lit(1)).alias("days"),
         F.corr("ra", "rb").alias("_corr"),
         F.var_pop("ra").alias("_va"),
         F.var_pop("rb").alias("_vb"),
     )
     valid = (F.col("days") >= min_overlap) & (F.col("_va") > 0) & (F.col("_vb") > 0)
-    return out.select("symbol_a", "symbol_b", "days", F.when(valid, F.col("_corr")).alias("correlation"))
+    # The matrix has a row for every pair, so joining the list of funds with itself makes no more rows than are returned.
+    name = lambda side: eligible.select(F.col("stock").alias(side))
+    listed = name("symbol_a").join(name("symbol_b"), F.col("symbol_a") < F.col("symbol_b"))
+    out = listed.join(both, ["symbol_a", "symbol_b"], "left").select(
+        F.explode(F.array(F.array("symbol_a", "symbol_b"), F.array("symbol_b", "symbol_a"))).alias("_pair"),
+        F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
+        F.when(valid, F.col("_corr")).alias("correlation"),
+    )
+    return out.select(F.col("_pair")[0].alias("symbol_a"), F.col("_pair")[1].alias("symbol_b"), "days", "correlation")
 
 
 _SECURITY_PRICE_RETURNS_TEMPLATE = """
@@ -86,9 +96,9 @@ WHERE prev_date IS NOT NULL
 
 _QUOTE_OUTLIERS_TEMPLATE = """
 WITH r AS (
-  SELECT stock, date, price_return, ln(1 + price_return) AS lr,
-         count(ln(1 + price_return)) OVER w AS n, stddev_pop(ln(1 + price_return)) OVER w AS sigma
-  FROM ({returns})
+  SELECT stock, date, price_return, CASE WHEN price_return = -1 THEN '-inf'::DOUBLE ELSE l END AS lr,
+         count(*) OVER w AS n, stddev_pop(l) OVER w AS sigma
+  FROM (SELECT *, CASE WHEN price_return > -1 THEN ln(1 + price_return) END AS l FROM ({returns}))
   WINDOW w AS (PARTITION BY stock ORDER BY date ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
 SELECT stock, date, price_return, CASE WHEN sigma <> 0 THEN lr / sigma END AS z
 FROM r WHERE n >= 20 AND ((sigma <> 0 AND abs(lr / sigma) > 6) OR (sigma = 0 AND lr <> 0))
@@ -97,11 +107,12 @@ FROM r WHERE n >= 20 AND ((sigma <> 0 AND abs(lr / sigma) > 6) OR (sigma = 0 AND
 _FUND_RETURN_CORRELATION_TEMPLATE = """
 WITH r AS (SELECT * FROM ({returns}) WHERE price_return IS NOT NULL
            AND stock IN (SELECT symbol FROM securities WHERE security_type IN ('Mutual fund', 'ETF'))),
-f AS (SELECT * FROM r WHERE stock IN (SELECT stock FROM r GROUP BY stock HAVING count(*) >= 250)),
-p AS (SELECT a.stock AS symbol_a, b.stock AS symbol_b, a.price_return AS ra, b.price_return AS rb
-      FROM f a JOIN f b ON a.date = b.date AND a.stock <> b.stock)
-SELECT symbol_a, symbol_b, count(*) AS days,
-       CASE WHEN count(*) >= 30 AND var_pop(ra) > 0 AND var_pop(rb) > 0 THEN corr(ra, rb) END AS correlation
+s AS (SELECT stock FROM r GROUP BY stock HAVING count(*) >= 250),
+p AS (SELECT a.stock AS symbol_a, b.stock AS symbol_b, x.price_return AS ra, y.price_return AS rb
+      FROM s a JOIN s b ON a.stock <> b.stock LEFT JOIN r x ON x.stock = a.stock
+      LEFT JOIN r y ON y.stock = b.stock AND y.date = x.date)
+SELECT symbol_a, symbol_b, count(rb) AS days,
+       CASE WHEN count(rb) >= 30 AND var_pop(ra) FILTER (rb IS NOT NULL) > 0 AND var_pop(rb) > 0 THEN corr(ra, rb) END AS correlation
 FROM p GROUP BY ALL
 """
 

@@ -52,10 +52,13 @@ def top_holdings(valued: DataFrame, n: int = 10, marker: str = MARKER_DAY) -> Da
 
 def account_profit_leaders(wide: DataFrame, n: int = 100) -> DataFrame:
     """Accounts ranked n or better by profit on the last day of the whole history."""
-    last_day = wide.agg(F.max("date")).scalar()
-    day = wide.where(F.col("date") == last_day)
-    ranked = day.withColumn("rank", F.rank().over(Window.orderBy(F.desc("profit"))).cast("int"))
-    return ranked.where(F.col("rank") <= n).select(
+    last = wide.groupBy("account").agg(
+        F.max(F.struct("date", "profit", "daily_market_value", "daily_cost_basis")).alias("_last")
+    ).select("account", "_last.*")
+    # Accounts that end on the last day rank first, so one pass finds them and the day.
+    ranked = last.withColumn("rank", F.rank().over(Window.orderBy(F.desc("date"), F.desc("profit"))).cast("int"))
+    kept = ranked.where(F.col("rank") <= n).withColumn("_last_day", F.max("date").over(Window.partitionBy()))
+    return kept.where(F.col("date") == F.col("_last_day")).select(
         "account", "rank", "profit", "daily_market_value", "daily_cost_basis"
     )
 

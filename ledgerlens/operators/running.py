@@ -11,7 +11,9 @@ here are a distributed prefix sum instead:
 2. Within each (partition, group) the rows are summed in order.
 3. Each (partition, group) total is one small row. The totals of the group's earlier
    partitions are found with a window over that table, at most one row per partition.
-4. That offset is joined back on (partition, group) and added.
+4. That offset is joined back on (partition, group) and added. Only groups that go on
+   from an earlier partition have one, so there are fewer offsets than partitions and
+   they are broadcast.
 
 A total is null from its first null term onwards, as in a sum that does not skip
 missing values. Rows with a null order date come after all dated rows.
@@ -81,13 +83,14 @@ def running_totals(
         before.append(
             F.coalesce(F.sum(f"_rt_part_nul_{value}").over(earlier), F.lit(0)).alias(f"_rt_pre_nul_{value}")
         )
-    offsets = parts.select(_PART, *keys, *before)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(_PART)).alias("_rt_place")
+    offsets = parts.select(_PART, *keys, *before, place).where(F.col("_rt_place") > 1)
 
-    joined = local.join(offsets, on=[_PART, *keys], how="inner")
+    joined = local.join(F.broadcast(offsets), on=[_PART, *keys], how="left")
     outputs = []
     for value, (name, dtype) in measures.items():
-        nulls = F.col(f"_rt_pre_nul_{value}") + F.col(f"_rt_in_nul_{value}")
-        total = F.col(f"_rt_pre_sum_{value}") + F.col(f"_rt_in_sum_{value}")
+        nulls = F.coalesce(f"_rt_pre_nul_{value}", F.lit(0)) + F.col(f"_rt_in_nul_{value}")
+        total = F.coalesce(f"_rt_pre_sum_{value}", F.lit(0)) + F.col(f"_rt_in_sum_{value}")
         outputs.append(F.when(nulls == F.lit(0), total).cast(dtype).alias(name))
     helper = [c for c in joined.columns if c.startswith("_rt_")]
     return joined.select(*[c for c in joined.columns if c not in helper], *outputs)

@@ -10,6 +10,8 @@ that move through the shuffle are interval-months and closes, so the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -59,9 +61,9 @@ def prices_for_ledger(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def value_intervals(intervals: DataFrame, prices: DataFrame) -> DataFrame:
-    """Range join of holding intervals to closes, bucketed by (stock, month)."""
-    months = intervals.withColumn(
+def interval_months(intervals: DataFrame) -> DataFrame:
+    """Each interval once per month that it touches, named by the month's first day in _month."""
+    return intervals.withColumn(
         "_month",
         F.explode(
             F.sequence(
@@ -71,10 +73,17 @@ def value_intervals(intervals: DataFrame, prices: DataFrame) -> DataFrame:
             )
         ),
     )
+
+
+def value_intervals(intervals: DataFrame, prices: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Range join of holding intervals to closes, bucketed by (stock, month).
+
+    ``also`` names further columns of ``prices`` to keep.
+    """
     closes = prices.select(
-        "stock", "date", "price_close", F.trunc("date", "month").alias("_month")
+        "stock", "date", "price_close", *also, F.trunc("date", "month").alias("_month")
     )
-    joined = months.join(closes, ["stock", "_month"]).where(
+    joined = interval_months(intervals).join(closes, ["stock", "_month"]).where(
         F.col("date").between(F.col("valid_from"), F.col("valid_to"))
     )
     return joined.select(
@@ -85,6 +94,7 @@ def value_intervals(intervals: DataFrame, prices: DataFrame) -> DataFrame:
         "cost_basis",
         "price_close",
         (F.col("count") * F.col("price_close")).cast(VALUE).alias("market_value"),
+        *also,
     )
 
 
