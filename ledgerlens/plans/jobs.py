@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import (
     activity,
     approx,
+    attribution,
     households,
     ledger as ledger_ops,
     market,
+    overlaps,
     positions,
     quality,
     ranking,
@@ -38,7 +40,7 @@ from ledgerlens.plans import portfolio
 from ledgerlens.session import checkpoint_root, work_folder
 from ledgerlens.sources import tables
 from ledgerlens.sources.csv_exports import parse_export_files, parse_holdings_sections, write_parsed_exports
-from ledgerlens.sources.stores import LedgerStore, PriceStore
+from ledgerlens.sources.stores import LedgerStore, PriceStore, publish_table, read_published
 
 AUDIT_SEED = 20240101
 SALT = "ledgerlens-demo-salt"
@@ -186,11 +188,9 @@ def account_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_relative_returns(spark: SparkSession, folder: str) -> DataFrame:
     labels = _labels(spark, folder)
-    wide = _wide(spark, folder, labels)
-    reqs = _requests(spark, folder, labels)
-    dietz = returns.modified_dietz_returns(wide, reqs)
-    detail = returns.modified_dietz_detail(portfolio_history_op(wide), reqs)
-    return returns.benchmark_relative_returns(dietz, detail, _prices(spark, folder))
+    return returns.benchmark_relative_returns(
+        _wide(spark, folder, labels), _requests(spark, folder, labels), _prices(spark, folder)
+    )
 
 
 def inferred_cash_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,6 +211,22 @@ def value_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
     return households.value_by_account_type(_wide(spark, folder, labels), labels, tables.accounts(spark, folder))
 
 
+def holding_return_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    intervals, prices = holding_intervals(spark, folder), _prices(spark, folder)
+    return attribution.holding_return_contributions(intervals, history_from_intervals(intervals, prices), prices)
+
+
+def index_equivalent_value(spark: SparkSession, folder: str) -> DataFrame:
+    ledger, prices = _stored_ledger(spark, folder), _prices(spark, folder)
+    wide = history_from_intervals(holdings_ops.holding_intervals(ledger), prices)
+    return attribution.index_equivalent_value(wide, prices, holdings_ops.calendar_bounds(ledger)[1])
+
+
+def price_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    corrected = attribution.corrected_prices(tables.quotes(spark, folder))
+    return attribution.price_correction_impact(holding_intervals(spark, folder), _prices(spark, folder), corrected)
+
+
 def account_profit_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.account_profit_leaders(_wide(spark, folder))
 
@@ -336,7 +352,7 @@ def quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpriced_holding_days(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unpriced_holding_days(daily_holdings_op(_stored_ledger(spark, folder)), _prices(spark, folder))
+    return quality.unpriced_holding_days(holding_intervals(spark, folder), _prices(spark, folder))
 
 
 def trades_outside_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,6 +412,28 @@ def portfolio_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.build_portfolio_tables(spark, rows, _prices(spark, folder), work_folder(spark, "portfolio"))
 
 
+def merge_overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The export without lines that another file has as well, written as a table of its own."""
+    root = work_folder(spark, "merged-exports")
+    publish_table(overlaps.merge_overlapping_exports(_txn(spark, folder)), root, "txn_export")
+    return read_published(spark, root, "txn_export")
+
+
+def portfolio_from_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw export files to the four portfolio tables; returns the portfolio history.
+
+    Bad files, bad records and lines without an account number go to quarantine tables.
+    A transaction exported in several files counts once.
+    """
+    root = work_folder(spark, "portfolio")
+    publish_table(overlaps.merge_overlapping_exports(ingest_export_files(spark, folder)), root, "merged_lines")
+    lines = read_published(spark, root, "merged_lines")
+    publish_table(lines.where(F.col("account_number").isNull()), root, "lines_without_account")
+    owned = lines.where(F.col("account_number").isNotNull())
+    portfolio.build_portfolio_tables(spark, owned, _prices(spark, folder), root)
+    return read_published(spark, root, "portfolio_history")
+
+
 def refresh_price_store(spark: SparkSession, folder: str) -> DataFrame:
     """Load the quotes into a new store, one batch per fetch year, and return the store."""
     store = PriceStore(spark, work_folder(spark, "prices"))

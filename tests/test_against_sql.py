@@ -6,10 +6,12 @@ import pytest
 
 from ledgerlens.operators import (
     activity,
+    attribution,
     holdings,
     households,
     ledger,
     market,
+    overlaps,
     positions,
     quality,
     ranking,
@@ -44,6 +46,9 @@ CASES = {
     "time_weighted_returns": (jobs.time_weighted_returns, returns.TIME_WEIGHTED_RETURNS_SQL),
     "account_drawdown": (jobs.account_drawdown, returns.ACCOUNT_DRAWDOWN_SQL),
     "benchmark_relative_returns": (jobs.benchmark_relative_returns, returns.BENCHMARK_RELATIVE_RETURNS_SQL),
+    "holding_return_contributions": (jobs.holding_return_contributions, attribution.HOLDING_RETURN_CONTRIBUTIONS_SQL),
+    "price_correction_impact": (jobs.price_correction_impact, attribution.PRICE_CORRECTION_IMPACT_SQL),
+    "merge_overlapping_exports": (jobs.merge_overlapping_exports, overlaps.MERGED_EXPORTS_SQL),
     "inferred_cash_flows": (jobs.inferred_cash_flows, returns.INFERRED_CASH_FLOWS_SQL),
     "household_daily_value": (jobs.household_daily_value, households.HOUSEHOLD_DAILY_VALUE_SQL),
     "household_yearly_returns": (jobs.household_yearly_returns, households.HOUSEHOLD_YEARLY_RETURNS_SQL),
@@ -94,6 +99,15 @@ def test_matches_duckdb(spark, small_folder, name):
     assert as_multiset(df.collect()) == as_multiset(expected)
 
 
+def test_index_equivalent_value_matches_duckdb(spark, small_folder):
+    """Sums of large doubles differ in their last digits, so these rows are compared by key."""
+    expected, columns = duckdb_rows(attribution.INDEX_EQUIVALENT_VALUE_SQL, small_folder)
+    found = jobs.index_equivalent_value(spark, small_folder)
+    assert found.columns == columns
+    values = {r[:4]: r[4] for r in map(tuple, found.collect())}
+    assert values == {r[:4]: pytest.approx(r[4], rel=1e-9, abs=1e-6) for r in expected}
+
+
 def test_published_tables_match_duckdb(spark, small_folder):
     """The four tables the portfolio build writes equal the statements of the same queries."""
     from ledgerlens.plans.portfolio import build_portfolio_tables

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
+import numpy as np
+
 from fixtures import G1_PRICES, export_frame, quote_frame
+from ledgerlens.operators import approx, market
 from ledgerlens.operators.ledger import clean_ledger
 from ledgerlens.operators.ranking import top_holdings
-from ledgerlens.operators.returns import dietz_periods
+from ledgerlens.operators.returns import _solve_rate, dietz_periods
 from ledgerlens.operators.valuation import portfolio_history_wide, stored_prices, valued_holdings
 from ledgerlens.session import work_folder
 from ledgerlens.sources.csv_exports import parse_export_files
@@ -69,3 +73,43 @@ def test_late_quotes_and_early_fetches_restate_history(spark):
     streamed = stream_portfolio_history(spark, folder, work=work)
     batch = portfolio_history_wide(valued_holdings(clean_ledger(export_frame(spark)), stored_prices(quotes.unionByName(wrong))))
     assert as_multiset(streamed.collect()) == as_multiset(batch.select(*streamed.columns).collect())
+
+
+def test_rates_that_solve_their_equation_once():
+    rate = lambda v0, v1, span, flows=(), days=(): _solve_rate(v0, v1, span, np.array(flows, float), np.array(days, float))[0]
+    assert math.isclose(rate(1000, 0, 100, [-1100], [10]), 1.1**0.1 - 1, abs_tol=1e-10)
+    assert math.isclose(rate(100, 121, 2), 0.1, abs_tol=1e-10)
+    assert math.isclose(rate(1, 1e-30, 3), 1e-10 - 1, abs_tol=1e-10)
+    assert rate(100, 0, 5) is None
+    assert rate(0, 0, 5) is None
+    # 1e6 (g - 1.001)(g - 1.003)(g - 1.005) has three roots, 1e6 (g - 1.001)^2 (g - 0.2) two.
+    a, b, c = 1.001, 1.003, 1.005
+    assert rate(1e6, 1e6 * a * b * c, 3, [-1e6 * (a + b + c), 1e6 * (a * b + b * c + a * c)], [1, 2]) is None
+    assert rate(1e6, 1e6 * a * a * 0.2, 3, [-1e6 * (2 * a + 0.2), 1e6 * (a * a + 0.4 * a)], [1, 2]) is None
+    # Deposits and withdrawals in turn: many changes of sign, one root.
+    flows = [100.0 if d % 2 else -99.0 for d in range(1, 400)]
+    found = rate(1000, 1500, 400, flows, range(1, 400))
+    assert math.isclose(1000 * (1 + found) ** 400 + sum(f * (1 + found) ** (400 - d) for d, f in enumerate(flows, 1)), 1500, rel_tol=1e-6)
+
+
+def test_small_distinct_counts_are_exact(spark):
+    ledger = spark.range(30_000).selectExpr("concat('s', id % 3000) symbol", "concat('account', id) account", "date '2024-01-01' + int(id % 3000) trade_date")
+    assert approx.approx_holders_per_symbol(ledger).where("holders != 10").count() == 0
+    assert approx.approx_daily_distinct_symbols(ledger).where("accounts != 10 or symbols != 1").count() == 0
+
+
+def test_percentiles_keep_all_digits(spark):
+    values = spark.sql("select date '2024-01-02' date, cast('12345678901.1234567' as decimal(38,10)) daily_market_value")
+    assert approx.approx_value_percentiles(values).first().p50 == Decimal("12345678901.1234567")
+
+
+def test_funds_without_common_dates_are_listed(spark):
+    returns = spark.range(40).selectExpr("if(id < 20, 'A', 'B') stock", "date '2024-01-01' + int(id) date", "id * id / 100 price_return")
+    funds = spark.sql("select explode(array('A', 'B')) symbol, 'ETF' security_type")
+    found = sorted(map(tuple, market.fund_return_correlation(returns, funds, min_days=10).collect()))
+    assert found == [("A", "B", 0, None), ("B", "A", 0, None)]
+
+
+def test_fall_to_zero_is_an_outlier(spark):
+    returns = spark.range(30).selectExpr("'A' stock", "date '2024-01-01' + int(id) date", "case when id = 5 then null when id = 20 then -1D else 0.01D * (id % 3) end price_return")
+    assert [(r.date.day, r.z) for r in market.quote_outliers(returns).collect()] == [(21, float("-inf"))]
