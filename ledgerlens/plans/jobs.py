@@ -435,9 +435,9 @@ def portfolio_from_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_price_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the quotes into a new store, one batch per fetch year, and return the store."""
+    """Load the quotes into a new store, the newest fetch day as a batch of its own, and return the store."""
     store = PriceStore(spark, work_folder(spark, "prices"))
-    store.load_by_fetch_year(tables.quotes(spark, folder))
+    store.catch_up(tables.quotes(spark, folder))
     return store.read()
 
 
@@ -459,13 +459,16 @@ LEDGER_MERGE_COLUMNS = (
 def ledger_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the export into a new ledger store by file year, repeating one batch as a restart would."""
     lines = _txn(spark, folder).select(*LEDGER_MERGE_COLUMNS)
-    store = LedgerStore(spark, work_folder(spark, "ledger"))
-    year = F.regexp_extract("source_file", r"exports/(\d{4})/", 1)
-    years = sorted(r[0] for r in lines.select(year.alias("y")).distinct().collect())
-    for y in years:
-        store.merge(lines.where(year == y))
-    if years:
-        store.merge(lines.where(year == years[0]))
+    root = work_folder(spark, "ledger")
+    store = LedgerStore(spark, root)
+    # Written by year once, so that each batch reads its own lines only.
+    year = F.regexp_extract("source_file", r"exports/(\d{4})/", 1).alias("file_year")
+    lines.select("*", year).write.partitionBy("file_year").parquet(f"{root}/incoming")
+    incoming = spark.read.schema(lines.select("*", year).schema).parquet(f"{root}/incoming")
+    years = [r[0] for r in incoming.select("file_year").distinct().orderBy("file_year").collect()]
+    for y in years + years[:1]:
+        # Files outside a year's folder have none.
+        store.merge(incoming.where(F.col("file_year").eqNullSafe(y)).select(*LEDGER_MERGE_COLUMNS))
     return store.read().select(*LEDGER_MERGE_COLUMNS)
 
 

@@ -48,20 +48,27 @@ class PriceStore:
         return None if stored is None else stored.select("stock", "date", "price_close", "fetched_on")
 
     def load(self, quotes: DataFrame) -> None:
-        """Add the batch's keys that are not stored yet, with their first fetch's close."""
+        """Add the batch's keys that are not stored yet, with their first fetch's close.
+
+        A batch is one or more whole fetch days, each later than those already loaded. As
+        the earliest day with a close wins within a batch too, loading many days at once
+        stores what loading them one by one would.
+        """
         batch = stored_prices(quotes).withColumn("year", F.year("date"))
         current = _read_or_none(self.spark, self.path)
         if current is not None:
             batch = batch.join(current.select("year", "stock", "date"), ["year", "stock", "date"], "left_anti")
         batch.write.mode("append").partitionBy("year").parquet(self.path)
 
-    def load_by_fetch_year(self, quotes: DataFrame) -> None:
-        """Load quotes in batches by the year of their fetch day, oldest first."""
-        years = sorted(
-            r[0] for r in quotes.select(F.year("fetched_at").alias("y")).distinct().collect()
-        )
-        for year in years:
-            self.load(quotes.where(F.year("fetched_at") == year))
+    def catch_up(self, quotes: DataFrame) -> None:
+        """Load all fetch days before the newest in one batch, then the newest as its own.
+
+        The second batch is what a daily run adds.
+        """
+        fetched_on = F.to_date("fetched_at")
+        is_newest = fetched_on.eqNullSafe(F.lit(quotes.agg(F.max(fetched_on)).first()[0]))
+        self.load(quotes.where(~is_newest))
+        self.load(quotes.where(is_newest))
 
 
 LEDGER_KEY = ("source_file", "row_seq")
