@@ -15,12 +15,11 @@ from ledgerlens.operators.valuation import PORTFOLIO_HISTORY_WIDE_SQL, VALUE, VA
 MARKER_DAY = "2022-01-01"
 
 
-def top_holdings(valued: DataFrame, n: int = 10, marker: str = MARKER_DAY) -> DataFrame:
-    """Chart rows of each account's n heaviest holdings, with marker, log and label columns.
+def heaviest_holdings(valued: DataFrame, n: int = 10) -> DataFrame:
+    """Each account's holdings ranked n or better by weight, with their final value.
 
     A holding's weight is its market value on its last date times its number of rows.
-    Holdings are ranked per account by weight, descending, with shared ranks for ties;
-    rows of holdings ranked n or better with a positive cost basis are returned.
+    Ties share a rank.
     """
     per_holding = valued.groupBy("account", "stock").agg(
         F.max_by("market_value", "date").cast(VALUE).alias("final_value"),
@@ -28,12 +27,18 @@ def top_holdings(valued: DataFrame, n: int = 10, marker: str = MARKER_DAY) -> Da
     )
     # Narrow types keep all decimals of the product, so close weights don't tie.
     weight = F.col("final_value").cast("decimal(29,10)") * F.col("_rows").cast("decimal(7,0)")
-    ranked = per_holding.withColumn(
-        "_rank", F.rank().over(Window.partitionBy("account").orderBy(F.desc(weight)))
-    ).where(F.col("_rank") <= n)
-    rows = valued.where(F.col("cost_basis") > 0).join(
-        ranked.select("account", "stock", "final_value"), ["account", "stock"]
-    )
+    ranked = per_holding.withColumn("_rank", F.rank().over(Window.partitionBy("account").orderBy(F.desc(weight))))
+    return ranked.where(F.col("_rank") <= n).select("account", "stock", "final_value")
+
+
+def top_holdings(valued: DataFrame, n: int = 10, marker: str = MARKER_DAY) -> DataFrame:
+    """Chart rows of each account's n heaviest holdings."""
+    return chart_rows(valued.join(heaviest_holdings(valued, n), ["account", "stock"]), marker)
+
+
+def chart_rows(valued: DataFrame, marker: str = MARKER_DAY) -> DataFrame:
+    """Valued rows with a positive cost basis, with marker, log and label columns."""
+    rows = valued.where(F.col("cost_basis") > 0)
     positive = F.col("market_value") > 0
     return rows.select(
         "account",

@@ -3,13 +3,13 @@
 An export lists each account's holdings when it was produced. The ledger gives the
 same positions as the running share count on the file's receipt day. Both are keyed
 by trimmed account number and symbol; the ledger side is first reduced to one row
-per holding and trade day, so the as-of lookup touches at most one row per day for
-even the busiest holding.
+per holding and trade day. Receipt days are sorted in among these, so each holding is
+read once, however many files list its account.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ledger import SHARES
@@ -43,10 +43,15 @@ def export_holdings_reconciliation(holdings: DataFrame, ledger: DataFrame, toler
         measures={"shares": ("ledger_shares", SHARES)},
     )
     files = exported.select("source_file", "received_on", "account_number").distinct()
-    candidates = files.join(days, "account_number").where(F.col("trade_date") <= F.col("received_on"))
-    as_of = candidates.groupBy("source_file", "account_number", "symbol").agg(
-        F.max_by("ledger_shares", "trade_date").alias("ledger_shares"),
-        F.lit(True).alias("_seen"),
+    # Every receipt day joins the days its account's holdings traded, and takes over the last count.
+    asked = files.select("account_number", F.col("received_on").alias("trade_date")).distinct()
+    asked = days.select("account_number", "symbol").distinct().join(asked, "account_number")
+    counts = days.select("account_number", "symbol", "trade_date", F.struct("ledger_shares").alias("_count"))
+    line = counts.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    upto = Window.partitionBy("account_number", "symbol").orderBy("trade_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    held = line.withColumn("_count", F.last("_count", ignorenulls=True).over(upto)).where("_asked AND _count IS NOT NULL")
+    as_of = files.join(held.withColumnRenamed("trade_date", "received_on"), ["account_number", "received_on"]).select(
+        "source_file", "account_number", "symbol", "_count.ledger_shares", F.lit(True).alias("_seen")
     )
     both = exported.join(as_of, ["source_file", "account_number", "symbol"], "full_outer")
     listed = files.select("source_file", "account_number").withColumn("_listed", F.lit(True))

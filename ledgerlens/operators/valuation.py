@@ -75,10 +75,12 @@ def interval_months(intervals: DataFrame) -> DataFrame:
     )
 
 
-def value_intervals(intervals: DataFrame, prices: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def value_intervals(
+    intervals: DataFrame, prices: DataFrame, also: Sequence[str] = (), of_holding: Sequence[str] = ()
+) -> DataFrame:
     """Range join of holding intervals to closes, bucketed by (stock, month).
 
-    ``also`` names further columns of ``prices`` to keep.
+    ``also`` names further columns of ``prices`` to keep, ``of_holding`` those of ``intervals``.
     """
     closes = prices.select(
         "stock", "date", "price_close", *also, F.trunc("date", "month").alias("_month")
@@ -95,6 +97,7 @@ def value_intervals(intervals: DataFrame, prices: DataFrame, also: Sequence[str]
         "price_close",
         (F.col("count") * F.col("price_close")).cast(VALUE).alias("market_value"),
         *also,
+        *of_holding,
     )
 
 

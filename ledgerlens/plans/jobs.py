@@ -16,6 +16,7 @@ from ledgerlens.operators import (
     attribution,
     households,
     ledger as ledger_ops,
+    lots,
     market,
     overlaps,
     positions,
@@ -35,7 +36,7 @@ from ledgerlens.operators.valuation import (
 )
 from ledgerlens.operators.valuation import account_daily_totals as account_daily_totals_op
 from ledgerlens.operators.valuation import history_from_intervals
-from ledgerlens.operators.valuation import stored_prices, valued_holdings as valued_holdings_op
+from ledgerlens.operators.valuation import stored_prices, value_intervals, valued_holdings as valued_holdings_op
 from ledgerlens.plans import portfolio
 from ledgerlens.session import checkpoint_root, work_folder
 from ledgerlens.sources import tables
@@ -134,7 +135,13 @@ def build_portfolio_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.top_holdings(_valued(spark, folder))
+    """Chart rows of each account's ten heaviest holdings; only those are valued day by day."""
+    checkpoint_root(spark)
+    intervals = holdings_ops.holding_intervals(_stored_ledger(spark, folder)).checkpoint(eager=True)
+    prices = _prices(spark, folder).checkpoint(eager=True)
+    heaviest = ranking.heaviest_holdings(value_intervals(intervals, prices))
+    kept = intervals.join(heaviest, ["account", "stock"])
+    return ranking.chart_rows(value_intervals(kept, prices, of_holding=["final_value"]))
 
 
 def holdings_as_of(spark: SparkSession, folder: str, as_of: str = "2024-06-28") -> DataFrame:
@@ -419,6 +426,20 @@ def merge_overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, root, "txn_export")
 
 
+def realized_lot_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Gains of all sales over the purchases they used up, transactions in several exports counted once.
+
+    The gains and the lots still open are written as tables.
+    """
+    root = work_folder(spark, "lots")
+    checkpoint_root(spark)
+    ledger = ledger_ops.ledger_rows(overlaps.merge_overlapping_exports(_txn(spark, folder))).checkpoint(eager=True)
+    publish_table(lots.realized_lot_gains(ledger), root, "realized_lot_gains")
+    gains = read_published(spark, root, "realized_lot_gains")
+    publish_table(lots.open_lots(ledger, gains), root, "open_lots")
+    return gains
+
+
 def portfolio_from_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """From raw export files to the four portfolio tables; returns the portfolio history.
 
