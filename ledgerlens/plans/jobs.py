@@ -136,9 +136,7 @@ def build_portfolio_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Chart rows of each account's ten heaviest holdings; only those are valued day by day."""
-    checkpoint_root(spark)
-    intervals = holdings_ops.holding_intervals(_stored_ledger(spark, folder)).checkpoint(eager=True)
-    prices = _prices(spark, folder).checkpoint(eager=True)
+    intervals, prices = holdings_ops.holding_intervals(_stored_ledger(spark, folder)), _prices(spark, folder)
     heaviest = ranking.heaviest_holdings(value_intervals(intervals, prices))
     kept = intervals.join(heaviest, ["account", "stock"])
     return ranking.chart_rows(value_intervals(kept, prices, of_holding=["final_value"]))
