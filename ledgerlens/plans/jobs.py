@@ -42,6 +42,7 @@ from ledgerlens.session import checkpoint_root, work_folder
 from ledgerlens.sources import tables
 from ledgerlens.sources.csv_exports import parse_export_files, parse_holdings_sections, write_parsed_exports
 from ledgerlens.sources.stores import LedgerStore, PriceStore, publish_table, read_published
+from ledgerlens.sources.workbooks import parse_workbook_records, unzip_workbooks
 
 AUDIT_SEED = 20240101
 SALT = "ledgerlens-demo-salt"
@@ -407,6 +408,15 @@ def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/transactions")
 
 
+def ingest_workbook_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the workbook exports, write rows and the quarantined files, and return the written rows."""
+    out = work_folder(spark, "workbooks")
+    # Rows and quarantine both read the sheets, which are unzipped once.
+    unzip_workbooks(tables.export_workbooks(spark, folder)).write.parquet(f"{out}/sheets")
+    write_parsed_exports(parse_workbook_records(spark.read.parquet(f"{out}/sheets")), out)
+    return spark.read.parquet(f"{out}/transactions")
+
+
 def portfolio_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     """From raw export files and quotes to the four portfolio tables, with their row counts.
 

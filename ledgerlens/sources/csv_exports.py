@@ -47,11 +47,11 @@ DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy")
 
 @dataclass(frozen=True)
 class ParsedExports:
-    """Typed rows, files without exactly one transaction header, and bad records."""
+    """Typed rows, files without exactly one transaction header, and bad records, if the format knows any."""
 
     rows: DataFrame
     bad_files: DataFrame
-    bad_records: DataFrame
+    bad_records: DataFrame | None = None
 
 
 def _cells(record: Column) -> Column:
@@ -173,10 +173,11 @@ def ingest_export_files(files: DataFrame) -> DataFrame:
 
 
 def write_parsed_exports(parsed: ParsedExports, folder: str) -> None:
-    """Write parsed rows and both quarantine tables under ``folder``, one subfolder each."""
+    """Write parsed rows and the quarantine tables under ``folder``, one subfolder each."""
     parsed.rows.write.mode("errorifexists").parquet(f"{folder}/transactions")
     parsed.bad_files.write.mode("errorifexists").parquet(f"{folder}/quarantined_files")
-    parsed.bad_records.write.mode("errorifexists").parquet(f"{folder}/quarantined_records")
+    if parsed.bad_records is not None:
+        parsed.bad_records.write.mode("errorifexists").parquet(f"{folder}/quarantined_records")
 
 
 # The holdings table's header: first two cells, unquoted and trimmed.

@@ -10,6 +10,7 @@ TABLES = (
     "securities",
     "accounts",
     "export_files",
+    "export_workbooks",
     "period_requests",
 )
 
@@ -39,5 +40,9 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_files")
 
 
+def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "export_workbooks")
+
+
 def period_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "period_requests")
