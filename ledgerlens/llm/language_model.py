@@ -5,10 +5,10 @@ A bigram with a quantised count of level q is stored as the q keys (bigram, 1) t
 missing, so the filter holds counts without holding the bigrams. Level j stands for
 2^((j - 1) / 2) times the smallest stored count.
 
-Sizes are bounded by frequency, not by the corpus: at most COMMON_WORDS words can each
-make up one token in COMMON_WORDS, and likewise for bigrams. These are broadcast. The
-counts of all rarer words are exact too and reach their documents through a join. A
-bigram with a rare word is itself rare, so such words need the unigram part only.
+All words and bigrams count, however rare. Their counts are split by hash range into
+slices, each with a filter of its own, whose number grows with the texts. The distinct
+words and bigrams of a part of the texts travel to the slices, and the counts found there
+travel back to the part, so no task holds more than one slice or one part.
 
 Words are lower-cased in A to Z and identified by hash; each text ends in an end token.
 """
@@ -19,23 +19,28 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ledgerlens.llm import texts as T
 from ledgerlens.session import work_folder
 from ledgerlens.sources.tables import read_table
 
-COMMON_WORDS = 4_000_000
-COMMON_BIGRAMS = 1_000_000
 #: Share of the bigram estimate where the previous word has one.
 BIGRAM_WEIGHT = 0.5
 BITS_PER_KEY = 12
 PROBES = 6
 LEVELS_PER_DOUBLING = 2
-GRAMS_PER_SLICE = 2_000_000
+#: Tokens that a slice takes of the training or of the scored texts, and texts of a part.
+TOKENS_PER_SLICE = 2_000_000
+BYTES_PER_TOKEN = 6
+TEXTS_PER_PART = 2000
+#: Bits that tell the bigrams of a slice apart: two of them are taken for one with a
+#: chance of about one in 500,000, far below that of a false answer of the filter.
+PAIR_BITS = 40
 END, START = np.uint64(1), np.uint64(2)
 
 
@@ -59,8 +64,8 @@ class LogFrequencyFilter:
         for i in range(PROBES):
             yield (a + np.uint64(i) * b) % np.uint64(self.size)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key, 0 for those not stored."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 for those not stored."""
         level, asked = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for j in range(1, self.top + 1):
             there = np.ones(len(asked), bool)
@@ -70,7 +75,16 @@ class LogFrequencyFilter:
             level[asked] = j
             if not len(asked):
                 break
-        return np.where(level > 0, self.least * 2.0 ** ((level - 1) / LEVELS_PER_DOUBLING), 0.0)
+        return level
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The quantised count of each key, 0 for those not stored."""
+        return self.least * counts_of_levels(self.levels(keys))
+
+
+def counts_of_levels(level: np.ndarray) -> np.ndarray:
+    """What levels stand for, in multiples of the smallest stored count."""
+    return np.where(level > 0, 2.0 ** ((level - 1) / LEVELS_PER_DOUBLING), 0.0)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +93,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(w.hash, w.offsets[1:], END), w.offsets + np.arange(len(w.offsets))
 
 
-def _bigrams(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each token with the one before it, and that one; START before the first."""
+def _pairs(tokens: np.ndarray, offsets: np.ndarray, slice_bits: int) -> np.ndarray:
+    """The hash of each token with the one before it, START before the first: its slice and PAIR_BITS more."""
     before = np.roll(tokens, 1)
     before[offsets[:-1]] = START
-    return T.mixed(before * np.uint64(3) + tokens), before
+    return T.mixed(before * np.uint64(3) + tokens) >> np.uint64(max(0, 64 - PAIR_BITS - slice_bits))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,40 +126,87 @@ def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(run, "token bigint, count bigint").groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def bigram_counts(docs: DataFrame, common, slices: int, least: float, text: str = "text") -> DataFrame:
-    """gram (its hash) and count of the bigrams of common tokens seen at least `least` times.
+def _part():
+    return F.floor(F.monotonically_increasing_id() / TEXTS_PER_PART).alias("part")
 
-    Tasks send sorted arrays, one for each slice of the hash range, so that the shuffle
-    moves a few large rows; a slice holds about GRAMS_PER_SLICE bigrams at any size.
+
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second ones, and so on.
+
+    Small values leave long runs of zeros, which the shuffle's compression removes.
     """
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = common.value
-        known = tokens[counts >= least]
 
-        def frequent(piece: pa.Array) -> np.ndarray:
-            tokens, offsets = _tokens(piece)
-            there = _places(tokens, known) >= 0
-            before = np.roll(there, 1)
-            before[offsets[:-1]] = True
-            return _bigrams(tokens, offsets)[0][there & before]
+def _values(column: pa.ChunkedArray, ascending: bool) -> np.ndarray:
+    """The values of all rows' planes, one row after the other; ascending ones are stored as steps."""
+    rows = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in column.to_pylist()]
+    return np.concatenate([np.cumsum(x) if ascending else x for x in rows] or [np.zeros(0, np.uint64)])
 
-        for batch in batches:
-            keys, n = _counted(batch.column(0), frequent)
-            at = np.searchsorted(keys, (np.arange(1, slices, dtype=np.float64) / slices * 2.0**64).astype(np.uint64))
-            parts = [(i, k.tobytes(), c.astype(np.int64).tobytes()) for i, (k, c) in enumerate(zip(np.split(keys, at), np.split(n, at), strict=True)) if len(k)]
-            yield pa.RecordBatch.from_pylist(
-                [{"slice": i, "keys": k, "counts": c} for i, k, c in parts],
-                pa.schema([("slice", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]),
+
+def _steps(keys: np.ndarray) -> bytes:
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _sliced(texts: DataFrame, slice_bits: int) -> DataFrame:
+    """The distinct words and bigrams (pairs) of each part with their counts, one row for each slice.
+
+    texts has the columns part and text. Packed keys make the shuffle move few, large rows.
+    """
+    kinds = {False: lambda piece: _tokens(piece)[0], True: lambda piece: _pairs(*_tokens(piece), slice_bits)}
+    firsts = np.arange(1, 1 << slice_bits, dtype=np.uint64)
+    bounds = {False: firsts << np.uint64(64 - slice_bits), True: firsts << np.uint64(min(PAIR_BITS, 64 - slice_bits))} if slice_bits else {False: firsts, True: firsts}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in T.runs(batches, 1):
+            part, column, out = rows["part"][0].as_py(), pa.concat_arrays(rows["text"].chunks), []
+            for pairs, keys_of in kinds.items():
+                keys, n = _counted(column, keys_of)
+                at = np.searchsorted(keys, bounds[pairs])
+                for i, (k, c) in enumerate(zip(np.split(keys, at), np.split(n, at), strict=True)):
+                    if len(k):
+                        out.append((i, part, pairs, _steps(k), _planes(c.astype(np.int64))))
+            types = [pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*out, strict=True), types, strict=True)], ["slice", "part", "pairs", "keys", "counts"]
             )
 
-    def total(group: pd.DataFrame) -> pd.DataFrame:
-        keys, n = _summed(np.frombuffer(b"".join(group["keys"]), np.uint64), np.frombuffer(b"".join(group["counts"]), np.int64))
-        kept = n >= least
-        return pd.DataFrame({"gram": keys[kept].view(np.int64), "count": n[kept]})
+    return texts.select("part", "text").mapInArrow(run, "slice int, part bigint, pairs boolean, keys binary, counts binary")
 
-    parts = docs.select(text).mapInArrow(run, "slice int, keys binary, counts binary")
-    return parts.groupBy("slice").applyInPandas(total, "gram bigint, count bigint")
+
+def _found(training: DataFrame, asked: DataFrame) -> DataFrame:
+    """part, pairs, keys and counts: what the training knows of the keys that each part asks for.
+
+    Words have their exact counts, bigrams the levels that their slice's filter returns.
+    """
+
+    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
+        out = []
+        for pairs in (False, True):
+            mine, theirs = (t.filter(pc.equal(t["pairs"], pairs)) for t in (known, asked))
+            keys, n = _summed(_values(mine["keys"], True), _values(mine["counts"], False).view(np.int64))
+            wanted, back = np.unique(_values(theirs["keys"], True), return_inverse=True)
+            if not len(keys) or not len(wanted):
+                continue
+            if pairs:
+                counts = LogFrequencyFilter(keys, n, 1).levels(wanted)
+            else:
+                place = _places(wanted, keys)
+                counts = np.where(place >= 0, n[place], 0)
+            end = np.cumsum(pc.binary_length(theirs["keys"]).to_numpy() // 8)
+            for part, at in zip(theirs["part"].to_pylist(), np.split(back, end[:-1]), strict=True):
+                at = at[counts[at] > 0]
+                if len(at):
+                    out.append((part, pairs, _steps(wanted[at]), _planes(counts[at])))
+        columns = zip(*out, strict=True) if out else [()] * 4
+        types = [pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["part", "pairs", "keys", "counts"])
+
+    return (
+        training.select("slice", "pairs", "keys", "counts").groupBy("slice")
+        .cogroup(asked.select("slice", "part", "pairs", "keys").groupBy("slice"))
+        .applyInArrow(answer, "part bigint, pairs boolean, keys binary, counts binary")
+    )
 
 
 def _places(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -171,69 +232,51 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     vocabulary = spark.read.parquet(f"{folder}/tokens")
     n, v = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = vocabulary.where(F.col("token") == int(END)).first()
-    least = max(1.0, n / COMMON_BIGRAMS)
-    rows = vocabulary.where(F.col("count") >= n / COMMON_WORDS).toPandas()
-    tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    common = spark.sparkContext.broadcast((tokens[order], rows["count"].to_numpy(np.int64)[order]))
-    slices = max(1, math.ceil(n / GRAMS_PER_SLICE))
-    grams = bigram_counts(training, common, slices, least, text).toPandas()
-    gram_keys, gram_counts = grams["gram"].to_numpy(np.int64).view(np.uint64), grams["count"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast((gram_keys, gram_counts, ends["count"] if ends else 0))
+    after_end = ends["count"] if ends else 0
     whole = math.log10(n + v + 1)
 
-    def look(texts: pa.Array, ready={}) -> list:
-        if not ready:
-            keys, counts, _ = shared.value
-            ready["filter"] = LogFrequencyFilter(keys, counts, least)
-        known, counts = common.value
-        tokens, offsets = _tokens(texts)
-        place = _places(tokens, known)
-        there = place >= 0
-        seen = np.zeros(len(tokens))
-        if len(known):
-            seen = np.where(there, counts[place], 0)
-        base = np.log10(seen + 1)
-        keys, _ = _bigrams(tokens, offsets)
-        context = np.roll(seen, 1)
-        context[offsets[:-1]] = shared.value[2]
-        pair = np.zeros(len(tokens))
-        both = np.flatnonzero(there & (context > 0))
-        distinct, back = np.unique(keys[both], return_inverse=True)
-        pair[both] = ready["filter"].counts(distinct)[back]
-        alone = np.where(context > 0, 1 - BIGRAM_WEIGHT, 1.0)
-        joint = BIGRAM_WEIGHT * np.minimum(pair / np.maximum(context, 1), 1)
-        # For a rare word, log10(count + 1) is added where its exact count is known.
-        score = np.log10(joint + alone * 10 ** (base - whole))
-        rare = np.flatnonzero(~there)
-        ends = np.searchsorted(rare, offsets)
-        add = lambda x: np.add.reduceat(x, offsets[:-1])
-        return [
-            np.diff(offsets),
-            add(there.astype(np.int64)),
-            add(base),
-            add(score),
-            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64))),
-        ]
-
-    fields = "n_tokens bigint, n_common bigint, base double, score double, rare array<bigint>"
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     own = [c for c in docs.columns if c != text and c.lower() not in names]
-    into, row, rest, known = (T.free_name(docs, x) for x in ("scored", "row", "rest", "known"))
-    scored = T.annotate(docs.select(*own, text), text, into, fields, look).drop(text)
-    scored.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    seen = scored.select(row, F.explode(F.col(into)["rare"]).alias("token")).join(vocabulary, "token")
-    more = seen.groupBy(row).agg(F.sum(F.log10(F.col("count") + 1)).alias(rest), F.count("*").alias(known))
-    s, plus = F.col(into), F.coalesce(rest, F.lit(0.0))
-    return scored.join(more, row, "left").select(
-        *[F.col(f"`{c}`") for c in own],
-        s["n_tokens"].alias("n_tokens"),
-        (s["n_common"] + F.coalesce(known, F.lit(0))).alias("n_known"),
-        F.lit(n).cast("bigint").alias("train_tokens"),
-        (s["base"] + plus - s["n_tokens"] * whole).alias("base_score"),
-        (s["score"] + plus).alias("score"),
-    )
+    # Parts are written, so that both readers see the same ones.
+    docs.select(_part(), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in own]).alias("own")).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    slice_bits = math.ceil(math.log2(max(1, n / TOKENS_PER_SLICE, size / BYTES_PER_TOKEN / TOKENS_PER_SLICE)))
+    found = _found(_sliced(training.select(_part(), F.col(text).alias("text")), slice_bits), _sliced(texts, slice_bits))
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        counts = []
+        for pairs in (False, True):
+            some = found.filter(pc.equal(found["pairs"], pairs))
+            keys, n_of = _values(some["keys"], True), _values(some["counts"], False).view(np.int64)
+            # Splits of the written files may cut a part, which then asks for some keys twice.
+            keys, first = np.unique(keys, return_index=True)
+            counts.append((keys, counts_of_levels(n_of[first]) if pairs else n_of[first]))
+
+        def count(kind: int, wanted: np.ndarray) -> np.ndarray:
+            keys, n_of = counts[kind]
+            place = _places(wanted, keys)
+            return np.where(place >= 0, n_of[place], 0.0) if len(keys) else np.zeros(len(wanted))
+
+        out = []
+        for piece in T.chunks(pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string())):
+            tokens, offsets = _tokens(piece)
+            seen = count(0, tokens)
+            base = np.log10(seen + 1)
+            context = np.roll(seen, 1)
+            context[offsets[:-1]] = after_end
+            pair = np.where((seen > 0) & (context > 0), count(1, _pairs(tokens, offsets, slice_bits)), 0)
+            alone = np.where(context > 0, 1 - BIGRAM_WEIGHT, 1.0)
+            joint = BIGRAM_WEIGHT * np.minimum(pair / np.maximum(context, 1), 1)
+            each = [seen > 0, base - whole, np.log10(joint + alone * 10 ** (base - whole))]
+            out.append([np.diff(offsets), *(np.add.reduceat(x.astype(kind), offsets[:-1]) for x, kind in zip(each, (np.int64, float, float), strict=True))])
+        n_tokens, n_known, base, total = (np.concatenate(x) for x in zip(*out, strict=True)) if out else [np.zeros(0)] * 4
+        columns = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(np.full(len(rows), n), pa.int64()), pa.array(base, pa.float64()), pa.array(total, pa.float64())]
+        return pa.table([rows["own"], *columns], ["own", *names])
+
+    numbers = [StructField(c, DoubleType() if c.endswith("score") else LongType()) for c in names]
+    scored = texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(score, StructType([texts.schema["own"], *numbers]))
+    return scored.select(*[F.col("own")[c].alias(c) for c in own], *names)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

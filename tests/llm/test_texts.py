@@ -145,6 +145,16 @@ def test_base_scores_are_exact_and_bigrams_help(docs, texts):
     assert next(r for r in rows if r.doc_id == 10).score > next(r for r in rows if r.doc_id == 10).base_score
 
 
+def test_rare_bigrams_count_in_a_large_corpus(spark, monkeypatch):
+    """Made-up corpus of 1.2 million tokens, in which one word pair occurs once."""
+    monkeypatch.setattr(language_model, "TOKENS_PER_SLICE", 300_000)
+    common = spark.range(4000).selectExpr("id doc_id", "repeat('a b c ', 100) text")
+    training = common.union(spark.createDataFrame([(4000, "rare pair"), (4001, "pair"), (4002, "rare")], common.schema))
+    asked = spark.createDataFrame([(1, "rare pair"), (2, "pair rare")], common.schema)
+    score = {r.doc_id: r.score for r in language_model.score_texts(asked, training).collect()}
+    assert score[1] > score[2] + 3
+
+
 def test_filter_returns_quantised_counts():
     keys = np.arange(1, 5000, dtype=np.uint64) * np.uint64(977)
     counts = np.arange(1, 5000)
