@@ -134,11 +134,15 @@ def copied_windows(docs: DataFrame, window: int = WINDOW, levels: tuple[int, ...
     for gram in levels:
         stretches = _first_level(docs.select("doc", "text"), window, gram) if source is docs else _next_level(source, window, gram)
         stretches.write.parquet(f"{folder}/stretches-{gram}")
-        _judged(spark.read.parquet(f"{folder}/stretches-{gram}")).write.parquet(f"{folder}/judged-{gram}")
-        judged = spark.read.parquet(f"{folder}/judged-{gram}")
-        found.append(judged.where("copied").drop("copied"))
+        stretches = spark.read.parquet(f"{folder}/stretches-{gram}")
         if gram == window:
+            # Windows of one anchor are equal here, also in stretches of different length, as in runs of one word.
+            first = stretches.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+            found.append(stretches.join(first, "anchor").where("doc > first").select("doc", "start", "windows"))
             break
+        _judged(stretches).write.parquet(f"{folder}/judged-{gram}")
+        judged = spark.read.parquet(f"{folder}/judged-{gram}")
+        found.append(judged.where("copied").drop("copied"))
         _passages(source, judged.where("not copied"), window).write.parquet(f"{folder}/passages-{gram}")
         source = spark.read.parquet(f"{folder}/passages-{gram}")
         if source.isEmpty():

@@ -63,6 +63,14 @@ def test_repeated_passages(docs, texts):
         assert r.kept == " ".join(x for j, x in enumerate(w) if j not in gone)
 
 
+def test_runs_of_one_word_are_copies_at_any_length(spark):
+    # Made-up runs: the shorter and the longer one repeat the first, 49 words are no window.
+    rows = [(1, "x " * 60), (2, "x " * 55), (3, "a b " + "x " * 70), (4, "x " * 49)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_removed, r.kept) for r in repeated_passages.without_copied_passages(docs).collect()}
+    assert found == {1: (0, " ".join("x" * 60)), 2: (55, ""), 3: (70, "a b"), 4: (0, " ".join("x" * 49))}
+
+
 @pytest.mark.parametrize("most_kinds", [2000, 2])
 def test_repeated_bytes(spark, tmp_path, docs, texts, most_kinds, monkeypatch):
     monkeypatch.setattr(repeated_bytes.repeated_spans, "__defaults__", (200, repeated_bytes.GRAMS, most_kinds))
