@@ -29,8 +29,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """One document of each group whose sets of five-word runs are similar by 0.8 or more."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,13 +9,15 @@
    the chance that it reaches the threshold is below MISS.
 4. The shingles of surviving pairs are compared in full.
 
-Two sets at the threshold share no band with a chance of about one in 100,000.
+Bands are as wide as they can be while two sets at the threshold share none with a chance
+of at most one in 100,000.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ from ledgerlens.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 85
-BANDS, ROWS = 20, 5
-HASHES = BANDS * ROWS
+HASHES = 100
+#: A band is named by five bits.
+MOST_BANDS = 32
+APART = 1e-5
 BATCH = 10
 MISS = 1e-6
 #: Bytes of the sets that ask in one block; eight times as many are asked.
@@ -66,13 +70,31 @@ def signatures(texts: pa.Array) -> list:
     return [np.diff(offsets), whole.view(np.int64), pa.array([x.tobytes() for x in least], pa.binary())]
 
 
-def fewest_agreements() -> list[int]:
+class Threshold(NamedTuple):
+    """The similarity from which sets are near duplicates, and what follows from it."""
+
+    percent: int
+    bands: int
+    #: Hashes of a band.
+    rows: int
+    #: After each batch, the agreements below which a pair is dropped.
+    fewest: list[int]
+
+
+def threshold(percent: int) -> Threshold:
+    t = percent / 100
+    bands = lambda rows: min(MOST_BANDS, HASHES // rows)
+    rows = max((r for r in range(1, HASHES + 1) if (1 - t**r) ** bands(r) <= APART), default=1)
+    return Threshold(percent, bands(rows), rows, fewest_agreements(percent))
+
+
+def fewest_agreements(percent: int) -> list[int]:
     """After each batch, the agreements below which a pair is dropped.
 
     With a uniform prior, the chance that the similarity is at least t after m agreements
     in n is that of at most m successes in n + 1 trials of chance t.
     """
-    t, found = PERCENT / 100, []
+    t, found = percent / 100, []
     for n in range(BATCH, HASHES + 1, BATCH):
         below, m = 0.0, 0
         while True:
@@ -84,13 +106,10 @@ def fewest_agreements() -> list[int]:
     return found
 
 
-FEWEST = fewest_agreements()
-
-
-def surviving(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def surviving(a: np.ndarray, b: np.ndarray, fewest_after: list[int]) -> np.ndarray:
     """Places of the pairs of signature rows that could reach the threshold."""
     at, agreed = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for batch, fewest in enumerate(FEWEST):
+    for batch, fewest in enumerate(fewest_after):
         part = slice(batch * BATCH, (batch + 1) * BATCH)
         agreed = agreed + (a[at, part] == b[at, part]).sum(1)
         at, agreed = at[agreed >= fewest], agreed[agreed >= fewest]
@@ -101,29 +120,29 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
+def _buckets(sets: DataFrame, near: Threshold) -> DataFrame:
     """bucket and set: one row for each band of each set; a bucket's last five bits are its band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             least = _matrix(batch.column(1)).astype(np.uint64)
-            keys = np.full((len(least), BANDS), 0, np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for i in range(ROWS):
-                keys = T.mixed(keys * np.uint64(T.MULTIPLIER) + least[:, i::ROWS])
-            keys = (keys & ~np.uint64(31)) | np.arange(BANDS, dtype=np.uint64)
+            keys = np.full((len(least), near.bands), 0, np.uint64) + np.arange(near.bands, dtype=np.uint64)
+            for i in range(near.rows):
+                keys = T.mixed(keys * np.uint64(T.MULTIPLIER) + least[:, i : near.bands * near.rows : near.rows])
+            keys = (keys & ~np.uint64(31)) | np.arange(near.bands, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(np.repeat(np.arange(len(least)), BANDS)))], ["bucket", "set"]
+                [pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(np.repeat(np.arange(len(least)), near.bands)))], ["bucket", "set"]
             )
 
     return sets.select("set", "signature").mapInArrow(run, "bucket bigint, set bigint")
 
 
-def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, sets: DataFrame, near: Threshold) -> DataFrame:
     """The pairs (a, b) whose signatures do not rule them out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select([0, 1]).take(pa.array(surviving(_matrix(batch.column(2)), _matrix(batch.column(3)))))
+            yield batch.select([0, 1]).take(pa.array(surviving(_matrix(batch.column(2)), _matrix(batch.column(3)), near.fewest)))
 
     one = lambda name: sets.select(F.col("set").alias(name), F.col("signature").alias(f"signature_{name}"))
     return (
@@ -131,7 +150,7 @@ def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, near: Threshold) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +162,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 for i in range(len(piece)):
                     u, v = x[x_at[i] : x_at[i + 1]], y[y_at[i] : y_at[i + 1]]
                     common = len(u) + len(v) - len(np.union1d(u, v))
-                    if 100 * common >= PERCENT * (len(u) + len(v) - common):
+                    if 100 * common >= near.percent * (len(u) + len(v) - common):
                         kept.append(at + i)
                 at += len(piece)
             yield batch.select([0, 1]).take(pa.array(kept, pa.int64()))
@@ -152,7 +171,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(one("b"), "b").join(one("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _apart(buckets: DataFrame, sets: DataFrame, docs: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+def _apart(buckets: DataFrame, sets: DataFrame, docs: DataFrame, components: DataFrame, folder: str, near: Threshold) -> DataFrame:
     """Confirmed links (a, b) between sets that share a bucket but no component yet.
 
     In each bucket, the sets outside the first one's component (pivots) are compared with
@@ -196,7 +215,7 @@ def _apart(buckets: DataFrame, sets: DataFrame, docs: DataFrame, components: Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.runs(batches, len(place)):
-            found = _linked(block)
+            found = _linked(block, near)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
@@ -207,7 +226,7 @@ def _packed(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([grams[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
 
 
-def _linked(block: pa.Table) -> list[tuple[int, int]]:
+def _linked(block: pa.Table, near: Threshold) -> list[tuple[int, int]]:
     """Links between the asking sets of a block and its others of other components."""
     band = block["bucket"][0].as_py() & 31
     ids, component, n, pivot, asks = (block[c].to_numpy() for c in ("set", "component", "n", "pivot", "asks"))
@@ -216,29 +235,30 @@ def _linked(block: pa.Table) -> list[tuple[int, int]]:
     found = []
     for me in np.flatnonzero(asks):
         fits = ~asks & (component != component[me]) & (~pivot | (ids > ids[me]))
-        fits &= 100 * np.minimum(n, n[me]) >= PERCENT * np.maximum(n, n[me])
+        fits &= 100 * np.minimum(n, n[me]) >= near.percent * np.maximum(n, n[me])
         at = np.flatnonzero(fits)
-        at = at[surviving(np.broadcast_to(least[me], (len(at), HASHES)), least[at])]
+        at = at[surviving(np.broadcast_to(least[me], (len(at), HASHES)), least[at], near.fewest)]
         # A pair is judged in the first bucket that it shares.
-        at = at[~(least[at] == least[me]).reshape(-1, BANDS, ROWS).all(2)[:, :band].any(1)]
+        at = at[~(least[at] == least[me])[:, : near.bands * near.rows].reshape(-1, near.bands, near.rows).all(2)[:, :band].any(1)]
         if len(at):
             theirs = np.concatenate([grams[i] for i in at])
             same = grams[me][np.minimum(np.searchsorted(grams[me], theirs), n[me] - 1)] == theirs
             common = np.add.reduceat(same.astype(np.int64), np.cumsum(n[at]) - n[at])
-            at = at[100 * common >= PERCENT * (n[me] + n[at] - common)]
+            at = at[100 * common >= near.percent * (n[me] + n[at] - common)]
             found += [(ids[me], i) for i in ids[at]]
     return found
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """key, n_shingles and component_id (the smallest key of the group) of every row.
 
+    Texts are linked if at least `percent` of all shingles that they have are in both.
     Words are lower-cased in A to Z. A text of fewer than five words is one shingle; one
     without words has none and stays alone. Rows without a key are linked with nothing and
     have a null component. Rows that share a key are one document: each of their texts
     links it, and all of them get the smallest component.
     """
-    spark = docs.sparkSession
+    spark, near = docs.sparkSession, threshold(percent)
     folder = work_folder(spark, "near-duplicates")
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     T.annotate(rows, "text", "s", "n bigint, whole bigint, signature binary", signatures).select("doc", "s.*").write.parquet(f"{folder}/signatures")
@@ -247,16 +267,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     some.groupBy("whole", "n").agg(F.min("doc").alias("set"), F.first("signature").alias("signature")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    _buckets(sets).write.parquet(f"{folder}/buckets")
+    _buckets(sets, near).write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
     first = buckets.groupBy("bucket").agg(F.min("set").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = buckets.join(first, "bucket")
     pairs = shared.where("set != a").select("a", F.col("set").alias("b")).distinct()
-    _confirmed(_likely(pairs, sets), rows).write.parquet(f"{folder}/confirmed")
+    _confirmed(_likely(pairs, sets, near), rows, near).write.parquet(f"{folder}/confirmed")
     links = spark.read.parquet(f"{folder}/confirmed")
     components = connected_components(links, f"{folder}/first")
 
-    _apart(shared.drop("a"), sets, rows, components, folder).write.parquet(f"{folder}/confirmed-apart")
+    _apart(shared.drop("a"), sets, rows, components, folder, near).write.parquet(f"{folder}/confirmed-apart")
     more = spark.read.parquet(f"{folder}/confirmed-apart")
     if not more.isEmpty():
         components = connected_components(links.union(more), f"{folder}/second")
@@ -267,12 +287,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
-def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row of docs for each group of near duplicates: that with the smallest key.
 
     Of rows that share a key one stays. Rows without a key can't be grouped and all stay.
     """
-    groups = near_duplicate_groups(docs, key, text)
+    groups = near_duplicate_groups(docs, key, text, percent)
     stays = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
     return docs.join(stays, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
 

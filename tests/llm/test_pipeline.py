@@ -57,3 +57,11 @@ def test_clean_documents_pass_whole(spark, folder):
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{made}/benchmark.parquet")
     out = corpus_pipeline.run(spark, made)
     assert {r.doc_id: r.text for r in out.collect()} == {r[0]: r[1] for r in rows}
+
+
+def test_documents_similar_by_four_fifths_are_near_duplicates(spark, folder):
+    # Made-up texts of 96 five-word runs each, 86 of them in both: a similarity of 0.81.
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:90] + [f"other{i}" for i in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, folder).collect()] == [1]
