@@ -99,7 +99,10 @@ def _requests(spark: SparkSession, folder: str, labels: DataFrame) -> DataFrame:
 
 
 def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder)
+    """Write the cleaned ledger as a table and return it."""
+    root = work_folder(spark, "cleaned-ledger")
+    publish_table(_ledger(spark, folder), root, "cleaned_ledger")
+    return read_published(spark, root, "cleaned_ledger")
 
 
 def account_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +114,10 @@ def salted_account_labels(spark: SparkSession, folder: str, salt: str = SALT) ->
 
 
 def daily_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_holdings_op(_stored_ledger(spark, folder))
+    """End-of-day holdings; ledger rows without a trade day go to a quarantine table."""
+    ledger = _stored_ledger(spark, folder)
+    publish_table(ledger_ops.undated_ledger_rows(ledger), work_folder(spark, "daily-holdings"), "undated_ledger_rows")
+    return daily_holdings_op(ledger)
 
 
 def valued_holdings(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +344,13 @@ def approx_holders_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_row_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.ledger_row_validation(_txn(spark, folder), tables.securities(spark, folder))
+    """The rules that export lines break; these lines are also written whole, to a quarantine table."""
+    root, txn = work_folder(spark, "validation"), _txn(spark, folder)
+    publish_table(quality.ledger_row_validation(txn, tables.securities(spark, folder)), root, "broken_rules")
+    broken = read_published(spark, root, "broken_rules")
+    same_line = txn["source_file"].eqNullSafe(broken["source_file"]) & txn["row_seq"].eqNullSafe(broken["row_seq"])
+    publish_table(txn.join(broken, same_line, "left_semi"), root, "quarantined_lines")
+    return broken
 
 
 def account_master_gaps(spark: SparkSession, folder: str) -> DataFrame:

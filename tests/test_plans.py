@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 def test_ledger_scan_reads_only_needed_columns(spark, small_folder):
-    plan = _plan(jobs.clean_ledger(spark, small_folder))
+    plan = _plan(jobs._ledger(spark, small_folder))
     assert "transaction_description" not in plan
     assert "principal_amount" not in plan
 
