@@ -6,9 +6,11 @@ missing, so the filter holds counts without holding the bigrams. Level j stands
 2^((j - 1) / 2) times the smallest stored count.
 
 All words and bigrams count, however rare. Their counts are split by hash range into
-slices, each with a filter of its own, whose number grows with the texts. The distinct
-words and bigrams of a part of the texts travel to the slices, and the counts found there
-travel back to the part, so no task holds more than one slice or one part.
+slices, each with a filter of its own, whose number grows with the texts. The texts are
+cut into parts. Each part sends its distinct words and bigrams to the slices once, with
+how often they occur in its training texts. The slices answer with a count or level for
+each, in the order in which they were asked, so no key travels back and no task holds
+more than one slice or one part.
 
 Words are lower-cased in A to Z and identified by hash; each text ends in an end token.
 """
@@ -21,9 +23,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from ledgerlens.llm import texts as T
 from ledgerlens.session import work_folder
@@ -34,10 +37,10 @@ BIGRAM_WEIGHT = 0.5
 BITS_PER_KEY = 12
 PROBES = 6
 LEVELS_PER_DOUBLING = 2
-#: Tokens that a slice takes of the training or of the scored texts, and texts of a part.
+#: Tokens of the texts that a slice takes, and bytes of a part; a longer text is a part of its own.
 TOKENS_PER_SLICE = 2_000_000
 BYTES_PER_TOKEN = 6
-TEXTS_PER_PART = 2000
+PART_BYTES = 8 << 20
 #: Bits that tell the bigrams of a slice apart: two of them are taken for one with a
 #: chance of about one in 500,000, far below that of a false answer of the filter.
 PAIR_BITS = 40
@@ -108,26 +111,28 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def _counted(column: pa.Array, keys_of) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.unique(keys_of(piece), return_counts=True) for piece in T.chunks(column)]
-    if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return _summed(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))
+def _all_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a whole part, hashed slice by slice."""
+    parts = [_tokens(piece) for piece in T.chunks(column)]
+    lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    return np.concatenate([tokens for tokens, _ in parts]), np.concatenate([[0], np.cumsum(lengths)])
 
 
-def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """token (its hash) and count over all rows of docs."""
+def _in_parts(texts: DataFrame) -> DataFrame:
+    """texts with two more columns: part, and the row's number in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
         for batch in batches:
-            keys, n = _counted(batch.column(0), lambda piece: _tokens(piece)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["token", "count"])
+            at = 0
+            for piece in T.chunks(batch.column("text"), PART_BYTES):
+                rows = batch.slice(at, len(piece))
+                numbers = [pa.array(np.full(len(rows), part)), pa.array(np.arange(len(rows)))]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *numbers], [*batch.schema.names, "part", "number"])
+                at += len(piece)
+                part += 1
 
-    return docs.select(text).mapInArrow(run, "token bigint, count bigint").groupBy("token").agg(F.sum("count").alias("count"))
-
-
-def _part():
-    return F.floor(F.monotonically_increasing_id() / TEXTS_PER_PART).alias("part")
+    return texts.mapInArrow(run, StructType([*texts.schema, StructField("part", LongType()), StructField("number", LongType())]))
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -149,138 +154,137 @@ def _steps(keys: np.ndarray) -> bytes:
 
 
 def _sliced(texts: DataFrame, slice_bits: int) -> DataFrame:
-    """The distinct words and bigrams (pairs) of each part with their counts, one row for each slice.
+    """The distinct words and bigrams (pairs) of each part with their training counts, one row for each slice.
 
-    texts has the columns part and text. Packed keys make the shuffle move few, large rows.
+    Packed keys make the shuffle move few, large rows. A part that file splits have cut
+    is asked for in pieces, which `first`, the number of their first row, tells apart.
     """
-    kinds = {False: lambda piece: _tokens(piece)[0], True: lambda piece: _pairs(*_tokens(piece), slice_bits)}
     firsts = np.arange(1, 1 << slice_bits, dtype=np.uint64)
     bounds = {False: firsts << np.uint64(64 - slice_bits), True: firsts << np.uint64(min(PAIR_BITS, 64 - slice_bits))} if slice_bits else {False: firsts, True: firsts}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in T.runs(batches, 1):
-            part, column, out = rows["part"][0].as_py(), pa.concat_arrays(rows["text"].chunks), []
-            for pairs, keys_of in kinds.items():
-                keys, n = _counted(column, keys_of)
+            part, first, out = rows["part"][0].as_py(), rows["number"][0].as_py(), []
+            tokens, offsets = _all_tokens(pa.concat_arrays(rows["text"].chunks))
+            learned = np.repeat(rows["learned"].to_numpy().astype(np.int64), np.diff(offsets))
+            for pairs in (False, True):
+                keys, n = _summed(_pairs(tokens, offsets, slice_bits) if pairs else tokens, learned)
                 at = np.searchsorted(keys, bounds[pairs])
                 for i, (k, c) in enumerate(zip(np.split(keys, at), np.split(n, at), strict=True)):
                     if len(k):
-                        out.append((i, part, pairs, _steps(k), _planes(c.astype(np.int64))))
-            types = [pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
+                        out.append((i, part, first, pairs, _steps(k), _planes(c)))
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*out, strict=True), types, strict=True)], ["slice", "part", "pairs", "keys", "counts"]
+                [pa.array(x, t) for x, t in zip(zip(*out, strict=True), types, strict=True)], ["slice", "part", "first", "pairs", "keys", "counts"]
             )
 
-    return texts.select("part", "text").mapInArrow(run, "slice int, part bigint, pairs boolean, keys binary, counts binary")
+    kind = "slice int, part bigint, first bigint, pairs boolean, keys binary, counts binary"
+    return texts.select("part", "number", "text", "learned").mapInArrow(run, kind)
 
 
-def _found(training: DataFrame, asked: DataFrame) -> DataFrame:
-    """part, pairs, keys and counts: what the training knows of the keys that each part asks for.
+def _answered(asked: DataFrame) -> DataFrame:
+    """What the training texts know of the keys that each part asks for, in the order asked.
 
     Words have their exact counts, bigrams the levels that their slice's filter returns.
+    One more row for each slice, without a part, has the training tokens (n), the distinct
+    ones (v) and the end tokens among them (ends).
     """
 
-    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
-        out = []
+    def answer(rows: pa.Table) -> pa.Table:
+        out, index = [], rows["slice"][0].as_py()
         for pairs in (False, True):
-            mine, theirs = (t.filter(pc.equal(t["pairs"], pairs)) for t in (known, asked))
-            keys, n = _summed(_values(mine["keys"], True), _values(mine["counts"], False).view(np.int64))
-            wanted, back = np.unique(_values(theirs["keys"], True), return_inverse=True)
-            if not len(keys) or not len(wanted):
-                continue
+            mine = rows.filter(pc.equal(rows["pairs"], pairs))
+            asked = [_values(mine["keys"].slice(i, 1), True) for i in range(len(mine))]
+            counts = [_values(mine["counts"].slice(i, 1), False).view(np.int64) for i in range(len(mine))]
+            keys, n = _summed(np.concatenate([np.zeros(0, np.uint64), *asked]), np.concatenate([np.zeros(0, np.int64), *counts]))
+            keys, n = keys[n > 0], n[n > 0]
             if pairs:
-                counts = LogFrequencyFilter(keys, n, 1).levels(wanted)
+                held = LogFrequencyFilter(keys, n, 1)
+                found = [held.levels(k).astype(np.uint8).tobytes() for k in asked]
             else:
-                place = _places(wanted, keys)
-                counts = np.where(place >= 0, n[place], 0)
-            end = np.cumsum(pc.binary_length(theirs["keys"]).to_numpy() // 8)
-            for part, at in zip(theirs["part"].to_pylist(), np.split(back, end[:-1]), strict=True):
-                at = at[counts[at] > 0]
-                if len(at):
-                    out.append((part, pairs, _steps(wanted[at]), _planes(counts[at])))
-        columns = zip(*out, strict=True) if out else [()] * 4
-        types = [pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
-        return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["part", "pairs", "keys", "counts"])
-
-    return (
-        training.select("slice", "pairs", "keys", "counts").groupBy("slice")
-        .cogroup(asked.select("slice", "part", "pairs", "keys").groupBy("slice"))
-        .applyInArrow(answer, "part bigint, pairs boolean, keys binary, counts binary")
-    )
+                found = []
+                for k in asked:
+                    place = _places(k, keys)
+                    found.append(_planes(np.where(place >= 0, n[place], 0) if len(keys) else np.zeros(len(k), np.int64)))
+                out.append((index, None, None, None, None, int(n.sum()), len(n), int(n[keys == END].sum())))
+            out += [(index, part, first, pairs, x, None, None, None) for part, first, x in zip(mine["part"].to_pylist(), mine["first"].to_pylist(), found, strict=True)]
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        names = ["slice", "part", "first", "pairs", "found", "n", "v", "ends"]
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*out, strict=True), types, strict=True)], names)
+
+    return asked.groupBy("slice").applyInArrow(answer, "slice int, part bigint, first bigint, pairs boolean, found binary, n bigint, v bigint, ends bigint")
 
 
 def _places(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each token stands among the sorted known ones, -1 for others."""
     if not len(known):
         return np.full(len(tokens), -1)
-    distinct, back = np.unique(tokens, return_inverse=True)
-    at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-    return np.where(known[at] == distinct, at, -1)[back]
+    at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+    return np.where(known[at] == tokens, at, -1)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame | None = None, text: str = "text", learned: str | None = None) -> DataFrame:
     """docs without the text, with the model's and a unigram base score of each text.
 
-    Added columns: n_tokens, n_known (tokens seen in training), train_tokens, base_score
-    (the sum of log10 add-one unigram probabilities) and score (log10 probability under
-    the bigram model). Every row is kept; null and empty texts are an end token alone.
-    An empty training set knows no token. Columns of docs with these names are replaced.
+    The model learns from the rows of training and from those of docs where the boolean
+    column `learned` is true. Added columns: n_tokens, n_known (tokens seen in training),
+    train_tokens, base_score (the sum of log10 add-one unigram probabilities) and score
+    (log10 probability under the bigram model). Every row is kept; null and empty texts are
+    an end token alone. Without training texts no token is known. Columns of docs with
+    these names are replaced.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "language-model")
-    token_counts(training, text).write.parquet(f"{folder}/tokens")
-    vocabulary = spark.read.parquet(f"{folder}/tokens")
-    n, v = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    ends = vocabulary.where(F.col("token") == int(END)).first()
-    after_end = ends["count"] if ends else 0
-    whole = math.log10(n + v + 1)
-
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     own = [c for c in docs.columns if c != text and c.lower() not in names]
-    # Parts are written, so that both readers see the same ones.
-    docs.select(_part(), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in own]).alias("own")).write.parquet(f"{folder}/texts")
+    of_docs = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in own]).alias("own")
+    known = F.coalesce(F.col(learned), F.lit(False)) if learned else F.lit(False)
+    texts = docs.select(F.col(text).alias("text"), of_docs, known.alias("learned"), F.lit(True).alias("scored"))
+    if training is not None:
+        none = F.lit(None).cast(texts.schema["own"].dataType).alias("own")
+        texts = texts.union(training.select(F.col(text), none, F.lit(True), F.lit(False)))
+    # Parts are written, so that all readers see the same ones.
+    _in_parts(texts).write.option("compression", "zstd").parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    slice_bits = math.ceil(math.log2(max(1, n / TOKENS_PER_SLICE, size / BYTES_PER_TOKEN / TOKENS_PER_SLICE)))
-    found = _found(_sliced(training.select(_part(), F.col(text).alias("text")), slice_bits), _sliced(texts, slice_bits))
+    slice_bits = math.ceil(math.log2(max(1, size / BYTES_PER_TOKEN / TOKENS_PER_SLICE)))
+    _answered(_sliced(texts, slice_bits)).write.parquet(f"{folder}/answers")
+    answers = spark.read.parquet(f"{folder}/answers")
+    n, v, after_end = answers.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("n", "v", "ends")]).first()
+    whole = math.log10(n + v + 1)
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        counts = []
-        for pairs in (False, True):
-            some = found.filter(pc.equal(found["pairs"], pairs))
-            keys, n_of = _values(some["keys"], True), _values(some["counts"], False).view(np.int64)
-            # Splits of the written files may cut a part, which then asks for some keys twice.
-            keys, first = np.unique(keys, return_index=True)
-            counts.append((keys, counts_of_levels(n_of[first]) if pairs else n_of[first]))
-
-        def count(kind: int, wanted: np.ndarray) -> np.ndarray:
-            keys, n_of = counts[kind]
-            place = _places(wanted, keys)
-            return np.where(place >= 0, n_of[place], 0.0) if len(keys) else np.zeros(len(wanted))
-
-        out = []
-        for piece in T.chunks(pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string())):
-            tokens, offsets = _tokens(piece)
-            seen = count(0, tokens)
+        rows, found = rows.sort_by("number").combine_chunks(), found.sort_by([("first", "ascending"), ("slice", "ascending")])
+        numbers, out = rows["number"].to_numpy(), []
+        starts = np.unique(found["first"].to_numpy())
+        edges = np.append(np.searchsorted(numbers, starts), len(rows))
+        for first, a, b in zip(starts.tolist(), edges[:-1], edges[1:], strict=True):
+            mine = found.filter(pc.equal(found["first"], first))
+            answered = {p: mine.filter(pc.equal(mine["pairs"], p))["found"] for p in (False, True)}
+            tokens, offsets = _all_tokens(pa.concat_arrays(rows["text"].slice(a, b - a).chunks))
+            seen = _values(answered[False], False).view(np.int64)[np.unique(tokens, return_inverse=True)[1]]
+            levels = np.frombuffer(b"".join(answered[True].to_pylist()), np.uint8)
+            pair = counts_of_levels(levels.astype(np.int64))[np.unique(_pairs(tokens, offsets, slice_bits), return_inverse=True)[1]]
             base = np.log10(seen + 1)
             context = np.roll(seen, 1)
             context[offsets[:-1]] = after_end
-            pair = np.where((seen > 0) & (context > 0), count(1, _pairs(tokens, offsets, slice_bits)), 0)
+            pair = np.where((seen > 0) & (context > 0), pair, 0)
             alone = np.where(context > 0, 1 - BIGRAM_WEIGHT, 1.0)
             joint = BIGRAM_WEIGHT * np.minimum(pair / np.maximum(context, 1), 1)
             each = [seen > 0, base - whole, np.log10(joint + alone * 10 ** (base - whole))]
             out.append([np.diff(offsets), *(np.add.reduceat(x.astype(kind), offsets[:-1]) for x, kind in zip(each, (np.int64, float, float), strict=True))])
-        n_tokens, n_known, base, total = (np.concatenate(x) for x in zip(*out, strict=True)) if out else [np.zeros(0)] * 4
+        n_tokens, n_known, base, total = (np.concatenate(x) for x in zip(*out, strict=True))
         columns = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(np.full(len(rows), n), pa.int64()), pa.array(base, pa.float64()), pa.array(total, pa.float64())]
-        return pa.table([rows["own"], *columns], ["own", *names])
+        return pa.table([rows["own"], rows["scored"], *columns], ["own", "scored", *names])
 
     numbers = [StructField(c, DoubleType() if c.endswith("score") else LongType()) for c in names]
-    scored = texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(score, StructType([texts.schema["own"], *numbers]))
+    kind = StructType([texts.schema["own"], StructField("scored", BooleanType()), *numbers])
+    asked = answers.where("part is not null").select("slice", "part", "first", "pairs", "found")
+    scored = texts.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(score, kind).where("scored")
     return scored.select(*[F.col("own")[c].alias(c) for c in own], *names)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a model of six sevenths of all documents."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = T.held_back("doc_id", 7, 2)
-    return score_texts(docs.withColumn("held_out", held_out), docs.where(~held_out))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", T.held_back("doc_id", 7, 2))
+    return score_texts(docs.withColumn("learned", ~F.col("held_out")), learned="learned").drop("learned")

@@ -153,6 +153,33 @@ def test_base_scores_are_exact_and_bigrams_help(docs, texts):
     assert next(r for r in rows if r.doc_id == 10).score > next(r for r in rows if r.doc_id == 10).base_score
 
 
+@pytest.mark.parametrize("tokens_per_slice, part_bytes", [(2_000_000, 8 << 20), (900, 3000)])
+def test_scores_equal_a_plain_model_of_quantised_bigrams(docs, texts, monkeypatch, tokens_per_slice, part_bytes):
+    # A roomier filter than usual, so that none of its answers is false.
+    for name, value in (("BITS_PER_KEY", 100), ("TOKENS_PER_SLICE", tokens_per_slice), ("PART_BYTES", part_bytes)):
+        monkeypatch.setattr(language_model, name, value)
+    # None stands for the end of a text, and for what comes before its first word.
+    tokens = {i: [*words(t, True), None] for i, t in texts.items()}
+    training = [t for i, t in tokens.items() if i % 3]
+    count, pairs = Counter(w for t in training for w in t), Counter((a, b) for t in training for a, b in zip([0, *t], t))
+    whole = sum(count.values()) + len(count) + 1
+    counted = lambda n: 2 ** (math.floor(2 * math.log2(n)) / 2) if n else 0
+
+    def chance(before, word):
+        alone = (count[word] + 1) / whole
+        context = count[None if before == 0 else before]
+        return 0.5 * min(1, counted(pairs[before, word]) / context) + 0.5 * alone if context else alone
+
+    named = docs.withColumns({"learned": F.col("doc_id") % 3 > 0, "n_tokens": F.lit("x"), "Score": F.lit("x"), "part": F.lit(1)})
+    rows = language_model.score_texts(named, learned="learned").collect()
+    apart = language_model.score_texts(docs, docs.where("doc_id % 3 > 0")).collect()
+    assert {r.doc_id for r in rows} == {*texts} and {r.part for r in rows} == {1}
+    assert len(rows) == len(apart) == len(texts)
+    for r in [*rows, *apart]:
+        t = tokens[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(chance(a, b)) for a, b in zip([0, *t], t)), rel_tol=1e-9)
+
+
 def test_rare_bigrams_count_in_a_large_corpus(spark, monkeypatch):
     """Made-up corpus of 1.2 million tokens, in which one word pair occurs once."""
     monkeypatch.setattr(language_model, "TOKENS_PER_SLICE", 300_000)
