@@ -57,7 +57,7 @@ def _stretches(source: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _judged(stretches: DataFrame) -> DataFrame:
-    """The stretches that occur twice as a whole (copied), and those to search.
+    """The stretches that occur twice as a whole (copied, later for all but the first), and those to search.
 
     To search are stretches with an anchor that others also have, or that has it twice,
     and one example of each copied stretch as something to find. kinds counts the
@@ -69,13 +69,14 @@ def _judged(stretches: DataFrame) -> DataFrame:
         F.sum("copies").alias("total"), F.min(F.struct("doc", "start")).alias("example"), F.max("periodic").alias("again")
     )
     kinds = contents.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    several = F.expr("kinds > 1 or again")
+    several, first = F.expr("kinds > 1 or again"), F.struct("doc", "start") == F.col("example")
     return (
         near.drop("periodic").join(contents.join(kinds, "anchor"), ["anchor", "content"])
         .select(
             "doc", "start", "windows", "anchor", "kinds",
             F.expr("total > 1").alias("copied"),
-            (several & (F.expr("total = 1") | (F.struct("doc", "start") == F.col("example")))).alias("search"),
+            (F.expr("total > 1") & ~first).alias("later"),
+            (several & (F.expr("total = 1") | first)).alias("search"),
         )
         .where("copied or search")
     )
@@ -104,13 +105,16 @@ def _with_text(source: DataFrame, judged: DataFrame, window: int) -> DataFrame:
     return source.join(spans, "doc").select("doc", "start", "text", "spans").mapInArrow(run, kind)
 
 
-def repeated_windows(strings: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number, start and windows of the runs of window starts that occur elsewhere in the strings."""
+def repeated_windows(strings: list[bytes], window: int, keep_first: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, start and windows of the runs of window starts that occur elsewhere in the strings, or further ahead only."""
     data = np.frombuffer(b"".join(x + bytes([BREAK]) for x in strings), np.uint8)
     order = suffix_array(np.append(data.astype(np.int32) + 1, 0))[1:]
     previous, common = common_prefixes(data, order)
     found = common >= window
     found[previous[found]] = True
+    if keep_first and len(order):
+        # Equal windows are neighbours in the suffix order.
+        found[np.minimum.reduceat(order, np.flatnonzero(common[order] < window))] = False
     length = np.array([len(x) + 1 for x in strings], np.int64)
     end = np.cumsum(length)
     of = np.repeat(np.arange(len(length)), length)
@@ -120,11 +124,12 @@ def repeated_windows(strings: list[bytes], window: int) -> tuple[np.ndarray, np.
     return of[start], start - (end - length)[of[start]], np.flatnonzero(edge == -1) - start
 
 
-def _searched(stretches: DataFrame, window: int) -> DataFrame:
+def _searched(stretches: DataFrame, window: int, keep_first: bool) -> DataFrame:
     """Runs of repeated windows among different stretches of one anchor."""
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
-        of, start, n = repeated_windows([r[2] for r in rows], window)
+        rows = sorted(rows, key=lambda r: r[:2])
+        of, start, n = repeated_windows([r[2] for r in rows], window, keep_first)
         doc, first = (np.array([r[k] for r in rows], np.int64) for k in (0, 1))
         return pa.RecordBatch.from_arrays([pa.array(doc[of]), pa.array(first[of] + start), pa.array(n)], ["doc", "start", "windows"])
 
@@ -145,11 +150,14 @@ def _searched(stretches: DataFrame, window: int) -> DataFrame:
     return shards.mapInArrow(run, "doc bigint, start bigint, windows bigint")
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, grams: tuple[int, ...] = GRAMS, most_kinds: int = MOST_KINDS) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW, grams: tuple[int, ...] = GRAMS, most_kinds: int = MOST_KINDS, keep_first: bool = False
+) -> DataFrame:
     """doc, start and windows: runs of starts of byte windows that occur more than once.
 
-    docs has the columns doc, which tells its rows apart, and text. grams ends with the
-    window itself; runs may overlap.
+    docs has the columns doc, which tells its rows apart each time they are read, and text.
+    grams ends with the window itself; runs may overlap. With keep_first, the first of all
+    equal windows, by doc and start, is left out.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "repeated-bytes")
@@ -159,15 +167,19 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, grams: tuple[int, ...]
         _stretches(source, window, gram).write.parquet(f"{folder}/stretches-{gram}")
         stretches = spark.read.parquet(f"{folder}/stretches-{gram}")
         if gram == window:
-            again = stretches.groupBy("anchor").agg(F.sum(F.expr("copies * windows")).alias("n")).where("n > 1")
-            found.append(stretches.join(again, "anchor").select("doc", "start", "windows"))
+            first = F.min(F.struct("doc", "start")).alias("first")
+            again = stretches.groupBy("anchor").agg(F.sum(F.expr("copies * windows")).alias("n"), first).where("n > 1")
+            # Windows of one stretch are equal here, so the first one's stretch goes on with copies.
+            skip = F.when(F.struct("doc", "start") == F.col("first"), 1).otherwise(0) if keep_first else F.lit(0)
+            ends = stretches.join(again, "anchor").select("doc", (F.col("start") + skip).alias("start"), (F.col("windows") - skip).alias("windows"))
+            found.append(ends.where("windows > 0"))
             break
         _judged(stretches).write.parquet(f"{folder}/judged-{gram}")
         judged = spark.read.parquet(f"{folder}/judged-{gram}")
         _with_text(source.drop("copies"), judged, window).write.parquet(f"{folder}/text-{gram}")
         texts = spark.read.parquet(f"{folder}/text-{gram}")
-        found.append(judged.where("copied").select("doc", "start", "windows"))
-        found.append(_searched(texts.where(F.col("kinds") <= most_kinds), window))
+        found.append(judged.where("later" if keep_first else "copied").select("doc", "start", "windows"))
+        found.append(_searched(texts.where(F.col("kinds") <= most_kinds), window, keep_first))
         source = texts.where(F.col("kinds") > most_kinds).select("doc", "start", "copies", "text")
         if source.isEmpty():
             break
@@ -177,18 +189,31 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, grams: tuple[int, ...]
     return out
 
 
-def without_repeats(docs: DataFrame, into: str = "deduplicated", text: str = "text", window: int = WINDOW) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, into: str = "deduplicated", text: str = "text", window: int = WINDOW, key: str | None = None, keep_first: bool = False
+) -> DataFrame:
     """docs with one more struct column: n_bytes, n_removed, n_spans and kept (bytes).
 
     Every byte covered by a string of `window` bytes that also starts elsewhere, in any
     row, is removed; strings are judged on the input. Every row is kept, repeated rows
-    empty each other. docs is read more than once and has to return its rows in the same
-    order each time, as a table does. Null and empty texts have no bytes. The kept bytes may break a
-    character in two where one is only partly repeated.
+    empty each other. The kept bytes may break a character in two where one is only
+    partly repeated.
+
+    With keep_first, the first of equal strings stays, by row and then by place, and
+    characters are removed whole or not at all, so the kept bytes are a text.
+
+    key names a whole-number column without nulls or repeated values that tells rows
+    apart. Without one, the rows are numbered and written first, as numbers given anew
+    for each job could change with the cluster's size. Null and empty texts have no bytes.
     """
     row, spans = T.free_name(docs, "row"), T.free_name(docs, "spans")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    found = repeated_spans(numbered.select(F.col(row).alias("doc"), F.col(text).alias("text")), window)
+    if key is None:
+        folder = work_folder(docs.sparkSession, "numbered-rows")
+        docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+        numbered = docs.sparkSession.read.parquet(folder)
+    else:
+        numbered = docs.withColumn(row, F.col(key).cast("bigint"))
+    found = repeated_spans(numbered.select(F.col(row).alias("doc"), F.col(text).alias("text")), window, keep_first=keep_first)
     by_row = found.groupBy(F.col("doc").alias(row)).agg(F.collect_list(F.struct("start", "windows")).alias(spans))
     joined = numbered.join(by_row, row, "left")
 
@@ -199,6 +224,10 @@ def without_repeats(docs: DataFrame, into: str = "deduplicated", text: str = "te
             start = np.array([s["start"] for s in spans or ()], np.int64)
             end = start + np.array([s["windows"] for s in spans or ()], np.int64) + window - 1
             start, end = united(start, end)
+            if keep_first and len(start):
+                # From the next character's first byte to the last one's that is covered whole.
+                edges = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80), len(text))
+                start, end = edges[np.searchsorted(edges, start)], edges[np.searchsorted(edges, end, "right") - 1]
             kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)], strict=True))
             for column, x in zip(out, (len(text), len(text) - len(kept), len(start), kept), strict=True):
                 column.append(x)
@@ -211,7 +240,7 @@ def without_repeats(docs: DataFrame, into: str = "deduplicated", text: str = "te
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document occur elsewhere, and a digest of the rest."""
     d = F.col("deduplicated")
-    return without_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    return without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), key="doc_id").select(
         "doc_id",
         d["n_bytes"].alias("n_bytes"),
         d["n_removed"].alias("n_removed"),

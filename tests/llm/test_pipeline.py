@@ -65,3 +65,10 @@ def test_documents_similar_by_four_fifths_are_near_duplicates(spark, folder):
     rows = [(1, " ".join(words)), (2, " ".join(words[:90] + [f"other{i}" for i in range(10)]))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, folder).collect()] == [1]
+
+
+def test_repeated_passages_stay_in_one_document(spark, folder):
+    passage = " ".join(f"é{i}" for i in range(80))
+    docs = spark.createDataFrame([(i, f"{'ab'[i]} {passage} ö{i}") for i in range(2)], "doc_id bigint, text string").coalesce(1)
+    found = {r.doc_id: r.text for r in corpus_pipeline.repeated_text(spark, docs, folder).collect()}
+    assert found == {0: f"a {passage} ö0", 1: "b1"}

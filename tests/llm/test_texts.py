@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, decontaminate, language_model, near_duplicates, preferences, repeated_bytes, repeated_passages, repetition, suffixes
+from ledgerlens.session import work_folder
 
 
 def words(text, lower=False):
@@ -73,7 +74,7 @@ def test_runs_of_one_word_are_copies_at_any_length(spark):
 
 @pytest.mark.parametrize("most_kinds", [2000, 2])
 def test_repeated_bytes(spark, tmp_path, docs, texts, most_kinds, monkeypatch):
-    monkeypatch.setattr(repeated_bytes.repeated_spans, "__defaults__", (200, repeated_bytes.GRAMS, most_kinds))
+    monkeypatch.setattr(repeated_bytes.repeated_spans, "__defaults__", (200, repeated_bytes.GRAMS, most_kinds, False))
     docs.write.parquet(f"{tmp_path}/docs")
     data = {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(t[j : j + 200] for t in data.values() for j in range(len(t) - 199))
@@ -87,6 +88,52 @@ def test_repeated_bytes(spark, tmp_path, docs, texts, most_kinds, monkeypatch):
         assert bytes(d.kept) == bytes(a for a, g in zip(t, gone, strict=True) if not g)
 
 
+@pytest.mark.parametrize("most_kinds", [2000, 2])
+def test_first_of_repeated_strings_stays(spark, docs, texts, most_kinds, monkeypatch):
+    monkeypatch.setattr(repeated_bytes.repeated_spans, "__defaults__", (200, repeated_bytes.GRAMS, most_kinds, False))
+    # Made-up rows in which copies begin or end inside a character of two bytes.
+    known = {**texts, 60: "é" * 150, 61: "x" + "é" * 130 + "y", 62: "é" + texts[7][:250] + "ü", 63: "è" + texts[7][:250] + "ö"}
+    seen, expected = set(), {}
+    for i in sorted(known):
+        t = (known[i] or "").encode()
+        gone = bytearray(len(t))
+        for j in range(len(t) - 199):
+            if t[j : j + 200] in seen:
+                gone[j : j + 200] = b"\1" * 200
+            seen.add(t[j : j + 200])
+        at, kept = 0, ""
+        for char in known[i] or "":
+            size = len(char.encode())
+            kept += "" if all(gone[at : at + size]) else char
+            at += size
+        expected[i] = kept
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame([(i, t) for i, t in known.items() if i not in texts], "doc_id bigint, text string"))
+    found = repeated_bytes.without_repeats(rows, key="doc_id", keep_first=True).collect()
+    assert {r.doc_id: bytes(r.deduplicated.kept).decode() for r in found} == expected
+
+
+def test_repeats_do_not_depend_on_how_files_are_read(spark, docs, texts, monkeypatch):
+    """Executors that come or go between jobs change how files are split."""
+    folder = work_folder(spark, "split-docs")
+    docs.repartition(12).write.parquet(folder)
+    split, judged = "spark.sql.files.minPartitionNum", repeated_bytes._judged
+
+    def after_a_change(stretches):
+        spark.conf.set(split, "1")
+        return judged(stretches)
+
+    found = []
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    for change in (judged, after_a_change):
+        spark.conf.set(split, "12")
+        monkeypatch.setattr(repeated_bytes, "_judged", change)
+        rows = repeated_bytes.without_repeats(spark.read.parquet(folder)).collect()
+        found.append({r.doc_id: bytes(r.deduplicated.kept) for r in rows})
+    spark.conf.unset(split)
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert found[0] == found[1] and len(found[0]) == len(texts)
+
+
 def test_suffix_order_and_common_prefixes():
     draw = random.Random(1)
     for _ in range(300):
