@@ -34,11 +34,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the strings of 200 bytes that stand in more than one place."""
+    """All documents, without strings of 200 bytes that stand further ahead or in an earlier document."""
     into = free_name(docs, "deduplicated")
-    cut = without_repeats(docs, into)
-    # A cut may leave part of a character at its edge, which is replaced.
-    text = F.when(F.col(into)["n_removed"] > 0, F.make_valid_utf8(F.col(into)["kept"].cast("string"))).otherwise(F.col("text"))
+    cut = without_repeats(docs, into, keep_first=True)
+    text = F.when(F.col(into)["n_removed"] > 0, F.col(into)["kept"].cast("string")).otherwise(F.col("text"))
     cut = cut.withColumn("text", text).drop(into)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
