@@ -43,6 +43,8 @@ SEPARATORS = ENDS | np.isin(np.arange(256), list(b" \t"))
 FIELD_BITS, PART_BITS = 1 << 26, 1 << 15
 #: Ranges of prefixes: at least LEAST_RANGES, and one for so many runs.
 LEAST_RANGES, RUNS_PER_RANGE = 256, 200_000
+#: Keys that a task gathers before it sums up their counts and sends them on.
+HELD = 1_000_000
 
 
 @dataclass
@@ -72,26 +74,42 @@ def tokens_of(langs: pa.Array, texts: pa.Array) -> Iterator[tuple[pa.Array, Toke
         yield lang.dictionary_decode(), Tokens(T.mixed(w.hash ^ of_lang[lang.indices.to_numpy()[w.doc]]), ended + w.doc, w, data)
 
 
+def gathered(parts: Iterator[tuple]) -> Iterator[tuple[list, ...]]:
+    """Parts (tuples of arrays) put together until their first arrays have HELD elements."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= HELD:
+            yield tuple(zip(*held, strict=True))
+            held, size = [], 0
+    if size:
+        yield tuple(zip(*held, strict=True))
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, ascending, the place of one of each, and the sums of their counts."""
-    keys, first, back = np.unique(keys, return_index=True, return_inverse=True)
-    return keys, first, np.bincount(back, counts, len(keys)).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], order[first], np.add.reduceat(counts[order], first)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """lang, symbol, word and count of all words of docs (lang, text)."""
 
+    def counted(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for lang, t in tokens_of(batch.column(0), batch.column(1)):
+            symbol, at, n = np.unique(t.symbol, return_index=True, return_counts=True)
+            text = T.LOWER[t.data].tobytes()
+            word = [text[a:b] for a, b in zip(t.words.start[at].tolist(), t.words.end[at].tolist(), strict=True)]
+            yield symbol, n, lang.take(pa.array(t.words.doc[at])), pa.array(word, pa.binary())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for lang, t in tokens_of(batch.column(0), batch.column(1)):
-                symbol, at, n = np.unique(t.symbol, return_index=True, return_counts=True)
-                text = T.LOWER[t.data].tobytes()
-                word = [text[a:b] for a, b in zip(t.words.start[at].tolist(), t.words.end[at].tolist(), strict=True)]
-                parts.append((symbol, n, lang.take(pa.array(t.words.doc[at])), pa.array(word, pa.binary())))
-            if parts:
-                symbol, first, n = summed(*(np.concatenate([p[i] for p in parts]) for i in (0, 1)))
-                lang, word = (pa.concat_arrays([p[i] for p in parts]).take(pa.array(first)) for i in (2, 3))
+            for symbols, counts, langs, words in gathered(counted(batch)):
+                symbol, first, n = summed(np.concatenate(symbols), np.concatenate(counts))
+                lang, word = (pa.concat_arrays(x).take(pa.array(first)) for x in (langs, words))
                 yield pa.RecordBatch.from_arrays([lang, pa.array(symbol.view(np.int64)), word.cast(pa.string()), pa.array(n)], ["lang", "symbol", "word", "count"])
 
     found = docs.select("lang", "text").mapInArrow(run, "lang string, symbol bigint, word string, count bigint")
@@ -117,15 +135,17 @@ def marked(field: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def pair_counts(docs: DataFrame, frequent) -> DataFrame:
     """pair (a hash) and count of the neighbouring words that are both frequent."""
 
+    def counted(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, t in tokens_of(batch.column(0), batch.column(1)):
+            known = marked(frequent.value, t.symbol)
+            together = known[:-1] & known[1:] & T.whole(t.piece, 2)
+            yield np.unique(t.pairs()[:-1][together], return_counts=True)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-            for _, t in tokens_of(batch.column(0), batch.column(1)):
-                known = marked(frequent.value, t.symbol)
-                together = known[:-1] & known[1:] & T.whole(t.piece, 2)
-                parts.append(np.unique(t.pairs()[:-1][together], return_counts=True))
-            pair, _, n = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "count"])
+            for pairs, counts in gathered(counted(batch)):
+                pair, _, n = summed(np.concatenate(pairs), np.concatenate(counts))
+                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "count"])
 
     return docs.select("lang", "text").mapInArrow(run, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
 
@@ -151,19 +171,22 @@ def runs_of(t: Tokens, frequent: np.ndarray) -> np.ndarray:
 def long_phrases(docs: DataFrame, frequent, ranges: int, least: int) -> DataFrame:
     """symbols and count of all phrases of two words or more that occur `least` times or more."""
 
+    def counted(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, t in tokens_of(batch.column(0), batch.column(1)):
+            yield distinct_rows(runs_of(t, frequent.value))
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(np.zeros((0, LONGEST), np.uint64), np.zeros(0, np.int64))]
-            for _, t in tokens_of(batch.column(0), batch.column(1)):
-                parts.append(distinct_rows(runs_of(t, frequent.value)))
-            table, n = distinct_rows(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-            first = T.mixed(T.mixed(table[:, 0] * np.uint64(3) + table[:, 1]) * np.uint64(3) + table[:, 2]) % np.uint64(ranges)
-            order = np.argsort(first, kind="stable")
-            present, starts = np.unique(first[order], return_index=True)
-            length = (table > 0).sum(1)[order].tolist()
-            keys = [(tuple(row[:k]), c) for row, k, c in zip(table[order].tolist(), length, n[order].tolist(), strict=True)]
-            made = [pickle.dumps(CountAutomaton(keys[a:b]).states) for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int64)), pa.array(made, pa.binary())], ["range", "states"])
+            for tables, counts in gathered(counted(batch)):
+                table, n = distinct_rows(np.concatenate(tables), np.concatenate(counts))
+                range_ = T.mixed(T.mixed(table[:, 0] * np.uint64(3) + table[:, 1]) * np.uint64(3) + table[:, 2]) % np.uint64(ranges)
+                order = np.argsort(range_, kind="stable")
+                present, starts = np.unique(range_[order], return_index=True)
+                made = []
+                for some in np.split(order, starts[1:]):
+                    rows = zip(table[some].tolist(), (table[some] > 0).sum(1).tolist(), n[some].tolist(), strict=True)
+                    made.append(pickle.dumps(CountAutomaton((tuple(row[:k]), c) for row, k, c in rows).states))
+                yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int64)), pa.array(made, pa.binary())], ["range", "states"])
 
     def unite(rows: pa.Table) -> pa.Table:
         automata = []
