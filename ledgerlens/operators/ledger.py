@@ -130,10 +130,11 @@ def salted_account_labels(txn: DataFrame, salt: str, prefix: str = LABEL_PREFIX)
     return ranked.select("account_number", _label("position", "_total", prefix).alias("account"))
 
 
-def security_rows(txn: DataFrame, excluded: Sequence[str] = EXCLUDED_TYPES) -> DataFrame:
+def security_rows(txn: DataFrame, excluded: Sequence[str] = EXCLUDED_TYPES, also: Sequence[str] = ()) -> DataFrame:
     """Typed export rows that the cleaning keeps: a symbol and a type not excluded.
 
-    A null type is kept, because it is not one of the excluded names.
+    A null type is kept, because it is not one of the excluded names. ``also`` names
+    further columns of the export to keep as they are.
     """
     symbol = blank_to_null("symbol")
     kept_type = ~F.coalesce(F.col("transaction_type").isin(*excluded), F.lit(False))
@@ -148,6 +149,7 @@ def security_rows(txn: DataFrame, excluded: Sequence[str] = EXCLUDED_TYPES) -> D
         F.col("shares").cast(SHARES).alias("shares"),
         F.col("share_price").cast(PRICE).alias("share_price"),
         (-F.col("net_amount")).cast(MONEY).alias("net_amount"),
+        *also,
     ).where(F.col("symbol").isNotNull() & kept_type)
 
 
@@ -155,6 +157,7 @@ def ledger_rows(
     txn: DataFrame,
     labels: DataFrame | None = None,
     excluded: Sequence[str] = EXCLUDED_TYPES,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """The kept export rows with their account labels, before running positions.
 
@@ -164,7 +167,7 @@ def ledger_rows(
     """
     if labels is None:
         labels = account_labels(txn)
-    return security_rows(txn, excluded).join(labels, "account_number").select(*ROW_COLUMNS)
+    return security_rows(txn, excluded, also).join(labels, "account_number").select(*ROW_COLUMNS, *also)
 
 
 def clean_ledger(

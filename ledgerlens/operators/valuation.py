@@ -101,6 +101,15 @@ def value_intervals(
     )
 
 
+def value_on_days(intervals: DataFrame, days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Holdings valued on some days of their account only (days: account, date), where their stock has a close."""
+    asked = days.select("account", "date", F.trunc("date", "month").alias("_month"))
+    held = interval_months(intervals).join(asked, ["account", "_month"]).where(F.col("date").between(F.col("valid_from"), F.col("valid_to")))
+    return held.join(prices.select("stock", "date", "price_close"), ["stock", "date"]).select(
+        "account", "stock", "date", "count", "cost_basis", "price_close", (F.col("count") * F.col("price_close")).cast(VALUE).alias("market_value")
+    )
+
+
 def valued_holdings(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Daily holdings on days their stock has a stored close, valued at that close."""
     return value_intervals(holding_intervals(ledger), prices)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import (
     activity,
     approx,
+    as_known,
     attribution,
     households,
     ledger as ledger_ops,
@@ -36,7 +37,7 @@ from ledgerlens.operators.valuation import (
 )
 from ledgerlens.operators.valuation import account_daily_totals as account_daily_totals_op
 from ledgerlens.operators.valuation import history_from_intervals
-from ledgerlens.operators.valuation import stored_prices, value_intervals, valued_holdings as valued_holdings_op
+from ledgerlens.operators.valuation import stored_prices, valued_holdings as valued_holdings_op
 from ledgerlens.plans import portfolio
 from ledgerlens.session import checkpoint_root, work_folder
 from ledgerlens.sources import tables
@@ -70,12 +71,21 @@ def _rows(spark: SparkSession, folder: str, labels: DataFrame | None = None) ->
     return ledger_ops.ledger_rows(txn, labels if labels is not None else ledger_ops.account_labels(txn))
 
 
+#: What holdings read of the ledger.
+HOLDING_INPUT = ("account", "symbol", "trade_date", "shares", "net_amount")
+
+
 def _stored_ledger(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
-    """The labelled ledger rows written once to the checkpoint folder, for jobs that read
+    """What holdings read of the labelled ledger rows, written once, for jobs that read
     them several times (holdings, calendar bounds, symbol list), so they are not
     recomputed. Holdings build their own end-of-day totals, so no running totals."""
-    checkpoint_root(spark)
-    return _rows(spark, folder, labels).checkpoint(eager=True)
+    return _written(_rows(spark, folder, labels).select(*HOLDING_INPUT), "ledger-rows")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +101,13 @@ def _wide(spark: SparkSession, folder: str, labels: DataFrame | None = None) ->
     return history_from_intervals(intervals, _prices(spark, folder))
 
 
+def _intervals_and_prices(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, tuple]:
+    """Holding intervals, stored closes, and the first and last day of the calendar that holdings span."""
+    ledger = _stored_ledger(spark, folder)
+    bounds = holdings_ops.calendar_bounds(ledger)
+    return holdings_ops.holding_intervals(ledger, bounds), _prices(spark, folder), bounds
+
+
 def _requests(spark: SparkSession, folder: str, labels: DataFrame) -> DataFrame:
     return returns.requests_for_accounts(tables.period_requests(spark, folder), labels)
 
@@ -115,7 +132,7 @@ def salted_account_labels(spark: SparkSession, folder: str, salt: str = SALT) ->
 
 def daily_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """End-of-day holdings; ledger rows without a trade day go to a quarantine table."""
-    ledger = _stored_ledger(spark, folder)
+    ledger = _written(_rows(spark, folder), "ledger-rows")
     publish_table(ledger_ops.undated_ledger_rows(ledger), work_folder(spark, "daily-holdings"), "undated_ledger_rows")
     return daily_holdings_op(ledger)
 
@@ -142,11 +159,25 @@ def build_portfolio_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    """Chart rows of each account's ten heaviest holdings; only those are valued day by day."""
-    intervals, prices = holdings_ops.holding_intervals(_stored_ledger(spark, folder)), _prices(spark, folder)
-    heaviest = ranking.heaviest_holdings(value_intervals(intervals, prices))
-    kept = intervals.join(heaviest, ["account", "stock"])
-    return ranking.chart_rows(value_intervals(kept, prices, of_holding=["final_value"]))
+    return ranking.top_holdings(*_intervals_and_prices(spark, folder))
+
+
+def history_as_known(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
+    """All versions of the portfolio history, each with the days on which it was the known one."""
+    txn = _txn(spark, folder)
+    rows = ledger_ops.ledger_rows(txn, labels if labels is not None else ledger_ops.account_labels(txn), also=["exported_at"])
+    ledger = _written(rows.select(*HOLDING_INPUT, F.to_date("exported_at").alias("known_on")), "ledger-rows")
+    return as_known.history_as_known(ledger, _prices(spark, folder)).select(
+        "account", "date", "known_from", "known_until", "daily_market_value", "daily_cost_basis", "profit"
+    )
+
+
+def return_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns as they stood when they were asked for, beside the same returns on all data received since."""
+    labels = _labels(spark, folder)
+    asked = tables.period_requests(spark, folder).select("request_id", F.to_date("requested_at").alias("asked_on"))
+    requests = _requests(spark, folder, labels).join(asked, "request_id")
+    return as_known.return_restatements(history_as_known(spark, folder, labels), requests)
 
 
 def holdings_as_of(spark: SparkSession, folder: str, as_of: str = "2024-06-28") -> DataFrame:
@@ -267,11 +298,12 @@ def allocation_by_security_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_end_statements(spark: SparkSession, folder: str) -> DataFrame:
-    return positions.month_end_statements(_valued(spark, folder), tables.securities(spark, folder))
+    intervals, prices, bounds = _intervals_and_prices(spark, folder)
+    return positions.month_end_statements(intervals, prices, tables.securities(spark, folder), bounds)
 
 
 def holding_profit_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return positions.holding_profit_latest(_valued(spark, folder))
+    return positions.holding_profit_latest(*_intervals_and_prices(spark, folder))
 
 
 # -- activity -----------------------------------------------------------------------------
@@ -510,7 +542,7 @@ def ledger_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     for y in years + years[:1]:
         # Files outside a year's folder have none.
         store.merge(incoming.where(F.col("file_year").eqNullSafe(y)).select(*LEDGER_MERGE_COLUMNS))
-    return store.read().select(*LEDGER_MERGE_COLUMNS)
+    return (store.read() or lines.limit(0)).select(*LEDGER_MERGE_COLUMNS)
 
 
 # DuckDB statement of the salted labels the job above returns.

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# One CSV record: quoted cells may span lines; ends at a line break or the end.
-RECORD_PATTERN = r'((?:"(?:[^"]|"")*+"|[^"\r\n]++)*+)(?:\r\n|\n|\r|$)'
+# One CSV record: quoted cells may span lines; ends at LF, CRLF or the end. A carriage return alone is text.
+RECORD_PATTERN = r'((?:"(?:[^"]|"")*+"|[^"\r\n]++|\r(?!\n))*+)(?:\r\n|\n|$)'
 # One cell of a record with a comma put before it: a quoted cell or a run without commas.
 CELL_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
 

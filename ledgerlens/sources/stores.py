@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.valuation import stored_prices
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
@@ -43,9 +43,12 @@ class PriceStore:
         self.spark = spark
         self.path = f"{root.rstrip('/')}/prices"
 
-    def read(self) -> DataFrame | None:
-        stored = _read_or_none(self.spark, self.path)
-        return None if stored is None else stored.select("stock", "date", "price_close", "fetched_on")
+    def read(self) -> DataFrame:
+        """The stored closes; none if nothing was loaded."""
+        stored = read_or_none(self.spark, self.path)
+        if stored is None:
+            return self.spark.createDataFrame([], "stock string, date date, price_close decimal(12,4), fetched_on date")
+        return stored.select("stock", "date", "price_close", "fetched_on")
 
     def load(self, quotes: DataFrame) -> None:
         """Add the batch's keys that are not stored yet, with their first fetch's close.
@@ -55,7 +58,7 @@ class PriceStore:
         stores what loading them one by one would.
         """
         batch = stored_prices(quotes).withColumn("year", F.year("date"))
-        current = _read_or_none(self.spark, self.path)
+        current = read_or_none(self.spark, self.path)
         if current is not None:
             batch = batch.join(current.select("year", "stock", "date"), ["year", "stock", "date"], "left_anti")
         batch.write.mode("append").partitionBy("year").parquet(self.path)
@@ -83,7 +86,7 @@ class LedgerStore:
         self.loaded = f"{root.rstrip('/')}/loaded_files"
 
     def _next_batch(self) -> int:
-        record = _read_or_none(self.spark, self.loaded)
+        record = read_or_none(self.spark, self.loaded)
         if record is None:
             return 1
         last = record.agg(F.max("batch")).first()[0]
@@ -106,8 +109,8 @@ class LedgerStore:
         return batch
 
     def read(self) -> DataFrame | None:
-        """The merged table: per key, the row of the latest segment."""
-        segments = _read_or_none(self.spark, self.segments)
+        """The merged table: per key, the row of the latest segment. None if no line was ever merged."""
+        segments = read_or_none(self.spark, self.segments)
         if segments is None:
             return None
         payload = [c for c in segments.columns if c not in (*LEDGER_KEY, "batch")]
@@ -117,7 +120,7 @@ class LedgerStore:
         return latest.select(*LEDGER_KEY, "_row.*")
 
     def loaded_files(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.loaded)
+        return read_or_none(self.spark, self.loaded)
 
 
 def _version() -> str:

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +28,11 @@ from ledgerlens.operators.holdings import calendar_bounds, holding_intervals
 from ledgerlens.operators.ledger import account_labels, distinct_account_numbers, ledger_rows
 from ledgerlens.operators.valuation import portfolio_history_wide, stored_prices, value_intervals
 from ledgerlens.session import work_folder
+from ledgerlens.sources.stores import read_or_none
 from ledgerlens.streaming.upserts import file_stream
 
 WIDE_COLUMNS = ("account", "date", "daily_market_value", "daily_cost_basis", "profit")
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+WIDE_SCHEMA = "account string, date date, daily_market_value decimal(38,10), daily_cost_basis decimal(38,10), profit decimal(38,10)"
 
 
 class StreamingHistory:
@@ -54,17 +46,17 @@ class StreamingHistory:
         self.restated_path = f"{root}/restated"
 
     def _written(self, path: str, batch_id: int, kind: str | None = None) -> bool:
-        done = _read(self.spark, path)
+        done = read_or_none(self.spark, path)
         same = F.col("_batch") == batch_id
         return done is not None and not done.where(same if kind is None else same & (F.col("_kind") == kind)).isEmpty()
 
     def _lines(self) -> DataFrame | None:
-        lines = _read(self.spark, self.lines_path)
+        lines = read_or_none(self.spark, self.lines_path)
         return None if lines is None else lines.drop("_batch")
 
     def restate(self, touched: DataFrame | None, batch_id: int, kind: str) -> None:
         """Recompute the daily totals of the ``touched`` account numbers (all if None)."""
-        lines, quotes, done = self._lines(), _read(self.spark, self.quotes_path), _read(self.spark, self.restated_path)
+        lines, quotes, done = self._lines(), read_or_none(self.spark, self.quotes_path), read_or_none(self.spark, self.restated_path)
         if lines is None or quotes is None:
             return
         prices = stored_prices(quotes)
@@ -115,7 +107,9 @@ class StreamingHistory:
 
     def read(self) -> DataFrame:
         """Per account, the rows of its latest restatement, with labels attached."""
-        restated = self.spark.read.parquet(self.restated_path)
+        restated = read_or_none(self.spark, self.restated_path)
+        if restated is None:
+            return self.spark.createDataFrame([], WIDE_SCHEMA)
         latest = restated.groupBy("account_number").agg(F.max_by("_mark", "_turn").alias("_mark"))
         history = self.spark.read.parquet(self.history_path).join(latest, ["account_number", "_mark"])
         labels = account_labels(self._lines())

@@ -27,6 +27,7 @@ from ledgerlens.operators.ledger import ACCOUNT_LABELS_SQL, EXCLUDED_TYPES, MONE
 from ledgerlens.session import work_folder
 from ledgerlens.sources import tables
 from ledgerlens.sources.csv_exports import parse_export_files
+from ledgerlens.sources.stores import read_or_none
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType, max_files: int = 64) -> DataFrame:
@@ -39,12 +40,13 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructTy
 
 
 class KeyedTable:
-    """Target of the upserts: append-only segments, read as the latest row per key."""
+    """Target of the upserts: append-only segments of rows like those given, read as the latest row per key."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
+    def __init__(self, path: str, keys: Sequence[str], rows: DataFrame):
+        self.spark = rows.sparkSession
         self.path = path
         self.keys = list(keys)
+        self.schema = rows.schema
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
@@ -52,7 +54,9 @@ class KeyedTable:
         ).parquet(self.path)
 
     def read(self, columns: Sequence[str]) -> DataFrame:
-        stored = self.spark.read.parquet(self.path)
+        stored = read_or_none(self.spark, self.path)
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema).select(*columns)
         payload = [c for c in columns if c not in self.keys]
         latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), "_batch").alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*columns)
@@ -112,8 +116,9 @@ def stream_ledger_positions(spark: SparkSession, folder: str, pattern: str = "tx
     root = work or work_folder(spark, "positions")
     schema = tables.transactions(spark, folder).schema
     lines = file_stream(spark, folder, pattern, schema)
-    target = KeyedTable(spark, f"{root}/positions", ["account_number", "symbol"])
-    run_upsert(ledger_positions_stream(lines), target, f"{root}/checkpoint")
+    positions = ledger_positions_stream(lines)
+    target = KeyedTable(f"{root}/positions", ["account_number", "symbol"], positions)
+    run_upsert(positions, target, f"{root}/checkpoint")
     state = target.read(
         ["account_number", "symbol", "_shares", "_null_shares", "_amount", "_null_amount", "last_trade_date", "trade_count"]
     )
@@ -140,7 +145,7 @@ def stream_quote_upsert(spark: SparkSession, folder: str, pattern: str = "daily_
         F.max(F.struct("fetched_at", "close", "volume", "open", "high", "low")).alias("_q")
     )
     flat = latest.select("symbol", "quote_date", *[F.col(f"_q.{c}").alias(c) for c in QUOTE_COLUMNS[2:]])
-    target = KeyedTable(spark, f"{root}/quotes", ["symbol", "quote_date"])
+    target = KeyedTable(f"{root}/quotes", ["symbol", "quote_date"], flat)
     run_upsert(flat, target, f"{root}/checkpoint")
     return target.read(QUOTE_COLUMNS)
 
@@ -171,7 +176,7 @@ def stream_daily_account_flows(
         "rows",
         F.when(F.col("_nulls") == 0, F.col("_sum")).cast(MONEY).alias("net_amount"),
     )
-    target = KeyedTable(spark, f"{root}/flows", ["account_number", "trade_day", "kind"])
+    target = KeyedTable(f"{root}/flows", ["account_number", "trade_day", "kind"], final)
     run_upsert(final, target, f"{root}/checkpoint")
     return target.read(FLOW_COLUMNS)
 
@@ -185,12 +190,10 @@ def stream_export_file_ingest(
     """Parse export files as they arrive, each file name once, with the batch quarantines.
 
     Each micro-batch parses its files and appends rows, bad files and bad records to
-    tables numbered by the batch id. A read keeps, per file name, only the rows of the
-    first batch that carried it, so a file delivered again adds nothing and a batch
-    replayed after a stop is not doubled.
+    tables numbered by the batch id, which `ingested` reads. Returns the rows.
     """
     root = work or work_folder(spark, "export-ingest")
-    schema = tables.export_files(spark, folder).schema
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
     files = file_stream(spark, folder, pattern, schema, max_files=1)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -209,16 +212,28 @@ def stream_export_file_ingest(
         .start()
     )
     query.awaitTermination()
-    seen = spark.read.parquet(f"{root}/seen_files").groupBy("file_name").agg(F.min("_batch").alias("_batch"))
-    rows = spark.read.parquet(f"{root}/rows").join(
-        seen.withColumnRenamed("file_name", "source_file"), ["source_file", "_batch"]
-    )
-    return rows.dropDuplicates(["source_file", "row_seq"]).select(*INGEST_COLUMNS)
+    none = parse_export_files(spark.createDataFrame([], schema)).rows
+    return (ingested(spark, root, "rows") or none).select(*INGEST_COLUMNS)
+
+
+def ingested(spark: SparkSession, work: str, table: str) -> DataFrame | None:
+    """What the export ingest stored below ``work``: rows, quarantined_files or quarantined_records.
+
+    Per file name, only the first batch that carried it counts, so a file delivered again
+    adds nothing, and a batch replayed after a stop is not doubled. None before any file came.
+    """
+    seen, stored = (read_or_none(spark, f"{work}/{name}") for name in ("seen_files", table))
+    if seen is None or stored is None:
+        return None
+    first = seen.groupBy(F.col("file_name").alias("source_file")).agg(F.min("_batch").alias("_batch"))
+    key = [c for c in ("source_file", "row_seq") if c in stored.columns]
+    return stored.join(first, ["source_file", "_batch"]).drop("_batch").dropDuplicates(key)
 
 
 __all__ = [
     "KeyedTable",
     "file_stream",
+    "ingested",
     "run_upsert",
     "stream_daily_account_flows",
     "stream_export_file_ingest",
