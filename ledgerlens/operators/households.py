@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ledger import ACCOUNT_LABELS_SQL
+from ledgerlens.operators.positions import MONTH_END_STATEMENTS_SQL
 from ledgerlens.operators.returns import dietz_sql
 from ledgerlens.operators.valuation import PORTFOLIO_HISTORY_WIDE_SQL, TOTAL
 
@@ -42,6 +43,36 @@ def value_by_account_type(wide: DataFrame, labels: DataFrame, accounts: DataFram
     )
 
 
+SPLITS = ("household", "account_type", "security_type")
+
+
+def value_rollup(statements: DataFrame, labels: DataFrame, accounts: DataFrame, securities: DataFrame) -> DataFrame:
+    """Month-end value and basis in all eight ways of splitting them by household, account type and security type.
+
+    statements has one row per month, account and stock. by_* tell what a row is split by;
+    other columns are null. Accounts missing from the master have no household and, like
+    stocks missing from the securities, the type 'Unknown'. accounts and stocks are
+    distinct counts, so they don't add up over the rows of a month.
+    """
+    homes = _master_by_label(labels, accounts, ["household_id", "account_type"]).drop("account_number")
+    kinds = securities.select(F.col("symbol").alias("stock"), "security_type")
+    rows = statements.join(homes, "account", "left").join(kinds, "stock", "left").select(
+        "month", "account", "stock", "market_value", "cost_basis", F.col("household_id").alias("household"),
+        *[F.coalesce(c, F.lit("Unknown")).alias(c) for c in ("account_type", "security_type")],
+    )
+    ways = [[c for i, c in enumerate(SPLITS) if way >> i & 1] for way in range(1 << len(SPLITS))]
+    totals = rows.groupingSets([["month", *way] for way in ways], "month", *SPLITS).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in SPLITS],
+        F.sum("market_value").cast(TOTAL).alias("market_value"),
+        F.sum("cost_basis").cast("decimal(38,2)").alias("cost_basis"),
+        F.count_distinct("account").alias("accounts"),
+        F.count_distinct("stock").alias("stocks"),
+    )
+    return totals.withColumnRenamed("household", "household_id").select(
+        "month", *[f"by_{c}" for c in SPLITS], "household_id", "account_type", "security_type", "market_value", "cost_basis", "accounts", "stocks"
+    )
+
+
 _HOUSEHOLD_DAILY_VALUE_TEMPLATE = """
 WITH wide AS ({wide}), labels AS ({labels})
 SELECT a.household_id, w.date,
@@ -71,6 +102,17 @@ HOUSEHOLD_DAILY_VALUE_SQL = _HOUSEHOLD_DAILY_VALUE_TEMPLATE.format(
 VALUE_BY_ACCOUNT_TYPE_SQL = _VALUE_BY_ACCOUNT_TYPE_TEMPLATE.format(
     wide=PORTFOLIO_HISTORY_WIDE_SQL, labels=ACCOUNT_LABELS_SQL
 )
+VALUE_ROLLUP_SQL = f"""
+WITH labels AS ({ACCOUNT_LABELS_SQL}), statements AS ({MONTH_END_STATEMENTS_SQL}),
+r AS (SELECT m.*, a.household_id AS home, coalesce(a.account_type, 'Unknown') AS kind, coalesce(s.security_type, 'Unknown') AS security
+      FROM statements m JOIN labels l ON l.account = m.account
+      LEFT JOIN accounts a ON trim(a.account_number) = l.account_number LEFT JOIN securities s ON s.symbol = m.stock)
+SELECT month, grouping(home) = 0 AS by_household, grouping(kind) = 0 AS by_account_type, grouping(security) = 0 AS by_security_type,
+       home AS household_id, kind AS account_type, security AS security_type,
+       CAST(sum(market_value) AS DECIMAL(38,10)) AS market_value, CAST(sum(cost_basis) AS DECIMAL(38,2)) AS cost_basis,
+       count(DISTINCT account) AS accounts, count(DISTINCT stock) AS stocks
+FROM r GROUP BY month, CUBE (home, kind, security)
+"""
 HOUSEHOLD_YEARLY_RETURNS_SQL = f"""
 SELECT household_id, year, start_value, end_value, flow_total, dietz_return FROM ({dietz_sql(
     "SELECT household_id, CAST(year(date) AS INTEGER) AS year, date, market_value AS v, cost_basis AS b "

@@ -25,6 +25,7 @@ from ledgerlens.operators import (
     ranking,
     reconciliation,
     returns,
+    transfers,
 )
 from ledgerlens.operators import holdings as holdings_ops
 from ledgerlens.operators.holdings import daily_holdings as daily_holdings_op
@@ -101,9 +102,9 @@ def _wide(spark: SparkSession, folder: str, labels: DataFrame | None = None) ->
     return history_from_intervals(intervals, _prices(spark, folder))
 
 
-def _intervals_and_prices(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, tuple]:
+def _intervals_and_prices(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> tuple[DataFrame, DataFrame, tuple]:
     """Holding intervals, stored closes, and the first and last day of the calendar that holdings span."""
-    ledger = _stored_ledger(spark, folder)
+    ledger = _stored_ledger(spark, folder, labels)
     bounds = holdings_ops.calendar_bounds(ledger)
     return holdings_ops.holding_intervals(ledger, bounds), _prices(spark, folder), bounds
 
@@ -249,6 +250,19 @@ def household_yearly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return returns.household_yearly_returns(household_daily_value(spark, folder))
 
 
+def household_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdrawals paired with the deposits that the same money made in another account of the household."""
+    return transfers.household_transfers(merge_overlapping_exports(spark, folder), tables.accounts(spark, folder))
+
+
+def value_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end value by household, account type and security type, with all subtotals."""
+    labels = _labels(spark, folder)
+    intervals, prices, bounds = _intervals_and_prices(spark, folder, labels)
+    statements = positions.month_end_statements(intervals, prices, tables.securities(spark, folder), bounds)
+    return households.value_rollup(statements, labels, tables.accounts(spark, folder), tables.securities(spark, folder))
+
+
 def value_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
     labels = _labels(spark, folder)
     return households.value_by_account_type(_wide(spark, folder, labels), labels, tables.accounts(spark, folder))
