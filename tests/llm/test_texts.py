@@ -260,11 +260,30 @@ def test_quality_on_held_out_rows(spark):
     assert {round(r.score, 6) for r in alone.collect()} == {preferences.CUT}
 
 
+def test_quality_that_only_words_tell(spark):
+    """Made-up texts with the same lengths, marks and repetitions; bad ones use other words."""
+    draw = random.Random(8)
+    syllables = ["ba", "du", "ki", "lo", "me", "nu", "pa", "ri", "so", "te"]
+    names = [a + b + c for a in syllables for b in syllables for c in syllables[:4]]
+    draw.shuffle(names)
+    own, common = {0: names[:60], 1: names[60:120]}, names[120:]
+    say = lambda label: ", ".join(" ".join(draw.choice(own[label] if draw.random() < 0.3 else common) for _ in range(8)) for _ in range(5)) + "."
+    docs = spark.createDataFrame([(i, say(int(i % 3 > 0)), "x") for i in range(900)], "doc_id bigint, text string, Score string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(500)], "doc_id bigint, quality int")
+    found = preferences.score_quality(docs, labels).where("doc_id >= 500").collect()
+    assert len(found) == 400 and found[0].asDict().keys() == {"doc_id", "score", "predicted"}
+    assert sum(r.predicted == int(r.doc_id % 3 > 0) for r in found) >= 380
+    assert all(r.predicted == int(r.score >= 0.3) for r in found)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
     assert repeated_passages.without_copied_passages(none).count() == 0
     assert repeated_bytes.without_repeats(none).count() == 0
     assert repetition.repetition_profile(none).count() == 0
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) quality")
+    assert preferences.score_quality(none, labels).count() == 0
+    assert preferences.score_quality(docs, labels.limit(0)).count() == docs.count()
     assert language_model.score_texts(docs, none).where("n_known = 0").count() == docs.count()
     assert decontaminate.find_benchmark_text(docs, none.selectExpr("doc_id item_id", "text"), "hits").count() == docs.count()
