@@ -51,3 +51,7 @@ def test_long_threads_and_repeated_rows(spark):
     assert {i: r.n_turns for i, r in found.items()} == {1: 150, 2: 2}
     loss = "".join(f"turn {i}" for i in range(1, 150, 2))
     assert (found[1].loss_chars, found[1].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    turns = [("assistant" if i % 2 else "user", f"turn {i}") for i in range(150)]
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    assert found[1].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+    assert found[1].formatted_chars == sum(len(f"<|{role}|>\n{text}<|end|>\n") for role, text in turns)

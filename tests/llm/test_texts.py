@@ -155,6 +155,26 @@ def test_repetition_profile(docs, texts):
         assert (p.n_words, p.word_chars, p.n_symbols, p.n_dup_lines, p.n_repeat_words) == expected
 
 
+def test_verdicts_on_repetition(spark):
+    """Made-up texts on both sides of each rule."""
+    say = lambda name, n: [f"{name}{i}" for i in range(n)]
+    cases = {
+        1: say("a", 19), 2: say("a", 20), 3: say("a", 100) + say("b", 8) * 2, 4: say("a", 50) + say("b", 12) * 2,
+        5: say("a", 60) + ["|#|"] * 30, 6: say("a", 200) + say("b", 7) * 2, 7: [],
+    }
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in cases.items()], "doc_id bigint, text string")
+    p = F.col("profile")
+    rows = repetition.repetition_profile(docs).select("doc_id", "profile", repetition.fails_base_rules(p).alias("failed"), repetition.passes_rules(p).alias("kept")).collect()
+    for r in rows:
+        w = cases[r.doc_id]
+        longest = max((n for n in range(len(w)) for i in range(len(w) - n) for j in range(i + 1, len(w) - n + 1) if w[i : i + n] == w[j : j + n]), default=0)
+        again = {k for i in range(len(w) - 7) for j in range(len(w) - 7) if i != j and w[i : i + 8] == w[j : j + 8] for k in range(i, i + 8)}
+        failed = len(w) < 20 or 100 * len(again) > 30 * len(w)
+        assert (r.profile.longest_repeat, r.failed) == (longest, failed), r.doc_id
+        assert not (r.failed and r.kept)
+    assert {r.doc_id for r in rows if r.kept} >= {2, 3, 6} and not {r.doc_id for r in rows if r.kept} & {1, 4, 5, 7}
+
+
 def test_encoding_equals_the_public_library(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
