@@ -15,13 +15,31 @@ from ledgerlens.operators.valuation import PORTFOLIO_HISTORY_WIDE_SQL, VALUE, VA
 MARKER_DAY = "2022-01-01"
 
 
-def heaviest_holdings(intervals: DataFrame, prices: DataFrame, bounds, n: int = 10) -> DataFrame:
-    """Each account's holdings ranked n or better by weight, with their final value.
+def _heaviest(per_holding: DataFrame, n: int) -> DataFrame:
+    """Each account's holdings ranked n or better by final_value times _rows; ties share a rank."""
+    # Narrow types keep all decimals of the product, so close weights don't tie.
+    weight = F.col("final_value").cast("decimal(29,10)") * F.col("_rows").cast("decimal(7,0)")
+    ranked = per_holding.withColumn("_rank", F.rank().over(Window.partitionBy("account").orderBy(F.desc(weight))))
+    return ranked.where(F.col("_rank") <= n).select("account", "stock", "final_value")
+
 
-    A holding's weight is its market value on its last valued day times its number of
-    valued days. Ties share a rank. Every holding is laid over the whole calendar, whose
-    bounds are given, so it is valued on all days with a close of its stock: one row for
-    each stock and the interval around its last close are enough to rank all holdings.
+def top_holdings(valued: DataFrame, n: int = 10, marker: str = MARKER_DAY) -> DataFrame:
+    """Chart rows of each account's n heaviest holdings, from any valued holdings.
+
+    A holding's weight is its market value on its last date times its number of rows.
+    """
+    per_holding = valued.groupBy("account", "stock").agg(
+        F.max_by("market_value", "date").cast(VALUE).alias("final_value"), F.count(F.lit(1)).alias("_rows")
+    )
+    return chart_rows(valued.join(_heaviest(per_holding, n), ["account", "stock"]), marker)
+
+
+def top_holdings_of_intervals(intervals: DataFrame, prices: DataFrame, bounds, n: int = 10, marker: str = MARKER_DAY) -> DataFrame:
+    """The same chart rows, valuing only the heaviest holdings day by day.
+
+    Every holding is laid over the whole calendar, whose bounds are given, so it is valued
+    on all days with a close of its stock. One row for each stock and the interval around
+    its last close are enough to rank all holdings.
     """
     last = prices.where(F.col("date").between(*bounds)).groupBy("stock").agg(
         F.max(F.struct("date", "price_close")).alias("_last"), F.count(F.lit(1)).alias("_rows")
@@ -30,15 +48,7 @@ def heaviest_holdings(intervals: DataFrame, prices: DataFrame, bounds, n: int =
     per_holding = intervals.join(last, "stock").where(on_last_day).withColumn(
         "final_value", (F.col("count") * F.col("_last.price_close")).cast(VALUE)
     )
-    # Narrow types keep all decimals of the product, so close weights don't tie.
-    weight = F.col("final_value").cast("decimal(29,10)") * F.col("_rows").cast("decimal(7,0)")
-    ranked = per_holding.withColumn("_rank", F.rank().over(Window.partitionBy("account").orderBy(F.desc(weight))))
-    return ranked.where(F.col("_rank") <= n).select("account", "stock", "final_value")
-
-
-def top_holdings(intervals: DataFrame, prices: DataFrame, bounds, n: int = 10, marker: str = MARKER_DAY) -> DataFrame:
-    """Chart rows of each account's n heaviest holdings; only those are valued day by day."""
-    kept = intervals.join(heaviest_holdings(intervals, prices, bounds, n), ["account", "stock"])
+    kept = intervals.join(_heaviest(per_holding, n), ["account", "stock"])
     return chart_rows(value_intervals(kept, prices, of_holding=["final_value"]), marker)
 
 

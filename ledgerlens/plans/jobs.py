@@ -160,7 +160,7 @@ def build_portfolio_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.top_holdings(*_intervals_and_prices(spark, folder))
+    return ranking.top_holdings_of_intervals(*_intervals_and_prices(spark, folder))
 
 
 def history_as_known(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
