@@ -7,6 +7,8 @@ write tables put them in a fresh folder under the session's ``spark.checkpoint.d
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerlens.operators import (
     approx,
     as_known,
     attribution,
+    exposures,
     households,
     ledger as ledger_ops,
     lots,
@@ -24,7 +27,10 @@ from ledgerlens.operators import (
     quality,
     ranking,
     reconciliation,
+    replaced,
     returns,
+    scenarios,
+    suggestions,
     transfers,
 )
 from ledgerlens.operators import holdings as holdings_ops
@@ -279,6 +285,26 @@ def index_equivalent_value(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.index_equivalent_value(wide, prices, holdings_ops.calendar_bounds(ledger)[1])
 
 
+def simulated_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What present holdings would have lost on all past trading days; the loss of every account and day is written as a table."""
+    intervals, prices, (_, last_day) = _intervals_and_prices(spark, folder)
+    worth = _written(scenarios.present_worth(intervals, prices, last_day), "present-worth")
+    root = work_folder(spark, "simulated-losses")
+    publish_table(scenarios.scenario_losses(worth, market.security_price_returns(prices), last_day), root, "scenario_losses")
+    return scenarios.simulated_losses(worth, read_published(spark, root, "scenario_losses"))
+
+
+def return_sources(spark: SparkSession, folder: str, funds: Sequence[str] = exposures.FUNDS) -> DataFrame:
+    """How strongly each account's daily returns follow a few broad funds."""
+    moves = market.security_price_returns(_prices(spark, folder))
+    return exposures.return_sources(account_daily_returns(spark, folder), moves, funds)
+
+
+def symbol_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely securities for symbols that the security master lacks."""
+    return suggestions.symbol_suggestions(_txn(spark, folder), tables.securities(spark, folder))
+
+
 def price_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     corrected = attribution.corrected_prices(tables.quotes(spark, folder))
     return attribution.price_correction_impact(holding_intervals(spark, folder), _prices(spark, folder), corrected)
@@ -492,20 +518,31 @@ def merge_overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, root, "txn_export")
 
 
+def _lots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, str]:
+    """The ledger without transactions that several exports repeat, its realised gains, and the folder they are written to."""
+    root = work_folder(spark, "lots")
+    checkpoint_root(spark)
+    ledger = ledger_ops.ledger_rows(overlaps.merge_overlapping_exports(_txn(spark, folder))).checkpoint(eager=True)
+    publish_table(lots.realized_lot_gains(ledger), root, "realized_lot_gains")
+    return ledger, read_published(spark, root, "realized_lot_gains"), root
+
+
 def realized_lot_gains(spark: SparkSession, folder: str) -> DataFrame:
     """Gains of all sales over the purchases they used up, transactions in several exports counted once.
 
     The gains and the lots still open are written as tables.
     """
-    root = work_folder(spark, "lots")
-    checkpoint_root(spark)
-    ledger = ledger_ops.ledger_rows(overlaps.merge_overlapping_exports(_txn(spark, folder))).checkpoint(eager=True)
-    publish_table(lots.realized_lot_gains(ledger), root, "realized_lot_gains")
-    gains = read_published(spark, root, "realized_lot_gains")
+    ledger, gains, root = _lots(spark, folder)
     publish_table(lots.open_lots(ledger, gains), root, "open_lots")
     return gains
 
 
+def replaced_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Losses whose shares the account bought again within 30 days, which a tax report must not count."""
+    ledger, gains, _ = _lots(spark, folder)
+    return replaced.replaced_losses(ledger, gains)
+
+
 def portfolio_from_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """From raw export files to the four portfolio tables; returns the portfolio history.
 

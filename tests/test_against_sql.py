@@ -16,6 +16,8 @@ from ledgerlens.operators import (
     quality,
     ranking,
     returns,
+    scenarios,
+    suggestions,
     valuation,
 )
 from ledgerlens.plans import jobs
@@ -53,6 +55,8 @@ CASES = {
     "household_daily_value": (jobs.household_daily_value, households.HOUSEHOLD_DAILY_VALUE_SQL),
     "household_yearly_returns": (jobs.household_yearly_returns, households.HOUSEHOLD_YEARLY_RETURNS_SQL),
     "value_rollup": (jobs.value_rollup, households.VALUE_ROLLUP_SQL),
+    "symbol_suggestions": (jobs.symbol_suggestions, suggestions.SYMBOL_SUGGESTIONS_SQL),
+    "simulated_losses": (jobs.simulated_losses, scenarios.SIMULATED_LOSSES_SQL),
     "value_by_account_type": (jobs.value_by_account_type, households.VALUE_BY_ACCOUNT_TYPE_SQL),
     "negative_position_alerts": (jobs.negative_position_alerts, positions.NEGATIVE_POSITION_ALERTS_SQL),
     "closed_positions": (jobs.closed_positions, positions.CLOSED_POSITIONS_SQL),
