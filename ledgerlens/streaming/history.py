@@ -3,29 +3,33 @@
 Late lines change holdings from their trade day on, and late closes add or change
 valued days, so earlier days of the history must be restated. Each micro-batch:
 
-1. appends its rows to an input table (export lines or quotes); lines of a batch id that
-   was already stored are not stored again, so a replay after a stop adds nothing, and a
-   repeated quote changes no close, as the earliest fetch counts;
-2. finds the accounts it touches: those with new lines, or holding a symbol with new
-   closes; if the calendar's first or last trade day moved, every account;
-3. recomputes those accounts' daily totals from all stored lines and closes, with the
-   calendar bounds of the whole ledger, and appends them as a restatement with a mark of
-   its own, then the list of restated accounts with the mark and a running number.
-
-A read takes, per account, the rows of its latest restatement, so an account's
-earlier rows are replaced whole, including days whose basis fell to zero or below.
+1. appends its rows to an input table (export lines or quotes), marked with the batch id,
+   so that a batch replayed after a stop is not stored twice;
+2. finds from which day on each account changes: the first trade day among its new lines,
+   or the first day on which the close of a symbol that it traded is new or another one.
+   If the ledger's last trade day moved, every other account changes from the day after
+   the old one, as its holdings now last longer;
+3. values the accounts' holdings from those days on, with the calendar bounds of the whole
+   ledger, and appends the daily totals as a restatement with a mark of its own, then the
+   list of accounts with their first changed day, the mark and a running number.
+
+A restatement of an account counts up to the day before the first one that a later
+restatement changes. A read takes those days only, so days whose basis fell to zero or
+below disappear. An account's history never changes before its first changed day: the
+days added when the ledger's first trade day moves back have no basis and are left out.
 Accounts are kept by trimmed number; labels are attached when the table is read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.holdings import calendar_bounds, holding_intervals
-from ledgerlens.operators.ledger import account_labels, distinct_account_numbers, ledger_rows
+from ledgerlens.operators.holdings import holding_intervals
+from ledgerlens.operators.ledger import account_labels, security_rows
 from ledgerlens.operators.valuation import portfolio_history_wide, stored_prices, value_intervals
 from ledgerlens.session import work_folder
 from ledgerlens.sources.stores import read_or_none
@@ -35,6 +39,15 @@ WIDE_COLUMNS = ("account", "date", "daily_market_value", "daily_cost_basis", "pr
 WIDE_SCHEMA = "account string, date date, daily_market_value decimal(38,10), daily_cost_basis decimal(38,10), profit decimal(38,10)"
 
 
+def _ledger(lines: DataFrame) -> DataFrame:
+    """Cleaned lines whose account is its trimmed number."""
+    return security_rows(lines).withColumnRenamed("account_number", "account").where("account is not null")
+
+
+def _trade_days(ledger: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    return tuple(ledger.agg(F.min("trade_date"), F.max("trade_date")).first())
+
+
 class StreamingHistory:
     """Input tables and restatements of the streamed portfolio history under ``root``."""
 
@@ -45,75 +58,83 @@ class StreamingHistory:
         self.history_path = f"{root}/history"
         self.restated_path = f"{root}/restated"
 
-    def _written(self, path: str, batch_id: int, kind: str | None = None) -> bool:
-        done = read_or_none(self.spark, path)
-        same = F.col("_batch") == batch_id
-        return done is not None and not done.where(same if kind is None else same & (F.col("_kind") == kind)).isEmpty()
-
-    def _lines(self) -> DataFrame | None:
-        lines = read_or_none(self.spark, self.lines_path)
-        return None if lines is None else lines.drop("_batch")
-
-    def restate(self, touched: DataFrame | None, batch_id: int, kind: str) -> None:
-        """Recompute the daily totals of the ``touched`` account numbers (all if None)."""
-        lines, quotes, done = self._lines(), read_or_none(self.spark, self.quotes_path), read_or_none(self.spark, self.restated_path)
-        if lines is None or quotes is None:
+    def _restated(self, batch_id: int, kind: str) -> bool:
+        done = read_or_none(self.spark, self.restated_path)
+        return done is not None and not done.where((F.col("_batch") == batch_id) & (F.col("_kind") == kind)).isEmpty()
+
+    def _stored(self, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The input table at ``path``, to which the batch is added unless an earlier try did."""
+        stored = read_or_none(self.spark, path)
+        if stored is None or stored.where(F.col("_batch") == batch_id).isEmpty():
+            batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def restate(self, changes: DataFrame, ledger: DataFrame, quotes: DataFrame, batch_id: int, kind: str) -> None:
+        """Value the accounts of ``changes`` (account, from_day) anew, each from its day on."""
+        first_day, last_day = _trade_days(ledger)
+        changes = changes.where(F.col("from_day") <= F.lit(last_day))
+        earliest = changes.agg(F.min("from_day")).first()[0]
+        if earliest is None:
             return
-        prices = stored_prices(quotes)
+        done = read_or_none(self.spark, self.restated_path)
         turn = 0 if done is None else 1 + (done.agg(F.max("_turn")).first()[0] or 0)
         mark = uuid.uuid4().hex
-        numbers = distinct_account_numbers(lines)
-        identity = numbers.withColumn("account", F.col("account_number"))
-        ledger = ledger_rows(lines, identity)
-        bounds = calendar_bounds(ledger)
-        accounts = numbers if touched is None else touched
-        subset = ledger.join(accounts.select(F.col("account_number").alias("account")), "account", "left_semi")
-        wide = portfolio_history_wide(value_intervals(holding_intervals(subset, bounds), prices))
-        wide.select(F.col("account").alias("account_number"), *WIDE_COLUMNS[1:], F.lit(mark).alias("_mark")).write.mode("append").parquet(
-            self.history_path
+        held = holding_intervals(ledger.join(changes, "account", "left_semi"), (F.lit(first_day), F.lit(last_day)))
+        changed = (
+            held.where(F.col("valid_to") >= F.lit(earliest))
+            .join(changes, "account")
+            .where(F.col("valid_to") >= F.col("from_day"))
+            .withColumn("valid_from", F.greatest("valid_from", "from_day"))
         )
+        prices = stored_prices(quotes.where(F.col("quote_date") >= F.lit(earliest)))
+        wide = portfolio_history_wide(value_intervals(changed, prices))
+        wide.withColumn("_mark", F.lit(mark)).write.mode("append").parquet(self.history_path)
         tag = {"_batch": F.lit(batch_id).cast("long"), "_kind": F.lit(kind), "_turn": F.lit(turn), "_mark": F.lit(mark)}
-        accounts.select("account_number").withColumns(tag).write.mode("append").parquet(self.restated_path)
+        changes.select("account", "from_day").withColumns(tag).write.mode("append").parquet(self.restated_path)
 
     def add_lines(self, batch: DataFrame, batch_id: int) -> None:
-        if self._written(self.restated_path, batch_id, "lines"):
+        if self._restated(batch_id, "lines"):
+            return
+        lines = self._stored(self.lines_path, batch, batch_id)
+        quotes = read_or_none(self.spark, self.quotes_path)
+        if quotes is None:
             return
-        before = self._lines()
-        old = None if before is None else before.agg(F.min("trade_date"), F.max("trade_date")).first()
-        if self._written(self.lines_path, batch_id):
-            # An earlier try stored the lines; the calendar may have moved with them.
-            old = None
-        else:
-            batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.lines_path)
-        new = self._lines().agg(F.min("trade_date"), F.max("trade_date")).first()
-        moved = old is None or tuple(old) != tuple(new)
-        touched = None if moved else distinct_account_numbers(batch)
-        self.restate(touched, batch_id, "lines")
+        ledger, new = _ledger(lines), F.col("_batch") == batch_id
+        changes = _ledger(lines.where(new)).select("account", F.col("trade_date").alias("from_day"))
+        old_last = _trade_days(_ledger(lines.where(~new)))[1]
+        if old_last is not None and old_last < _trade_days(ledger)[1]:
+            extended = ledger.select("account", F.lit(old_last + dt.timedelta(days=1)).alias("from_day"))
+            changes = changes.unionByName(extended)
+        self.restate(changes.groupBy("account").agg(F.min("from_day").alias("from_day")), ledger, quotes, batch_id, "lines")
 
     def add_quotes(self, batch: DataFrame, batch_id: int) -> None:
-        if self._written(self.restated_path, batch_id, "quotes"):
+        if self._restated(batch_id, "quotes"):
             return
-        batch.select("symbol", "quote_date", "close", "fetched_at").write.mode("append").parquet(self.quotes_path)
-        lines = self._lines()
+        quotes = self._stored(self.quotes_path, batch.select("symbol", "quote_date", "close", "fetched_at"), batch_id)
+        lines = read_or_none(self.spark, self.lines_path)
         if lines is None:
             return
-        symbols = batch.select(F.col("symbol").alias("_sym")).distinct()
-        touched = (
-            lines.join(symbols, F.trim("symbol") == F.col("_sym"), "left_semi")
-            .select(F.trim("account_number").alias("account_number"))
-            .distinct()
-        )
-        self.restate(touched, batch_id, "quotes")
+        new, day = F.col("_batch") == batch_id, ["stock", "date"]
+        brought = quotes.where(new).select(F.col("symbol").alias("stock"), F.col("quote_date").alias("date"))
+        before = stored_prices(quotes.where(~new)).select(*day, F.col("price_close").alias("old_close"))
+        other = stored_prices(quotes).join(brought, day, "left_semi").join(before, day, "left")
+        since = other.where(~F.col("price_close").eqNullSafe(F.col("old_close"))).groupBy("stock").agg(F.min("date").alias("from_day"))
+        ledger = _ledger(lines)
+        traded = ledger.select("account", F.col("symbol").alias("stock")).distinct()
+        changes = traded.join(since, "stock").groupBy("account").agg(F.min("from_day").alias("from_day"))
+        self.restate(changes, ledger, quotes, batch_id, "quotes")
 
     def read(self) -> DataFrame:
-        """Per account, the rows of its latest restatement, with labels attached."""
+        """Per account and day, the row of the latest restatement of that day, with labels attached."""
         restated = read_or_none(self.spark, self.restated_path)
         if restated is None:
             return self.spark.createDataFrame([], WIDE_SCHEMA)
-        latest = restated.groupBy("account_number").agg(F.max_by("_mark", "_turn").alias("_mark"))
-        history = self.spark.read.parquet(self.history_path).join(latest, ["account_number", "_mark"])
-        labels = account_labels(self._lines())
-        return history.join(labels, "account_number").select(*WIDE_COLUMNS)
+        later = Window.partitionBy("account").orderBy("_turn").rowsBetween(1, Window.unboundedFollowing)
+        spans = restated.select("account", "_mark", F.min("from_day").over(later).alias("_until"))
+        history = self.spark.read.parquet(self.history_path).join(spans, ["account", "_mark"])
+        current = history.where(F.col("_until").isNull() | (F.col("date") < F.col("_until")))
+        labels = account_labels(self.spark.read.parquet(self.lines_path))
+        return current.withColumnRenamed("account", "account_number").join(labels, "account_number").select(*WIDE_COLUMNS)
 
 
 def stream_portfolio_history(
