@@ -171,14 +171,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, near: Threshold) -> DataFrame:
     return pairs.join(one("b"), "b").join(one("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _apart(buckets: DataFrame, sets: DataFrame, docs: DataFrame, components: DataFrame, folder: str, near: Threshold) -> DataFrame:
+def _of_one_key(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between a key whose rows have different sets and each of those sets."""
+    several = signed.groupBy("doc").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("doc")
+    own = signed.select("doc", "whole", "n").join(several, "doc").join(sets.select("whole", "n", "set"), ["whole", "n"])
+    return own.where("doc != set").select(F.col("doc").alias("a"), F.col("set").alias("b")).distinct()
+
+
+def _apart(buckets: DataFrame, docs: DataFrame, components: DataFrame, folder: str, near: Threshold) -> DataFrame:
     """Confirmed links (a, b) between sets that share a bucket but no component yet.
 
     In each bucket, the sets outside the first one's component (pivots) are compared with
     all others, in blocks of bounded size that carry signatures and full sets. Pairs are
-    made, pruned and checked inside a task; only links leave it.
+    made, pruned and checked inside a task; only links leave it. A key with several texts
+    takes part with each of them.
     """
-    spark = sets.sparkSession
+    spark = docs.sparkSession
     known = buckets.join(components.select(F.col("node").alias("set"), "component"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
@@ -187,19 +195,19 @@ def _apart(buckets: DataFrame, sets: DataFrame, docs: DataFrame, components: Dat
     ).where("low < high")
     known.join(home.select("bucket", "home"), "bucket").select(
         "bucket", "set", "component", F.expr("component != home").alias("pivot")
-    ).write.parquet(f"{folder}/open")
+    ).distinct().write.parquet(f"{folder}/open")
     open_sets = spark.read.parquet(f"{folder}/open")
-    wanted = open_sets.select("set").distinct().join(sets, "set")
-    texts = wanted.join(docs.groupBy("doc").agg(F.first("text").alias("text")), F.col("set") == F.col("doc"))
-    full = lambda piece: [_packed(*shingles(piece))]
-    T.annotate(texts.select("set", "n", "signature", "text"), "text", "full", "grams binary", full).select(
-        "set", "n", "signature", "full.grams"
+    wanted = docs.join(open_sets.select(F.col("set").alias("doc")).distinct(), "doc")
+    texts = wanted.groupBy(F.col("doc").alias("set"), F.xxhash64("text").alias("kind")).agg(F.first("text").alias("text"))
+    full = lambda piece: [*signatures(piece), _packed(*shingles(piece))]
+    T.annotate(texts.select("set", "text"), "text", "full", "n bigint, whole bigint, signature binary, grams binary", full).where("full.n > 0").select(
+        "set", "full.n", "full.signature", "full.grams"
     ).write.parquet(f"{folder}/full")
     full_sets = spark.read.parquet(f"{folder}/full")
 
-    rows = open_sets.join(full_sets.select("set", "n"), "set")
-    held = 8 * F.col("n") + 4 * HASHES
-    size = rows.groupBy("bucket").agg(F.sum(held).alias("all"), F.sum(F.when(F.col("pivot"), held)).alias("pivots"))
+    held = full_sets.groupBy("set").agg(F.sum(8 * F.col("n") + 4 * HASHES).alias("held"))
+    rows = open_sets.join(held, "set")
+    size = rows.groupBy("bucket").agg(F.sum("held").alias("all"), F.sum(F.when(F.col("pivot"), F.col("held"))).alias("pivots"))
     parts = rows.join(size, "bucket").withColumns(
         {"rows": F.ceil(F.col("pivots") / BLOCK_BYTES), "columns": F.ceil(F.col("all") / (8 * BLOCK_BYTES))}
     )
@@ -272,11 +280,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     first = buckets.groupBy("bucket").agg(F.min("set").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = buckets.join(first, "bucket")
     pairs = shared.where("set != a").select("a", F.col("set").alias("b")).distinct()
-    _confirmed(_likely(pairs, sets, near), rows, near).write.parquet(f"{folder}/confirmed")
+    _confirmed(_likely(pairs, sets, near), rows, near).unionByName(_of_one_key(some, sets)).write.parquet(f"{folder}/confirmed")
     links = spark.read.parquet(f"{folder}/confirmed")
     components = connected_components(links, f"{folder}/first")
 
-    _apart(shared.drop("a"), sets, rows, components, folder, near).write.parquet(f"{folder}/confirmed-apart")
+    _apart(shared.drop("a"), rows, components, folder, near).write.parquet(f"{folder}/confirmed-apart")
     more = spark.read.parquet(f"{folder}/confirmed-apart")
     if not more.isEmpty():
         components = connected_components(links.union(more), f"{folder}/second")

@@ -49,6 +49,20 @@ def test_sets_apart_in_one_bucket_still_meet(spark):
     assert {r.component_id for r in found} == {1}
 
 
+def test_rows_that_share_a_key_are_one_document(spark):
+    # Made-up chain again, cut in two by a missing link that only the second text of key 4 gives.
+    base = [f"w{i}" for i in range(200)]
+    other = [f"v{i}" for i in range(200)]
+    near = lambda text, i: " ".join(text[6 * i :])
+    rows = [(i, near(base, i)) for i in range(1, 5)] + [(4, near(other, 3)), *((i, near(other, i - 4)) for i in range(5, 9)), (4, ""), (9, "alone")]
+    # Key 11 has the text of key 10 and that of key 12.
+    rows += [(10, "p q r s t u"), (11, "p q r s t u"), (11, "h i j k l m"), (12, "h i j k l m")]
+    for turn in (rows, rows[::-1]):
+        found = near_duplicates.near_duplicate_groups(spark.createDataFrame(turn, "doc_id bigint, text string").coalesce(1)).collect()
+        assert len(found) == len(rows)
+        assert {(r.doc_id, r.component_id) for r in found if r.n_shingles} == {(9, 9), *((i, 1) for i in range(1, 9)), *((i, 10) for i in range(10, 13))}
+
+
 def test_repeated_passages(docs, texts):
     first = {}
     for i in sorted(texts):
