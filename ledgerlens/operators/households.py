@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.ledger import ACCOUNT_LABELS_SQL
 from ledgerlens.operators.positions import MONTH_END_STATEMENTS_SQL
 from ledgerlens.operators.returns import dietz_sql
-from ledgerlens.operators.valuation import PORTFOLIO_HISTORY_WIDE_SQL, TOTAL
+from ledgerlens.operators.valuation import PORTFOLIO_HISTORY_WIDE_SQL, TOTAL, history_from_intervals
 
 
 def _master_by_label(labels: DataFrame, accounts: DataFrame, columns: list[str]) -> DataFrame:
@@ -16,11 +16,17 @@ def _master_by_label(labels: DataFrame, accounts: DataFrame, columns: list[str])
     return labels.join(master, "account_number", "left")
 
 
-def household_daily_value(wide: DataFrame, labels: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Daily value, basis and profit summed over the accounts of each household."""
-    homes = _master_by_label(labels, accounts, ["household_id"]).where(F.col("household_id").isNotNull())
-    rows = wide.join(homes.select("account", "household_id"), "account")
-    return rows.groupBy("household_id", "date").agg(
+def household_daily_value(intervals: DataFrame, prices: DataFrame, labels: DataFrame, accounts: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Daily value, basis and profit summed over the accounts of each household.
+
+    Holding intervals are dealt by household, so that neither the days of accounts nor
+    those of households are shuffled.
+    """
+    # An account may stand in the master more than once, with blanks around its number.
+    homes = _master_by_label(labels, accounts.withColumn("_listed", F.col("account_number")), ["household_id", "_listed"])
+    homes = homes.where(F.col("household_id").isNotNull()).drop("account_number")
+    wide = history_from_intervals(intervals.join(homes, "account"), prices, tasks, ["household_id", "account", "_listed"], ["household_id"])
+    return wide.groupBy("household_id", "date").agg(
         F.sum("daily_market_value").cast(TOTAL).alias("market_value"),
         F.sum("daily_cost_basis").cast(TOTAL).alias("cost_basis"),
         F.sum("profit").cast(TOTAL).alias("profit"),
