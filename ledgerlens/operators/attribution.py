@@ -75,14 +75,14 @@ def corrected_prices(quotes: DataFrame) -> DataFrame:
     return latest.agg(F.max(F.struct("fetched_at", "close")).alias("_q")).select("stock", "date", F.col("_q.close").alias("corrected_close"))
 
 
-def price_correction_impact(intervals: DataFrame, prices: DataFrame, corrected: DataFrame) -> DataFrame:
+def price_correction_impact(intervals: DataFrame, prices: DataFrame, corrected: DataFrame, tasks: int | None = None) -> DataFrame:
     """Account-days whose value would change if corrected closes replaced the stored ones.
 
     Both values are summed in one pass over the account's holdings. Days on which the
     changes cancel out are listed too.
     """
     both = prices.join(corrected, ["stock", "date"])
-    valued = value_intervals(intervals.where(F.col("count") != 0), both, also=["corrected_close"])
+    valued = value_intervals(intervals.where(F.col("count") != 0), both, also=["corrected_close"], by=["account"], tasks=tasks)
     corrected_value = (F.col("count") * F.col("corrected_close")).cast(VALUE)
     days = valued.groupBy("account", "date").agg(
         F.count_if(F.col("price_close") != F.col("corrected_close")).alias("affected_holdings"),
