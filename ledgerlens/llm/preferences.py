@@ -2,7 +2,8 @@
 
 A good document should beat a bad one. The chance that it does is the logistic function
 of the difference of their scores, and scores are linear in what a text looks like, so
-the weights are those of a logistic regression on feature differences. The cut between
+the weights are those of a logistic regression on feature differences. Every labelled
+document takes part in it. The cut between
 good and bad is the quantile of scores below which the labelled bad documents' share
 lies, half way to the next one; a score of CUT marks it.
 
@@ -28,8 +29,9 @@ from ledgerlens.session import work_folder
 from ledgerlens.sources.tables import read_table
 
 CUT = 0.3
-#: The weights are fitted on about this many labelled documents of each label at most.
-MOST_LABELLED = 20_000
+#: Labelled documents meet opponents from their own block, of about BLOCK documents. A block
+#: has about FEWEST of each label or all there are; for this, documents of a rare label are in several.
+BLOCK, FEWEST = 5_000, 200
 OPPONENTS = 20
 #: Words and byte runs share this many odds each. Labelled documents get theirs from the other parts.
 BUCKET_BITS, RUN_BYTES, PARTS = 16, 4, 5
@@ -102,23 +104,63 @@ def content_odds(labelled: DataFrame) -> np.ndarray:
     return rate[:, 1] - rate[:, 0]
 
 
-def fit(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """Weights under which good rows beat bad ones, by Newton's method; zero without pairs."""
-    if not len(good) or not len(bad):
-        return np.zeros(good.shape[1])
-    draw = np.random.default_rng(0)
-    n = max(len(good), len(bad)) * OPPONENTS
-    x = good[draw.integers(0, len(good), n)] - bad[draw.integers(0, len(bad), n)]
-    weights = np.zeros(x.shape[1])
+def blocks_of(looks: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """All labelled documents in blocks, one row each: the features of its good and of its bad ones, end to end.
+
+    looks has label, spot (a hash of the key) and look; sizes are the numbers of documents by label.
+    """
+    n = -(-sum(sizes.values()) // BLOCK)
+    copies = [min(n, -(-n * FEWEST // sizes[side])) for side in (0, 1)]
+    others = F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[1]).otherwise(copies[0]) - 1)
+    dealt = looks.withColumn("_other", F.explode(others)).select(F.pmod(F.pmod("spot", F.lit(n)) + F.col("_other"), F.lit(n)).alias("block"), "label", "look")
+
+    def gathered(block: pa.Table) -> pa.Table:
+        look, side = np.array(block["look"].to_pylist(), np.float64), block["label"].to_numpy()
+        order = np.lexsort(look.T)  # so that no partitioning changes who meets whom
+        look, side = look[order], side[order]
+        return pa.table({name: pa.array([look[side == of].ravel()], pa.list_(pa.float64())) for name, of in (("good", 1), ("bad", 0))})
+
+    return dealt.groupBy("block").applyInArrow(gathered, "good array<double>, bad array<double>")
+
+
+def fit(blocks: DataFrame, scale: np.ndarray) -> np.ndarray:
+    """Weights under which good documents beat bad ones of their block, by Newton's method."""
+    width = len(scale)
+    weights = np.zeros(width)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, bend, n = np.zeros(width), np.zeros((width, width)), 0
+        for batch in batches:
+            for row in range(len(batch)):
+                good, bad = (batch.column(i)[row].values.to_numpy().reshape(-1, width) / scale for i in (0, 1))
+                if not len(good) or not len(bad):
+                    continue
+                draw, pairs = np.random.default_rng(0), max(len(good), len(bad)) * OPPONENTS
+                x = good[draw.integers(0, len(good), pairs)] - bad[draw.integers(0, len(bad), pairs)]
+                wins = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+                slope, bend, n = slope + x.T @ (1 - wins), bend + (x * (wins * (1 - wins))[:, None]).T @ x, n + pairs
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([slope, bend.ravel(), [n]])], pa.list_(pa.float64()))], ["sums"])
+
     for _ in range(STEPS):
-        wins = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (1 - wins) / n - PENALTY * weights
-        bend = (x * (wins * (1 - wins))[:, None]).T @ x / n + PENALTY * np.eye(x.shape[1])
-        step = np.linalg.solve(bend, slope)
-        weights += step
+        # One row per task.
+        total = np.sum(blocks.mapInArrow(sums, "sums array<double>").toArrow()["sums"].to_pylist(), axis=0)
+        slope, bend, n = total[:width], total[width:-1].reshape(width, width), max(total[-1], 1)
+        step = np.linalg.solve(bend / n + PENALTY * np.eye(width), slope / n - PENALTY * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return weights
+    return weights / scale
+
+
+def between(points: DataFrame, place: int, n: int) -> float:
+    """The middle between the place-th smallest of n points and the next one."""
+    near = 0.001 + 2 / n
+    low, high = points.agg(F.percentile_approx("point", [max(0.0, place / n - near), min(1.0, place / n + near)], 10_000)).first()[0]
+    below = points.where(F.col("point") < low).count()
+    # A few in a thousand of the points.
+    found = points.where(F.col("point").between(low, high)).groupBy("point").count().orderBy("point").toArrow()
+    upto = below + np.cumsum(found["count"].to_numpy())
+    return float(found["point"].to_numpy()[np.minimum(np.searchsorted(upto, [place, place + 1]), len(upto) - 1)].mean())
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
@@ -131,14 +173,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """
     folder = work_folder(docs.sparkSession, "quality")
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.min(label).cast("int").alias("label"))
-    labelled = dict(known.groupBy("label").count().collect())
-    share = labelled.get(0, 0) / max(1, sum(labelled.values()))
-    # Chosen by hash, so that no partitioning changes the choice.
-    part = F.element_at(F.array(*[F.lit(MOST_LABELLED / max(MOST_LABELLED, labelled.get(side, 0))) for side in (0, 1)]), F.col("label") + 1)
-    chosen = known.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < part * 1_000_000)
-    # About MOST_LABELLED keys of each label at most, so that no text is shuffled to find them.
-    rows = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(chosen), key)
-    rows.select(F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(PARTS)).cast("int").alias("part"), "label", "text").write.parquet(f"{folder}/labelled")
+    # Written first, so that Spark knows their size when it chooses how to join them.
+    known.write.parquet(f"{folder}/labels")
+    known = docs.sparkSession.read.schema(known.schema).parquet(f"{folder}/labels")
+    rows = docs.select(F.col(key), F.col(text).alias("text")).join(known, key)
+    part = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(PARTS)).cast("int").alias("part")
+    rows.select(part, "label", "text", F.xxhash64(key).alias("spot")).write.parquet(f"{folder}/labelled")
     rows = docs.sparkSession.read.parquet(f"{folder}/labelled")
     odds = content_odds(rows)
 
@@ -149,26 +189,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                 at = 0
                 for piece in T.chunks(mine.column(2)):
                     look = pa.array(features(piece, odds[i]).tolist(), pa.list_(pa.float64()))
-                    yield pa.RecordBatch.from_arrays([mine.column(1).slice(at, len(piece)), look], ["label", "look"])
+                    yield pa.RecordBatch.from_arrays([mine.column(1).slice(at, len(piece)), mine.column(3).slice(at, len(piece)), look], ["label", "spot", "look"])
                     at += len(piece)
 
-    table = rows.select("part", "label", "text").mapInArrow(described, "label int, look array<double>").toArrow()
-    width = len(features(pa.array([""]), odds[-1])[0])
-    look = np.array(table["look"].to_pylist(), np.float64).reshape(-1, width)
-    look, side = look[order := np.lexsort(look.T)], table["label"].to_numpy()[order]
-    good, bad = look[side == 1], look[side == 0]
-    both = np.concatenate([good, bad])
-    scale = both.std(0) if len(both) else np.ones(width)
-    scale[scale == 0] = 1
-    weights = fit(good / scale, bad / scale) / scale
-    # Each label counts with its share of all labels, however many of it were sampled.
-    points = both @ weights
-    mass = np.concatenate([np.full(len(good), (1 - share) / max(len(good), 1)), np.full(len(bad), share / max(len(bad), 1))])
-    order = np.argsort(points)
-    cut = 0.0
-    if len(good) and len(bad):
-        last = np.searchsorted(np.cumsum(mass[order]), share - 1e-9)
-        cut = float(points[order][last : last + 2].mean())
+    rows.select("part", "label", "text", "spot").mapInArrow(described, "label int, spot bigint, look array<double>").write.parquet(f"{folder}/looks")
+    looks = docs.sparkSession.read.parquet(f"{folder}/looks")
+    weights, cut = np.zeros(len(features(pa.array([""]), odds[-1])[0])), 0.0
+    sizes = dict(looks.groupBy("label").count().collect())
+    if len(sizes) == 2:
+        spread = dict(looks.select(F.posexplode("look")).groupBy("pos").agg(F.stddev_pop("col")).collect())
+        scale = np.array([spread[i] if spread[i] > 1e-9 else 1.0 for i in range(len(weights))])
+        blocks_of(looks, sizes).write.parquet(f"{folder}/blocks")
+        weights = fit(docs.sparkSession.read.parquet(f"{folder}/blocks"), scale)
+        point = sum((F.col("look")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+        cut = between(looks.select(point.alias("point")), sizes[0], sum(sizes.values()))
     start = math.log(CUT / (1 - CUT)) - cut
     into = T.free_name(docs, "found")
     judge = lambda texts: [1 / (1 + np.exp(-np.clip(start + features(texts, odds[-1]) @ weights, -700, 700)))]

@@ -321,3 +321,20 @@ def test_empty_tables(docs):
     assert preferences.score_quality(docs, labels.limit(0)).count() == docs.count()
     assert language_model.score_texts(docs, none).where("n_known = 0").count() == docs.count()
     assert decontaminate.find_benchmark_text(docs, none.selectExpr("doc_id item_id", "text"), "hits").count() == docs.count()
+
+
+def test_every_labelled_document_meets_others(spark, monkeypatch):
+    monkeypatch.setattr(preferences, "BLOCK", 100)
+    monkeypatch.setattr(preferences, "FEWEST", 10)
+    looks = spark.range(1000).selectExpr("int(id % 50 > 0) label", "xxhash64(id) spot", "array(double(id)) look")
+    blocks = preferences.blocks_of(looks, {0: 20, 1: 980}).collect()
+    assert len(blocks) == 10 and all(row.bad for row in blocks)
+    assert sorted(x for row in blocks for x in row.good) == [x for x in range(1000) if x % 50]
+    assert {x for row in blocks for x in row.bad} == set(range(0, 1000, 50))
+
+
+def test_middle_between_two_places(spark):
+    points = spark.range(5000).selectExpr("double(floor((id * 7 % 5000) / 3)) point")
+    plain = sorted(r.point for r in points.collect())
+    for place in (1, 1499, 1500, 4999):
+        assert preferences.between(points, place, 5000) == (plain[place - 1] + plain[place]) / 2
