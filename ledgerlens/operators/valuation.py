@@ -9,17 +9,24 @@ there. So the (pairs x days) table is never shuffled, and neither are the accoun
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType, LongType
 
 from ledgerlens.functions import strict_sum
 from ledgerlens.operators.holdings import DAILY_HOLDINGS_SQL, calendar_bounds, holding_intervals
 from ledgerlens.operators.ledger import CLEAN_LEDGER_SQL, MONEY, PRICE, SHARES
 
+# The sums per day run in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VALUE = DecimalType(31, 10)
 TOTAL = DecimalType(38, 10)
 
@@ -138,46 +145,84 @@ def value_intervals(
 
 #: Amounts are summed in pieces of so many bits, as sums of wide decimals take ten times as long.
 PIECE = 20
-
-
-def _pieces(amount: Column, n: int) -> list[Column]:
-    """A whole number below 2 ** (n * PIECE) in size, in n pieces, the lowest first; the last has the sign."""
-    low = [F.shiftright(amount, i * PIECE).bitwiseAND(F.lit((1 << PIECE) - 1)) for i in range(n - 1)]
-    return [*low, F.shiftright(amount, (n - 1) * PIECE)]
-
-
-def _whole(pieces: Sequence[Column], scale: int) -> Column:
-    """The decimal that the sums of its pieces stand for, with ``scale`` digits after the point."""
-    weights = [F.lit(Decimal(1 << i * PIECE).scaleb(-scale)) for i in range(len(pieces))]
-    return sum((piece.cast("decimal(17,0)") * weight for piece, weight in zip(pieces[1:], weights[1:])), pieces[0].cast("decimal(17,0)") * weights[0])
+#: A total is handed over as two whole numbers, the lower one of so many bits.
+LOW = 54
+#: So many intervals are summed at once, which bounds what a sum needs besides its input.
+STRIDE = 1000
+
+
+def _pieces(amount: np.ndarray, n: int) -> list[np.ndarray]:
+    """Whole numbers below 2 ** (n * PIECE) in size, in n pieces, the lowest first; the last has the sign."""
+    return [*[amount >> i * PIECE & (1 << PIECE) - 1 for i in range(n - 1)], amount >> (n - 1) * PIECE]
+
+
+def _two_parts(pieces: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The totals that the sums of their pieces stand for, as their lowest LOW bits and the rest."""
+    low, high = np.zeros_like(pieces[0]), np.zeros_like(pieces[0])
+    for i, piece in enumerate(pieces):
+        at = i * PIECE
+        room = max(LOW - at, 0)
+        low += (piece & (1 << room) - 1) << min(at, LOW)
+        high += piece >> room << max(at - LOW, 0)
+    return [low & (1 << LOW) - 1, high + (low >> LOW)]
+
+
+#: What _sums_by_day gives for each day.
+DAY_FIELDS = ("day", "holdings", "value_low", "value_high", "basis_low", "basis_high")
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _sums_by_day(first: pa.Array, closes: pa.Array, count: pa.Array, basis: pa.Array) -> np.ndarray:
+    """DAY_FIELDS of each day on which some of the intervals have a close, one day after the other."""
+    start, n = first.cast(pa.int32()).to_numpy().astype(np.int64), closes.value_lengths().to_numpy().astype(np.int64)
+    low = start.min()
+    sums = np.zeros((8, (start + n).max() - low), np.int64)
+    for at in range(0, len(n), STRIDE):
+        rows, each = slice(at, at + STRIDE), closes.slice(at, STRIDE).flatten()
+        held = np.repeat(np.arange(len(n[rows])), n[rows])
+        day = np.arange(len(each)) + (start[rows] - low - np.cumsum(n[rows]) + n[rows])[held]
+        priced = each.is_valid().to_numpy(zero_copy_only=False)
+        held, day = held[priced], day[priced]
+        p0, p1 = _pieces(each.drop_null().to_numpy(), 2)
+        c0, c1, c2 = (x[held] for x in _pieces(count.to_numpy()[rows], 3))
+        costs = [x[held] for x in _pieces(basis.to_numpy()[rows], 3)]
+        for total, amounts in zip(sums, (c0 * p0, c0 * p1 + c1 * p0, c1 * p1 + c2 * p0, c2 * p1, *costs, np.ones_like(day))):
+            np.add.at(total, day, amounts)
+    shown = np.flatnonzero(sums[7])
+    sums = sums[:, shown]
+    return np.column_stack([shown + low, sums[7], *_two_parts(sums[:4]), *_two_parts(sums[4:7])]).ravel()
+
+
+def _whole(low: Column, high: Column, scale: int) -> Column:
+    """The decimal with ``scale`` digits after the point whose two parts these are."""
+    part = lambda x, weight: x.cast("decimal(17,0)") * F.lit(Decimal(weight).scaleb(-scale))
+    return (part(low, 1) + part(high, 1 << LOW)).cast(TOTAL)
 
 
 def daily_totals(intervals: DataFrame, prices: DataFrame, keys: Sequence[str], by: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Market value and cost basis summed per priced day and ``keys``, columns of ``intervals``, and the number of holdings.
 
     ``by``, which are some of the keys, and ``tasks`` say how the rows are dealt, as for
-    interval_closes. Counts and costs of intervals are never null.
+    interval_closes. Counts and costs of intervals are never null. There is no row for each
+    holding and day: the closes of all intervals with the same keys are summed as arrays, which
+    have at most one number for each stock held and day of the calendar.
     """
     whole = lambda column, digits: (F.col(column) * 10**digits).cast("long")
     closes = prices.select("stock", "date", whole("price_close", PRICE.scale).alias("close"))
     held = intervals.select(
-        *keys, "stock", "valid_from", "valid_to",
-        *[x.alias(f"_count{i}") for i, x in enumerate(_pieces(whole("count", SHARES.scale), 3))],
-        *[x.alias(f"_basis{i}") for i, x in enumerate(_pieces(whole("cost_basis", MONEY.scale), 3))],
+        *keys, "stock", "valid_from", "valid_to", whole("count", SHARES.scale).alias("_count"), whole("cost_basis", MONEY.scale).alias("_basis")
     )
     own = interval_closes(held, closes, ["close"], by, tasks)
-    days = own.select("*", F.posexplode_outer("_close").alias("_day", "close")).where(F.col("close").isNotNull())
-    low, high = _pieces(F.col("close"), 2)
-    value = [F.col("_count0") * low, F.col("_count0") * high + F.col("_count1") * low, F.col("_count1") * high + F.col("_count2") * low, F.col("_count2") * high]
-    sums = days.groupBy(*keys, F.date_add("_first", F.col("_day")).alias("date")).agg(
-        *[F.sum(x).alias(f"_value{i}") for i, x in enumerate(value)], *[F.sum(f"_basis{i}").alias(f"_basis{i}") for i in range(3)], F.count(F.lit(1)).alias("holdings")
-    )
-    return sums.select(
+    sums = own.groupBy(*keys).agg(_sums_by_day("_first", "_close", "_count", "_basis").alias("_sums"))
+    places = F.sequence(F.lit(0), F.size("_sums") - 1, F.lit(len(DAY_FIELDS)))
+    days = sums.where(F.size("_sums") > 0).select("*", F.posexplode(places).alias("_at", "_from"))
+    of = {name: F.get("_sums", F.col("_from") + i) for i, name in enumerate(DAY_FIELDS)}
+    return days.select(
         *keys,
-        "date",
-        _whole([F.col(f"_value{i}") for i in range(4)], SHARES.scale + PRICE.scale).cast(TOTAL).alias("daily_market_value"),
-        _whole([F.col(f"_basis{i}") for i in range(3)], MONEY.scale).cast(TOTAL).alias("daily_cost_basis"),
-        "holdings",
+        F.date_from_unix_date(of["day"].cast("int")).alias("date"),
+        _whole(of["value_low"], of["value_high"], SHARES.scale + PRICE.scale).alias("daily_market_value"),
+        _whole(of["basis_low"], of["basis_high"], MONEY.scale).alias("daily_cost_basis"),
+        of["holdings"].alias("holdings"),
     )
 
 

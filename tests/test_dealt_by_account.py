@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal, localcontext
 
+import pyarrow as pa
 import pytest
 
+from ledgerlens.operators import valuation
 from ledgerlens.operators.valuation import account_daily_totals, daily_totals, history_from_intervals, value_intervals
 
 DAY = dt.date(2024, 1, 1)
@@ -47,3 +49,24 @@ def test_days_are_not_shuffled(spark, holdings):
         plan = days._jdf.queryExecution().executedPlan().toString()
         assert "Generate posexplode" in plan
         assert "Exchange" not in plan[: plan.index("Generate posexplode")]
+
+
+def test_holdings_are_summed_without_a_row_for_each_day(holdings):
+    intervals, prices, *_ = holdings
+    plan = daily_totals(intervals, prices, ["account"], ["account"])._jdf.queryExecution().executedPlan().toString()
+    assert "_close" in plan and "explode(_close" not in plan and "explode_outer(_close" not in plan
+
+
+def test_many_intervals_of_one_account_add_up():
+    n, day = 2 * valuation.STRIDE + 5, (DAY - dt.date(1970, 1, 1)).days
+    first = pa.array([day + i % 3 for i in range(n)], pa.int32()).cast(pa.date32())
+    closes = pa.array([[i, None, -(2**39)] for i in range(n)], pa.list_(pa.int64()))
+    amounts = [(-1) ** i * (10**17 + i) for i in range(n)]
+    found = valuation._sums_by_day.func(first, closes, pa.array(amounts), pa.array(amounts)).reshape(-1, len(valuation.DAY_FIELDS)).tolist()
+    expected: dict = {}
+    for i, amount in enumerate(amounts):
+        for at, close in ((day + i % 3, i), (day + i % 3 + 2, -(2**39))):
+            value, basis, held = expected.get(at, (0, 0, 0))
+            expected[at] = value + amount * close, basis + amount, held + 1
+    whole = lambda low, high: low + (high << valuation.LOW)
+    assert {at: (whole(*row[:2]), whole(*row[2:]), held) for at, held, *row in found} == expected
