@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.holdings import holding_intervals
 from ledgerlens.operators.ledger import account_labels, security_rows
-from ledgerlens.operators.valuation import portfolio_history_wide, stored_prices, value_intervals
+from ledgerlens.operators.valuation import history_from_intervals, stored_prices, tasks_for_days
 from ledgerlens.session import work_folder
 from ledgerlens.sources.stores import read_or_none
 from ledgerlens.streaming.upserts import file_stream
@@ -87,7 +87,7 @@ class StreamingHistory:
             .withColumn("valid_from", F.greatest("valid_from", "from_day"))
         )
         prices = stored_prices(quotes.where(F.col("quote_date") >= F.lit(earliest)))
-        wide = portfolio_history_wide(value_intervals(changed, prices))
+        wide = history_from_intervals(changed, prices, tasks_for_days(ledger)).select(*WIDE_COLUMNS)
         wide.withColumn("_mark", F.lit(mark)).write.mode("append").parquet(self.history_path)
         tag = {"_batch": F.lit(batch_id).cast("long"), "_kind": F.lit(kind), "_turn": F.lit(turn), "_mark": F.lit(mark)}
         changes.select("account", "from_day").withColumns(tag).write.mode("append").parquet(self.restated_path)
