@@ -35,6 +35,8 @@ BLOCK, FEWEST = 5_000, 200
 OPPONENTS = 20
 #: Words and byte runs share this many odds each. Labelled documents get theirs from the other parts.
 BUCKET_BITS, RUN_BYTES, PARTS = 16, 4, 5
+#: So many labels are sent to all tasks at once.
+SENT = 2_000_000
 PENALTY = 1e-3
 STEPS = 30
 
@@ -173,12 +175,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """
     folder = work_folder(docs.sparkSession, "quality")
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.min(label).cast("int").alias("label"))
-    # Written first, so that Spark knows their size when it chooses how to join them.
     known.write.parquet(f"{folder}/labels")
     known = docs.sparkSession.read.schema(known.schema).parquet(f"{folder}/labels")
-    rows = docs.select(F.col(key), F.col(text).alias("text")).join(known, key)
     part = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(PARTS)).cast("int").alias("part")
-    rows.select(part, "label", "text", F.xxhash64(key).alias("spot")).write.parquet(f"{folder}/labelled")
+    # Labels go to the texts, which are far larger, and not more of them at once than any task can hold.
+    shares = known.count() // SENT + 1
+    for i in range(shares):
+        sent = known.where(F.pmod(F.xxhash64(F.col(key), F.lit("sent")), F.lit(shares)) == i)
+        rows = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(sent), key)
+        rows.select(part, "label", "text", F.xxhash64(key).alias("spot")).write.mode("append").parquet(f"{folder}/labelled")
     rows = docs.sparkSession.read.parquet(f"{folder}/labelled")
     odds = content_odds(rows)
 

@@ -294,6 +294,16 @@ def test_quality_on_held_out_rows(spark):
     assert {round(r.score, 6) for r in alone.collect()} == {preferences.CUT}
 
 
+def test_quality_learns_from_labels_sent_in_several_shares(spark, monkeypatch):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(i, f"word{i % 7} and more " * (1 + i % 5)) for i in range(120)], "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 > 0) quality")
+    scores = lambda: {r.doc_id: r.score for r in preferences.score_quality(docs, labels).collect()}
+    at_once = scores()
+    monkeypatch.setattr(preferences, "SENT", 25)
+    assert scores() == pytest.approx(at_once)
+
+
 def test_quality_that_only_words_tell(spark):
     """Made-up texts with the same lengths, marks and repetitions; bad ones use other words."""
     draw = random.Random(8)
