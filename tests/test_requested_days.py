@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators.as_known import FOREVER, requested_positions
 from ledgerlens.operators.holdings import requested_intervals
+from ledgerlens.operators.returns import period_rows
+from ledgerlens.plans import jobs
+from rowsets import as_multiset
 
 KINDS = "account string, stock string, valid_from date, valid_to date, count decimal(18,6), cost_basis decimal(18,2)"
 day = lambda n: dt.date(2024, 1, n)
@@ -27,3 +32,11 @@ def test_versions_that_no_request_saw_are_left_out(spark):
     positions = spark.createDataFrame(rows, KINDS + ", known_from date, known_until date")
     requests = spark.createDataFrame([("a", day(1), day(30), day(6))], "account string, start_date date, end_date date, asked_on date")
     assert sorted(int(r["count"]) for r in requested_positions(positions, requests).collect()) == [2, 3]
+
+
+def test_requested_history_is_the_whole_history_on_requested_days(spark, small_folder):
+    wide, requests = jobs._requested_history(spark, small_folder)
+    whole = jobs.portfolio_history_wide(spark, small_folder)
+    assert as_multiset(period_rows(wide, requests).collect()) == as_multiset(period_rows(whole, requests).collect())
+    asked = requests.groupBy("account").agg(F.min("start_date").alias("a"), F.max("end_date").alias("z"))
+    assert wide.join(asked, "account", "left").where("a is null or date not between a and z").isEmpty()
