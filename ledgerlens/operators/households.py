@@ -52,6 +52,14 @@ def value_by_account_type(wide: DataFrame, labels: DataFrame, accounts: DataFram
 SPLITS = ("household", "account_type", "security_type")
 
 
+def _split_by_types(rows: DataFrame) -> DataFrame:
+    """Each row four times: with and without its account type, and with and without its security type."""
+    for kind in SPLITS[1:]:
+        ways = F.array(F.struct(F.lit(True).alias("by"), F.col(kind).alias("kind")), F.struct(F.lit(False).alias("by"), F.lit(None).cast("string").alias("kind")))
+        rows = rows.withColumn("_way", F.explode(ways)).withColumns({f"by_{kind}": F.col("_way.by"), kind: F.col("_way.kind")}).drop("_way")
+    return rows
+
+
 def value_rollup(statements: DataFrame, labels: DataFrame, accounts: DataFrame, securities: DataFrame) -> DataFrame:
     """Month-end value and basis in all eight ways of splitting them by household, account type and security type.
 
@@ -66,14 +74,19 @@ def value_rollup(statements: DataFrame, labels: DataFrame, accounts: DataFrame,
         "month", "account", "stock", "market_value", "cost_basis", F.col("household_id").alias("household"),
         *[F.coalesce(c, F.lit("Unknown")).alias(c) for c in ("account_type", "security_type")],
     )
-    ways = [[c for i, c in enumerate(SPLITS) if way >> i & 1] for way in range(1 << len(SPLITS))]
-    totals = rows.groupingSets([["month", *way] for way in ways], "month", *SPLITS).agg(
-        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in SPLITS],
-        F.sum("market_value").cast(TOTAL).alias("market_value"),
-        F.sum("cost_basis").cast("decimal(38,2)").alias("cost_basis"),
-        F.count_distinct("account").alias("accounts"),
-        F.count_distinct("stock").alias("stocks"),
+    keys = ["month", *[f"by_{c}" for c in SPLITS[1:]], *SPLITS[1:]]
+    sums = [F.sum("market_value").cast(TOTAL).alias("market_value"), F.sum("cost_basis").cast("decimal(38,2)").alias("cost_basis")]
+    # All rows of a household are in one task, so its accounts and stocks are counted there.
+    of_homes = _split_by_types(rows.where("household is not null").repartition("household")).groupBy("household", *keys).agg(
+        *sums, *[F.size(F.collect_set(c)).cast("long").alias(f"{c}s") for c in ("account", "stock")]
     )
+    # Rows without a household count as one household's, and all rows count in what isn't split by household.
+    by_household = F.explode(F.when(F.col("household").isNull(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    rest, keys = rows.withColumn("by_household", by_household).drop("household"), ["by_household", *keys]
+    accounts = _split_by_types(rest.repartition("account")).groupBy("account", *keys).agg(*sums).groupBy(*keys).agg(*sums, F.count("account").alias("accounts"))
+    stocks = _split_by_types(rest).select("stock", *keys).distinct().groupBy(*keys).agg(F.count("stock").alias("stocks"))
+    of_rest = accounts.unionByName(stocks, allowMissingColumns=True).groupBy(*keys).agg(*sums, *[F.max(c).alias(c) for c in ("accounts", "stocks")])
+    totals = of_homes.withColumn("by_household", F.lit(True)).unionByName(of_rest, allowMissingColumns=True)
     return totals.withColumnRenamed("household", "household_id").select(
         "month", *[f"by_{c}" for c in SPLITS], "household_id", "account_type", "security_type", "market_value", "cost_basis", "accounts", "stocks"
     )
