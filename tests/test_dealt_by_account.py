@@ -70,3 +70,10 @@ def test_many_intervals_of_one_account_add_up():
             expected[at] = value + amount * close, basis + amount, held + 1
     whole = lambda low, high: low + (high << valuation.LOW)
     assert {at: (whole(*row[:2]), whole(*row[2:]), held) for at, held, *row in found} == expected
+
+
+def test_days_of_holdings_are_dealt_to_more_tasks_than_those_of_accounts(spark):
+    # Made-up ledger: one account holds 1,000 stocks for 10,000 days.
+    rows = spark.range(1000).selectExpr("'a' as account", "concat('s', id) as symbol", "date_add(date'1990-01-01', if(id = 0, 0, 9999)) as trade_date")
+    assert valuation.tasks_for_days(rows) is None
+    assert valuation.tasks_for_days(rows, ["account", "symbol"]) == pytest.approx(20, abs=4)
