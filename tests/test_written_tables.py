@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import jobs
 from ledgerlens.sources import tables
-from ledgerlens.sources.stores import read_published
+from ledgerlens.sources.stores import publish_table, read_published
 
 
 def test_ledger_jobs_write_their_tables(spark, small_folder, tmp_path, monkeypatch):
@@ -33,3 +36,10 @@ def test_ledger_jobs_write_their_tables(spark, small_folder, tmp_path, monkeypat
     assert lines.columns == txn.columns
     assert {*lines.select(key).collect()} == {*broken.select(key).collect()} != set()
     assert lines.where(F.col("trade_date").isNull()).count() == txn.where(F.col("trade_date").isNull()).count()
+
+
+def test_published_tables_are_compressed_with_zstd(spark, tmp_path):
+    path, rows = publish_table(spark.range(100), str(tmp_path), "numbers")
+    files = [pq.ParquetFile(f).metadata for f in Path(path).glob("*.parquet")]
+    assert rows == sum(f.num_rows for f in files) == 100
+    assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
