@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlens.operators import valuation
 from ledgerlens.operators.valuation import account_daily_totals, daily_totals, history_from_intervals, value_intervals
+from ledgerlens.plans import jobs
 
 DAY = dt.date(2024, 1, 1)
 
@@ -77,3 +78,8 @@ def test_days_of_holdings_are_dealt_to_more_tasks_than_those_of_accounts(spark):
     rows = spark.range(1000).selectExpr("'a' as account", "concat('s', id) as symbol", "date_add(date'1990-01-01', if(id = 0, 0, 9999)) as trade_date")
     assert valuation.tasks_for_days(rows) is None
     assert valuation.tasks_for_days(rows, ["account", "symbol"]) == pytest.approx(20, abs=4)
+
+
+def test_accounts_are_valued_once_for_percentiles(spark, small_folder):
+    plan = jobs.approx_value_percentiles(spark, small_folder)._jdf.queryExecution().toString()
+    assert "FileScan parquet" in plan and "_sums_by_day" not in plan
