@@ -110,6 +110,26 @@ def test_funds_without_common_dates_are_listed(spark):
     assert found == [("A", "B", 0, None), ("B", "A", 0, None)]
 
 
+def test_funds_are_compared_block_by_block(spark, monkeypatch):
+    """Also where a fund moves on uncommon days only, and without a row for each pair and day."""
+    monkeypatch.setattr(market, "BLOCK", 3)
+    moves = np.random.default_rng(7).normal(0, 0.01, (10, 60))
+    moves[8], moves[9, :40], moves[7, 40:] = 0.1, 0.1, np.nan
+    start = dt.date(2024, 1, 1)
+    rows = [(f"f{i}", start + dt.timedelta(day), float(x)) for i, line in enumerate(moves) for day, x in enumerate(line) if x == x]
+    funds = spark.range(10).selectExpr("concat('f', id) symbol", "'ETF' security_type")
+    found = market.fund_return_correlation(spark.createDataFrame(rows, "stock string, date date, price_return double"), funds, min_days=10)
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().optimizedPlan().toString()
+    pairs = {(a, b): (days, r) for a, b, days, r in found.collect()}
+    assert len(pairs) == found.count() == 90
+    for i, j in np.argwhere(~np.eye(10, dtype=bool)):
+        common = ~np.isnan(moves[i]) & ~np.isnan(moves[j])
+        a, b = moves[i, common], moves[j, common]
+        days, r = pairs[f"f{i}", f"f{j}"]
+        assert days == common.sum()
+        assert r is None if np.ptp(a) == 0 or np.ptp(b) == 0 else math.isclose(r, np.corrcoef(a, b)[0, 1], abs_tol=1e-12)
+
+
 def test_fall_to_zero_is_an_outlier(spark):
     returns = spark.range(30).selectExpr("'A' stock", "date '2024-01-01' + int(id) date", "case when id = 5 then null when id = 20 then -1D else 0.01D * (id % 3) end price_return")
     assert [(r.date.day, r.z) for r in market.quote_outliers(returns).collect()] == [(21, float("-inf"))]
