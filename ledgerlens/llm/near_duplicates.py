@@ -39,6 +39,8 @@ BATCH = 10
 MISS = 1e-6
 #: Bytes of the sets that ask in one block; eight times as many are asked.
 BLOCK_BYTES = 1 << 20
+#: Keys that are looked for are marked among so many bits (4 MB).
+MARKS = 1 << 25
 FACTORS = T.mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -150,6 +152,20 @@ def _likely(pairs: DataFrame, sets: DataFrame, near: Threshold) -> DataFrame:
     )
 
 
+def _marked(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of docs whose doc is in keys, and a few others.
+
+    It spares a join with docs the shuffle of most texts that have no partner. Keys are marked
+    as bits of fixed number, so that what each task gets does not grow with them.
+    """
+    place = F.pmod(F.xxhash64("doc"), MARKS) + 1
+    part, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = keys.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(at).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(marks), part == F.col("_part")).where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0)
+    return found.select(*docs.columns)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, near: Threshold) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
 
@@ -167,7 +183,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, near: Threshold) -> DataFrame:
                 at += len(piece)
             yield batch.select([0, 1]).take(pa.array(kept, pa.int64()))
 
-    one = lambda name: docs.select(F.col("doc").alias(name), F.col("text").alias(f"text_{name}"))
+    paired = _marked(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+    one = lambda name: paired.select(F.col("doc").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(one("b"), "b").join(one("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
@@ -197,7 +214,8 @@ def _apart(buckets: DataFrame, docs: DataFrame, components: DataFrame, folder: s
         "bucket", "set", "component", F.expr("component != home").alias("pivot")
     ).distinct().write.parquet(f"{folder}/open")
     open_sets = spark.read.parquet(f"{folder}/open")
-    wanted = docs.join(open_sets.select(F.col("set").alias("doc")).distinct(), "doc")
+    keys = open_sets.select(F.col("set").alias("doc")).distinct()
+    wanted = _marked(docs, keys).join(keys, "doc")
     texts = wanted.groupBy(F.col("doc").alias("set"), F.xxhash64("text").alias("kind")).agg(F.first("text").alias("text"))
     full = lambda piece: [*signatures(piece), _packed(*shingles(piece))]
     T.annotate(texts.select("set", "text"), "text", "full", "n bigint, whole bigint, signature binary, grams binary", full).where("full.n > 0").select(
@@ -214,11 +232,15 @@ def _apart(buckets: DataFrame, docs: DataFrame, components: DataFrame, folder: s
     place = lambda n: F.pmod(F.xxhash64("set"), n)
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
     own = ["bucket", "set", "component", "pivot"]
-    as_member = parts.select(*own, F.lit(False).alias("asks"), place(F.col("columns")).alias("column"), each(F.col("rows")).alias("row"))
-    as_pivot = parts.where("pivot").select(*own, F.lit(True).alias("asks"), each(F.col("columns")).alias("column"), place(F.col("rows")).alias("row"))
+    row, column = place(F.col("rows")), place(F.col("columns"))
+    # A set is a member in its column of blocks and asks in its row of them. Where both meet it is carried once.
+    as_member = parts.select(*own, F.lit(True).alias("member"), row.alias("_row"), column.alias("column"), each(F.col("rows")).alias("row"))
+    as_member = as_member.withColumn("asks", F.col("pivot") & (F.col("row") == F.col("_row"))).drop("_row")
+    as_pivot = parts.where("pivot").select(*own, F.lit(False).alias("member"), F.lit(True).alias("asks"), column.alias("_column"), each(F.col("columns")).alias("column"), row.alias("row"))
+    as_pivot = as_pivot.where(F.col("column") != F.col("_column")).drop("_column")
     blocks = as_member.unionByName(as_pivot).join(full_sets, "set")
     place = ["bucket", "row", "column"]
-    ordered = blocks.select(*place, "set", "component", "pivot", "asks", "n", "signature", "grams")
+    ordered = blocks.select(*place, "set", "component", "pivot", "asks", "member", "n", "signature", "grams")
     ordered = ordered.repartition(*place).sortWithinPartitions(*place)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,14 +257,14 @@ def _packed(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _linked(block: pa.Table, near: Threshold) -> list[tuple[int, int]]:
-    """Links between the asking sets of a block and its others of other components."""
+    """Links between the asking sets of a block and its members of other components."""
     band = block["bucket"][0].as_py() & 31
-    ids, component, n, pivot, asks = (block[c].to_numpy() for c in ("set", "component", "n", "pivot", "asks"))
+    ids, component, n, pivot, asks, member = (block[c].to_numpy() for c in ("set", "component", "n", "pivot", "asks", "member"))
     least = _matrix(block["signature"])
     grams = [np.frombuffer(g, np.uint64) for g in block["grams"].to_pylist()]
     found = []
     for me in np.flatnonzero(asks):
-        fits = ~asks & (component != component[me]) & (~pivot | (ids > ids[me]))
+        fits = member & (component != component[me]) & (~pivot | (ids > ids[me]))
         fits &= 100 * np.minimum(n, n[me]) >= near.percent * np.maximum(n, n[me])
         at = np.flatnonzero(fits)
         at = at[surviving(np.broadcast_to(least[me], (len(at), HASHES)), least[at], near.fewest)]
@@ -280,7 +302,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     first = buckets.groupBy("bucket").agg(F.min("set").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = buckets.join(first, "bucket")
     pairs = shared.where("set != a").select("a", F.col("set").alias("b")).distinct()
-    _confirmed(_likely(pairs, sets, near), rows, near).unionByName(_of_one_key(some, sets)).write.parquet(f"{folder}/confirmed")
+    _likely(pairs, sets, near).write.parquet(f"{folder}/likely")
+    _confirmed(spark.read.parquet(f"{folder}/likely"), rows, near).unionByName(_of_one_key(some, sets)).write.parquet(f"{folder}/confirmed")
     links = spark.read.parquet(f"{folder}/confirmed")
     components = connected_components(links, f"{folder}/first")
 

@@ -40,6 +40,12 @@ def test_near_duplicate_groups(docs, texts):
     assert sorted(r.doc_id for r in kept) == sorted({*group.values()})
 
 
+def test_texts_without_a_partner_are_left_out_before_a_join(spark):
+    docs, keys = spark.range(-5000, 5000).selectExpr("id doc", "'x' text"), spark.range(-5000, 5000, 7).selectExpr("id doc")
+    found = {r.doc for r in near_duplicates._marked(docs, keys).collect()}
+    assert found >= set(range(-5000, 5000, 7)) and len(found) < 1440
+
+
 def test_sets_apart_in_one_bucket_still_meet(spark):
     # Made-up chain: neighbours are near duplicates, but most are not near the first one.
     base = [f"w{i}" for i in range(200)]
